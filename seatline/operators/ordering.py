@@ -20,6 +20,31 @@ def _cols(cs):
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
+def _ranged(df: DataFrame, keys: list[str], order: list, num_partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on (keys, order), tagged with their partition and a
+    position-preserving row id, and checkpointed so both stay fixed if a task is retried."""
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k) for k in keys] + _cols(order)
+    return (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+
+
+def _join_segments(ranged: DataFrame, seg: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    if keys:
+        cond = reduce(
+            lambda a, b: a & b,
+            [ranged["_pid"] == seg["_pid"]] + [ranged[k].eqNullSafe(seg[k]) for k in keys],
+        )
+        return ranged.join(seg, cond).select(ranged["*"], *[seg[c] for c in cols])
+    return ranged.join(F.broadcast(seg), "_pid")  # one row per partition
+
+
 def ordered_position(
     df: DataFrame,
     keys: list[str],
@@ -31,32 +56,100 @@ def ordered_position(
 
     With ``keys`` empty this is a global 1..n numbering. ``order`` must be a total
     order within a key (add a unique column to break ties) so that the numbering is
-    deterministic. The partitioned rows are checkpointed so that partition numbers
-    and row positions stay fixed if a task is retried.
+    deterministic.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k) for k in keys] + _cols(order)
-    ranged = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    ranged = _ranged(df, keys, order, num_partitions)
     seg = ranged.groupBy("_pid", *keys).agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    if keys:
-        cond = reduce(
-            lambda a, b: a & b,
-            [ranged["_pid"] == seg["_pid"]] + [ranged[k].eqNullSafe(seg[k]) for k in keys],
-        )
-        joined = ranged.join(seg, cond).select(ranged["*"], seg["_first"], seg["_off"])
-    else:
-        joined = ranged.join(F.broadcast(seg), "_pid")  # one row per partition
+    joined = _join_segments(ranged, seg, keys, ["_first", "_off"])
     return joined.withColumn(
         out_col, (F.col("_off") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("bigint")
     ).drop("_pid", "_mid", "_first", "_off")
+
+
+def running_sum(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str | Column],
+    value: Column,
+    out_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over the rows of the same key strictly before
+    this one in ``order`` (a total order). A hot key is split across partitions; each
+    partition sums locally and adds the totals of the key's earlier partitions."""
+    ranged = _ranged(df.withColumn("_v", value), keys, order, num_partitions)
+    w_local = Window.partitionBy("_pid", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_v").over(w_local), F.lit(0)))
+    seg = ranged.groupBy("_pid", *keys).agg(F.sum("_v").alias("_tot"))
+    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0))).drop("_tot")
+    joined = _join_segments(local, seg, keys, ["_off"])
+    return joined.withColumn(out_col, F.col("_off") + F.col("_local")).drop("_pid", "_mid", "_off", "_local", "_v")
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float]) -> DataFrame:
+    """Exact percentiles per key, linearly interpolated at position 1 + p(n - 1) of the
+    sorted values; one row per key with a column ``p<100p>`` per percentile.
+    ``keys`` must not be empty (add a constant key for a single group).
+
+    Values are numbered in order with ``ordered_position`` and only the two
+    ranks around each position are kept, so no group is gathered in one task.
+    """
+    if not keys:
+        raise ValueError("exact_percentiles needs at least one key column")
+    vals = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_x"))
+    numbered = ordered_position(vals.withColumn("_u", F.monotonically_increasing_id()), keys, ["_x", "_u"], "_r")
+    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    out = counts
+    renamed = [f"_key_{k}" for k in keys]
+    for p in ps:
+        name = f"p{round(p * 100)}"
+        pos = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
+        c = counts.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], pos.alias("_pos"))
+        c = c.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
+        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
+        j = numbered.join(c, cond & ((F.col("_r") == F.col("_lo")) | (F.col("_r") == F.col("_hi"))))
+        v = j.groupBy(*keys).agg(
+            F.first("_pos").alias("_pos"),
+            F.first("_lo").alias("_lo"),
+            F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_x"))).alias("_vlo"),
+            F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_x"))).alias("_vhi"),
+        )
+        v = v.select(
+            *keys,
+            (F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).cast("double").alias(name),
+        )
+        out = out.join(v, keys, "left")
+    return out.drop("_n")
+
+
+def kth_smallest(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    k: int,
+    salts: int = 64,
+) -> DataFrame:
+    """Per key, the k-th smallest ``struct(order)`` (null when the key has fewer than k rows).
+
+    Two rounds keep a hot key from landing in one task: rows are first ranked
+    within (key, salt) groups, a key's rows being spread over ``salts`` groups,
+    and only the first k of each group, at most ``k * salts`` rows per key, are
+    ranked again per key. ``order`` must be a total order (end it with a unique column).
+    """
+    o = F.struct(*[F.col(c) for c in order]).alias("_o")
+    salted = df.select(*keys, o).withColumn(
+        "_salt", F.pmod(F.xxhash64("_o"), F.lit(salts))
+    )
+    w1 = Window.partitionBy(*keys, "_salt").orderBy("_o")
+    local = salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k).drop("_r", "_salt")
+    w2 = Window.partitionBy(*keys).orderBy("_o")
+    return (
+        local.withColumn("_r", F.row_number().over(w2))
+        .filter(F.col("_r") == k)
+        .select(*keys, F.col("_o").alias("kth"))
+    )

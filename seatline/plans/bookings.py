@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatline.operators import bookings as ops
+from seatline.operators import metrics
 from seatline.session import new_run_dir, use_utc
 from seatline.sources.tables import read_table
 
@@ -56,3 +57,9 @@ def assign_ids(spark: SparkSession, location: str) -> DataFrame:
     posts = read_table(spark, location, "booking_posts").select("request_id", "received_at")
     ids = read_table(spark, location, "bookings").select("id")
     return ops.assign_ids(posts, ids, [F.col("received_at"), F.col("request_id")]).select("request_id", "booking_id")
+
+
+def approx_heavy_flights(spark: SparkSession, location: str) -> DataFrame:
+    """Flights drawing at least one percent of all create requests, with their approximate share."""
+    use_utc(spark)
+    return metrics.approx_heavy_flights(read_table(spark, location, "booking_commands"))

@@ -11,6 +11,8 @@ MODULES = [
     "seatline.plans.flights",
     "seatline.plans.bookings",
     "seatline.plans.ingest",
+    "seatline.plans.delivery",
+    "seatline.plans.calls",
 ]
 
 
