@@ -7,6 +7,8 @@ Every job writes its tables to a fresh run folder and never overwrites an input.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from seatline.operators import inventory as inv
 from seatline.operators.bookings import assign_ids
 from seatline.operators.ingest import decode_booking_posts
-from seatline.session import new_run_dir, use_utc
+from seatline.session import new_run_dir, output_root, use_utc
 from seatline.sources.tables import read_table, table_path, write_table
 
 # Holds whose deadline passed by this time expire.
@@ -168,3 +170,70 @@ def reconcile_bookings(spark: SparkSession, location: str) -> DataFrame:
                                     read_table(spark, location, "seat_reservations"))
     write_table(report, out, "drift_report")
     return spark.read.parquet(table_path(out, "drift_report"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.json(path).limit(1).count()
+        return True
+    except Exception as e:  # a missing folder is reported as an analysis error
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return False
+        raise
+
+
+def replay_days(spark: SparkSession, location: str, out: str, stop_after: int | None = None) -> DataFrame:
+    """Apply the command log one UTC day at a time below ``out``.
+
+    Day d starts from the tables written for the day before (the given tables for
+    the first day). A day is complete once its marker is written, after its
+    three tables and summary; a rerun over the same ``out`` reuses complete days
+    and resumes at the first incomplete one, writing that day to a fresh attempt
+    folder so a half-written attempt is never read. ``stop_after`` stops after
+    that many newly written days (to exercise resuming).
+    """
+    cmds = _commands(spark, location).withColumn("_day", F.to_date("ts"))
+    days = sorted(r["_day"] for r in cmds.select("_day").distinct().collect())
+    flights, holds, bookings = _state(spark, location)
+    summaries = []
+    written = 0
+    for day in days:
+        day_dir = f"{out}/day={day.isoformat()}"
+        marker = f"{day_dir}/_complete"
+        if _exists(spark, marker):
+            attempt = spark.read.json(marker).first()["attempt"]
+        else:
+            if stop_after is not None and written >= stop_after:
+                break
+            attempt = f"{day_dir}/attempt-{uuid.uuid4().hex[:8]}"
+            req = replay_commands(spark, cmds.filter(F.col("_day") == F.lit(day)).drop("_day"),
+                                  flights, holds, bookings, attempt)
+            new_flights = spark.read.parquet(table_path(attempt, "flights"))
+            summary = req.agg(
+                F.count(F.lit(1)).alias("commands"),
+                F.count_if(F.col("outcome") == "CONFIRMED").alias("confirmed"),
+                F.count_if(F.col("outcome") == "CANCELLED").alias("cancelled"),
+            ).select(
+                F.lit(day).alias("day"), "commands", "confirmed", "cancelled",
+                new_flights.agg(F.sum("available_seats").cast("bigint")).scalar().alias("free_seats"),
+            )
+            write_table(summary, attempt, "summary")
+            spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.json(marker)
+            written += 1
+        flights = spark.read.parquet(table_path(attempt, "flights"))
+        holds = spark.read.parquet(table_path(attempt, "seat_reservations"))
+        bookings = spark.read.parquet(table_path(attempt, "bookings"))
+        summaries.append(spark.read.parquet(table_path(attempt, "summary")))
+    result = summaries[0]
+    for s in summaries[1:]:
+        result = result.unionByName(s)
+    return result
+
+
+def replay_in_batches(spark: SparkSession, location: str) -> DataFrame:
+    """Replay the command log day by day, each day from the previous day's tables; a rerun
+    resumes after the last complete day. Returns one summary row per day."""
+    use_utc(spark)
+    key = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
+    out = f"{output_root(spark)}/replay_in_batches/{key}"
+    return replay_days(spark, location, out)

@@ -65,3 +65,54 @@ def test_fold_matches_serial_loop(spark, sf01, name):
 @pytest.mark.parametrize("name", list(CASES))
 def test_fold_matches_serial_loop_on_odd_rows(spark, odd, name):
     _check(spark, odd, name)
+
+
+def _serial_posts(location):
+    import json
+
+    posts = pd.read_parquet(os.path.join(location, "booking_posts.parquet")).sort_values(["received_at", "request_id"])
+    flights, holds, bookings, _ = serial.load(location)
+    st = serial.State(flights, [], bookings)
+    base = max(b["id"] for b in bookings)
+    out = {}
+    for k, p in enumerate(posts.itertuples(), start=1):
+        try:
+            body = json.loads(p.body.strip(" \t\r\n"))
+        except ValueError:
+            body = None
+        ok = isinstance(body, dict)
+        vals = {}
+        if ok:
+            for key in ["flight_id", "passenger_name", "passenger_email"]:
+                ok = ok and isinstance(body.get(key), str)
+            s = body.get("seat_count")
+            ok = ok and isinstance(s, int) and not isinstance(s, bool) and -(2**31) <= s < 2**31
+        cmd = {"booking_id": base + k, "ts": p.received_at.to_pydatetime(),
+               "flight_id": body["flight_id"] if ok else None, "passenger_name": body["passenger_name"] if ok else None,
+               "passenger_email": body["passenger_email"] if ok else None, "seat_count": body["seat_count"] if ok else None}
+        o, total, left = st.create(cmd)
+        out[p.request_id] = (base + k, o, total, left)
+    return out
+
+
+def test_posts_match_serial_loop(spark, sf01):
+    got = {r.request_id: (r.booking_id, r.outcome, r.total_price, r.seats_left)
+           for r in jobs.create_bookings_from_posts(spark, sf01).collect()}
+    want = _serial_posts(sf01)
+    assert set(got) == set(want)
+    bad = [(k, got[k], want[k]) for k in want if tuple(_val(x) for x in got[k]) != tuple(_val(x) for x in want[k])]
+    assert not bad, f"{len(bad)} differences, first: {bad[:3]}"
+
+
+def test_day_batches_equal_one_replay_and_resume(spark, sf001, tmp_path):
+    out = str(tmp_path / "batches")
+    partial = jobs.replay_days(spark, sf001, out, stop_after=2).collect()
+    assert len(partial) == 2
+    days = jobs.replay_days(spark, sf001, out).orderBy("day").collect()
+    assert [r.day for r in days[:2]] == [r.day for r in sorted(partial, key=lambda r: r.day)]
+    want, state = serial.run(sf001, "replay")
+    assert sum(r.commands for r in days) == len(want)
+    assert sum(r.confirmed for r in days) == sum(1 for v in want.values() if v["outcome"] == "CONFIRMED")
+    assert days[-1].free_seats == sum(state.free.values())
+    again = jobs.replay_days(spark, sf001, out).orderBy("day").collect()
+    assert again == days

@@ -13,6 +13,7 @@ MODULES = [
     "seatline.plans.ingest",
     "seatline.plans.delivery",
     "seatline.plans.calls",
+    "seatline.plans.inventory",
 ]
 
 
