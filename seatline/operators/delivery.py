@@ -37,9 +37,10 @@ def _prefs(preferences: DataFrame) -> DataFrame:
     )
 
 
-def _with_prefs(notifications: DataFrame, preferences: DataFrame) -> DataFrame:
+def _with_prefs(notifications: DataFrame, preferences: DataFrame, deduped: bool = False) -> DataFrame:
     p = _prefs(preferences)
-    j = dedupe_notifications(notifications).join(p, F.col("user_id") == F.col("_uid"), "left").drop("_uid")
+    n = notifications if deduped else dedupe_notifications(notifications)
+    j = n.join(p, F.col("user_id") == F.col("_uid"), "left").drop("_uid")
     return j.withColumn("_disabled", F.coalesce("_disabled", F.array().cast("array<string>"))).withColumn(
         "_muted", F.coalesce("_muted", F.array().cast("array<string>"))
     )
@@ -68,11 +69,12 @@ def _plan_column() -> Column:
     return F.when(F.size(moved) > 0, moved).otherwise(fallback)
 
 
-def plan_channels(notifications: DataFrame, preferences: DataFrame) -> DataFrame:
+def plan_channels(notifications: DataFrame, preferences: DataFrame, deduped: bool = False) -> DataFrame:
     """Ordered channel plan per kept notification: push, email, sms by default, minus disabled
     channels; a preferred push or email goes first; sms is always last. With every channel
-    disabled a transactional notification gets [push, email] and other kinds get no plan."""
-    j = _with_prefs(notifications, preferences).filter(_not_muted(F.col("kind")))
+    disabled a transactional notification gets [push, email] and other kinds get no plan.
+    ``deduped`` says the notifications are already once per id (as on a deduplicated stream)."""
+    j = _with_prefs(notifications, preferences, deduped).filter(_not_muted(F.col("kind")))
     planned = j.withColumn("channels", _plan_column()).filter(F.col("channels").isNotNull())
     return planned.select("notification_id", "kind", "channels")
 
@@ -90,10 +92,7 @@ def dedupe_attempts(attempts: DataFrame) -> DataFrame:
     reported many times never gathers in one task.
     """
     row = F.struct(*[F.col(c) for c in ATTEMPT_COLUMNS])
-    order = F.struct(
-        F.col("ts"), F.col("sent_at"), F.col("result").isNull(), F.col("result"),
-        F.col("provider").isNull(), F.col("provider"), F.col("return_code").isNull(), F.col("return_code"),
-    )
+    order = attempt_order()
     return (
         attempts.groupBy("notification_id", "channel", "attempt_num")
         .agg(F.min_by(row, order).alias("r"))
@@ -101,6 +100,15 @@ def dedupe_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
+def attempt_order() -> Column:
+    """Which report of an attempt counts: earliest ts, then sent_at, result, provider and
+    return code ascending with nulls last."""
+    return F.struct(
+        F.col("ts"), F.col("sent_at"), F.col("result").isNull(), F.col("result"),
+        F.col("provider").isNull(), F.col("provider"), F.col("return_code").isNull(), F.col("return_code"),
+    )
+
+
 def channel_stats(attempts: DataFrame) -> DataFrame:
     """Per (notification_id, channel): successes, failures and whether the channel is exhausted.
 
