@@ -15,8 +15,7 @@ def min_label_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """(node, label) for every node of ``edges``; label is the smallest node id of its component."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
-    labels = e.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint(eager=True)
+    labels = e.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("label"))
     while True:
         msgs = e.join(labels, e["b"] == labels["node"]).select(F.col("a").alias("node"), F.col("label"))
         new = (

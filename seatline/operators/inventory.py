@@ -176,7 +176,6 @@ def _components(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         .filter(F.col("f") != F.col("fmin"))
         .select(F.col("f").alias("src"), F.col("fmin").alias("dst"))
         .distinct()
-        .checkpoint(eager=True)
     )
     if links.isEmpty():
         labels = links.select(F.col("src").alias("node"), F.col("dst").alias("label"))

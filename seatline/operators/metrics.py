@@ -78,10 +78,15 @@ def latency_report(notifications: DataFrame, attempts: DataFrame) -> DataFrame:
     sorted values across partitions, never by gathering a kind's values in one task."""
     lat = _with_all(latencies(notifications, attempts))
     kinds = lat.select("kind").distinct()
-    enq = exact_percentiles(lat, ["kind"], "enqueue_ms", [0.95, 0.99]).select(
+    # both latencies in one column keyed by (kind, metric): one numbering pass for all four percentiles
+    stacked = lat.select("kind", F.lit("enqueue").alias("metric"), F.col("enqueue_ms").alias("ms")).unionByName(
+        lat.select("kind", F.lit("success").alias("metric"), F.col("success_ms").alias("ms"))
+    )
+    pct = exact_percentiles(stacked, ["kind", "metric"], "ms", [0.95, 0.99])
+    enq = pct.filter(F.col("metric") == "enqueue").select(
         "kind", F.col("p95").alias("enqueue_p95_ms"), F.col("p99").alias("enqueue_p99_ms")
     )
-    suc = exact_percentiles(lat, ["kind"], "success_ms", [0.95, 0.99]).select(
+    suc = pct.filter(F.col("metric") == "success").select(
         "kind", F.col("p95").alias("success_p95_ms"), F.col("p99").alias("success_p99_ms")
     )
     return _report(enq, suc, kinds)
