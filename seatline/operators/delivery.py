@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatline.operators.ordering import kth_smallest
-from seatline.functions.columns import utc_day
 
 DEFAULT_PLAN = ["push", "email", "sms"]
 FALLBACK_PLAN = ["push", "email"]
@@ -193,11 +192,16 @@ def attempt_trace(notifications: DataFrame, preferences: DataFrame, attempts: Da
     )
 
 
-def dedupe_campaign(notifications: DataFrame) -> DataFrame:
-    """One marketing send per (user_id, campaign_id): the earliest accepted, ties by smallest id."""
+def dedupe_campaign(notifications: DataFrame, sent: DataFrame | None = None) -> DataFrame:
+    """One marketing send per (user_id, campaign_id): the earliest accepted, ties by smallest id.
+
+    ``sent`` (user_id, campaign_id), when given, lists pairs already sent in earlier runs;
+    they get no new send."""
     m = dedupe_notifications(notifications).filter(
         (F.col("kind") == "MARKETING") & F.col("campaign_id").isNotNull()
     )
+    if sent is not None:
+        m = m.join(sent.select("user_id", "campaign_id").distinct(), ["user_id", "campaign_id"], "left_anti")
     row = F.struct("notification_id", "accepted_at")
     return (
         m.groupBy("user_id", "campaign_id")
@@ -207,18 +211,19 @@ def dedupe_campaign(notifications: DataFrame) -> DataFrame:
     )
 
 
-def apply_quota(notifications: DataFrame, limit: int = 3) -> DataFrame:
+def apply_quota(notifications: DataFrame, limit: int = 3, key: str = "user_id", period: str = "day") -> DataFrame:
     """ADMITTED or DEFERRED per notification: at most ``limit`` non-transactional
-    notifications per user and UTC day, by accepted_at then id; TRANSACTIONAL always admitted.
+    notifications per ``key`` and UTC ``period`` (a ``date_trunc`` unit such as hour, day or
+    week), by accepted_at then id; TRANSACTIONAL notifications are always admitted.
 
-    Instead of ranking every row in one window per user and day, the limit-th
-    smallest (accepted_at, id) of each user and day is found with a salted two-round
+    Instead of ranking every row in one window per key and period, the limit-th
+    smallest (accepted_at, id) of each key and period is found with a salted two-round
     top-k, and each row is compared with it.
     """
-    n = dedupe_notifications(notifications).withColumn("_day", utc_day("accepted_at"))
+    n = dedupe_notifications(notifications).withColumn("_day", F.date_trunc(period, "accepted_at"))
     counted = n.filter(F.col("kind") != "TRANSACTIONAL")
-    kth = kth_smallest(counted, ["user_id", "_day"], ["accepted_at", "notification_id"], limit)
-    j = n.join(kth, ["user_id", "_day"], "left")
+    kth = kth_smallest(counted, [key, "_day"], ["accepted_at", "notification_id"], limit)
+    j = n.join(kth, [key, "_day"], "left")
     mine = F.struct(F.col("accepted_at").alias("accepted_at"), F.col("notification_id").alias("notification_id"))
     admitted = (F.col("kind") == "TRANSACTIONAL") | F.col("kth").isNull() | (mine <= F.col("kth"))
     return j.select("notification_id", F.when(admitted, "ADMITTED").otherwise("DEFERRED").alias("decision"))

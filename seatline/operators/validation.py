@@ -8,7 +8,7 @@ only breaks its not-null rule, never a range or status check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatline.functions.columns import sorted_names, text_len
@@ -71,14 +71,20 @@ def flight_violations(flights: DataFrame, with_unique: bool = True) -> DataFrame
     """flights plus ``violations``; with ``with_unique`` every row of a repeated
     (flight_number, departure_date) pair breaks the unique rule."""
     flags = flight_rule_flags()
-    if with_unique:
-        w = Window.partitionBy(*FLIGHT_KEY)
-        dup = F.when(
-            F.col("flight_number").isNotNull() & F.col("departure_date").isNotNull(),
-            F.count(F.lit(1)).over(w) > 1,
-        )
-        flags = flags + [(UNIQUE_FLIGHT_RULE, dup)]
-    return flights.withColumn("violations", sorted_names(*flags))
+    if not with_unique:
+        return flights.withColumn("violations", sorted_names(*flags))
+    # counted per pair with a map-side-combined aggregation and joined back, so a repeated
+    # pair never gathers its rows in one task
+    repeated = (
+        flights.filter(F.col("flight_number").isNotNull() & F.col("departure_date").isNotNull())
+        .groupBy(*FLIGHT_KEY)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select(*FLIGHT_KEY, F.lit(True).alias("_repeated"))
+    )
+    j = flights.join(repeated, FLIGHT_KEY, "left")
+    flags = flags + [(UNIQUE_FLIGHT_RULE, F.col("_repeated"))]
+    return j.withColumn("violations", sorted_names(*flags)).drop("_repeated").select(*flights.columns, "violations")
 
 
 def validate_rows(flights: DataFrame, bookings: DataFrame, holds: DataFrame) -> DataFrame:

@@ -37,3 +37,25 @@ def write_table(df: DataFrame, location: str, name: str, partition_by: list[str]
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    num_partitions: int,
+    lower_id: int,
+    upper_id: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a store table from a live database in ``num_partitions`` parallel range scans on
+    its integer ``id`` key (the stored columns keep the database's types)."""
+    return spark.read.jdbc(
+        url,
+        name,
+        column="id",
+        lowerBound=lower_id,
+        upperBound=upper_id,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
