@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
 
 from seatline.session import OUTPUT_DIR_CONF, builder
 
