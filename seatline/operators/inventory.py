@@ -14,7 +14,9 @@ another flight), so flights linked through such bookings form a component
 (``min_label_components``); components are disjoint, so each is folded
 independently. Rows are hash-partitioned by component and sorted by
 (component, seq); ``mapInPandas`` walks each partition's Arrow batches in order
-and keeps only the state of the current component in memory.
+and keeps only the state of the current component in memory; a booking's state
+is dropped after its last request, so memory follows the bookings still open,
+not every booking the component has seen.
 """
 
 from __future__ import annotations
@@ -163,8 +165,9 @@ def _booking_snapshot(keys: DataFrame, holds: DataFrame, bookings: DataFrame | N
 def _components(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Component of every flight and booking id taking part in the fold.
 
-    Returns (flight -> comp) for linked flights only, and (b -> comp) for every
-    booking id; unlinked flights are their own component. Booking ids without a
+    Returns (flight -> comp) for linked flights only, and (b -> comp, last_seq)
+    for every booking id, where last_seq is the booking's last create or cancel;
+    unlinked flights are their own component. Booking ids without a
     flight get a spread-out negative component of their own.
     """
     cand = events.filter(F.col("kind") == CANDIDATE).select("b", F.col("fid").alias("f"))
@@ -181,7 +184,9 @@ def _components(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         labels = links.select(F.col("src").alias("node"), F.col("dst").alias("label"))
     else:
         labels = min_label_components(links)
-    b_all = events.select("b").distinct()
+    b_all = events.groupBy("b").agg(
+        F.max(F.when(F.col("kind").isin(CANDIDATE, CANCEL), F.col("seq"))).alias("last_seq")
+    )
     b_comp = (
         b_all.join(per_b, "b", "left")
         .join(labels, F.col("fmin") == F.col("node"), "left")
@@ -190,6 +195,7 @@ def _components(events: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.coalesce(
                 F.col("label"), F.col("fmin"), F.lit(-1) - F.pmod(F.xxhash64("b"), F.lit(1 << 20))
             ).alias("comp"),
+            "last_seq",
         )
     )
     return labels, b_comp
@@ -217,6 +223,7 @@ def _fold_function(rules: Rules):
             hf = pdf["hf"].tolist()
             hs = pdf["hs"].tolist()
             hopen = pdf["hopen"].tolist()
+            last = pdf["last_seq"].tolist()
             n = len(seq)
             outcome = [None] * n
             left = [None] * n
@@ -277,6 +284,9 @@ def _fold_function(rules: Rules):
                             flight[i] = f
                     else:
                         outcome[i] = "NO_ACTIVE_RESERVATION"
+                if seq[i] == last[i]:
+                    # the booking has no later request: its state is never read again
+                    del books[b]
             yield pd.DataFrame(
                 {
                     "seq": seq,
@@ -319,6 +329,7 @@ def fold_requests(events: DataFrame, rules: Rules, num_partitions: int | None =
         F.coalesce(F.col("hf"), F.lit(NO_ID)).alias("hf"),
         "hs",
         "hopen",
+        "last_seq",
     )
     n = num_partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = folded_in.repartition(n, "comp").sortWithinPartitions("comp", "seq")
