@@ -78,3 +78,14 @@ def availability_report(calls: DataFrame, target: float = AVAILABILITY_TARGET) -
     )
     avail = F.lit(1.0) - F.col("failed") / F.col("calls")
     return per.select("month", "calls", "failed", avail.alias("availability"), (avail >= target).alias("target_met"))
+
+
+def breaches_by_client(calls: DataFrame) -> DataFrame:
+    """Per calling client and UTC day of first_ts: calls, calls with too many attempts, calls
+    retried after a non-transport code, and calls breaching either rule."""
+    return calls.groupBy("client_id", F.to_date("first_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if("too_many").alias("too_many"),
+        F.count_if("bad_retry").alias("bad_retry"),
+        F.count_if(F.col("too_many") | F.col("bad_retry")).alias("breaching_calls"),
+    )

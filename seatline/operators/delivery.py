@@ -294,3 +294,49 @@ def audit_campaign_sends(notifications: DataFrame, attempts: DataFrame) -> DataF
         F.coalesce(F.sum("_wins"), F.lit(0)).cast("bigint").alias("successes"),
     )
     return per.filter(F.col("successes") != 1)
+
+
+def failover_funnel(plans: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per kind, plan position and channel: notifications that planned the channel there,
+    that tried it, that were delivered by it (first success) and the attempts spent on it.
+
+    Attempts on a channel outside the notification's plan land on a row with a null
+    position and nothing planned. Each notification contributes at most one row per
+    channel to each side, so the final grouping over (kind, position, channel) is a
+    handful of keys combined map-side; no per-notification grouping is needed.
+    """
+    stats = attempts.groupBy("notification_id", "channel").agg(F.count(F.lit(1)).alias("attempts"))
+    won = first_success(attempts).select("notification_id", F.col("channel").alias("_won"))
+    tried = (
+        stats.join(plans.select("notification_id", "kind", "channels"), "notification_id")
+        .join(won, "notification_id", "left")
+    )
+    pos = F.array_position("channels", F.col("channel"))
+    tried_side = tried.select(
+        "kind",
+        F.when(pos > 0, pos).cast("int").alias("position"),
+        "channel",
+        F.lit(0).alias("_planned"),
+        F.lit(1).alias("_tried"),
+        F.coalesce(F.col("_won") == F.col("channel"), F.lit(False)).cast("int").alias("_delivered"),
+        F.col("attempts").alias("_attempts"),
+    )
+    planned_side = plans.select("kind", F.posexplode("channels").alias("_pos", "channel")).select(
+        "kind",
+        (F.col("_pos") + 1).cast("int").alias("position"),
+        "channel",
+        F.lit(1).alias("_planned"),
+        F.lit(0).alias("_tried"),
+        F.lit(0).alias("_delivered"),
+        F.lit(0).cast("bigint").alias("_attempts"),
+    )
+    return (
+        planned_side.unionByName(tried_side)
+        .groupBy("kind", "position", "channel")
+        .agg(
+            F.sum("_planned").cast("bigint").alias("planned"),
+            F.sum("_tried").cast("bigint").alias("attempted"),
+            F.sum("_delivered").cast("bigint").alias("delivered"),
+            F.sum("_attempts").cast("bigint").alias("attempts"),
+        )
+    )

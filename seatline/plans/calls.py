@@ -25,3 +25,9 @@ def availability_report(spark: SparkSession, location: str) -> DataFrame:
     """Monthly availability of calls against the 99.9% target."""
     use_utc(spark)
     return ops.availability_report(ops.summarize_calls(read_table(spark, location, "call_attempts")))
+
+
+def retry_breaches_by_client(spark: SparkSession, location: str) -> DataFrame:
+    """Retry-policy breaches counted per calling client and UTC day."""
+    use_utc(spark)
+    return ops.breaches_by_client(ops.summarize_calls(read_table(spark, location, "call_attempts")))

@@ -64,6 +64,13 @@ def attempt_trace(spark: SparkSession, location: str) -> DataFrame:
     return ops.attempt_trace(_n(spark, location), _p(spark, location), ops.dedupe_attempts(_a(spark, location)))
 
 
+def failover_funnel(spark: SparkSession, location: str) -> DataFrame:
+    """How far down their channel plans notifications got, and which channel delivered them."""
+    use_utc(spark)
+    plans = ops.plan_channels(_n(spark, location), _p(spark, location))
+    return ops.failover_funnel(plans, ops.dedupe_attempts(_a(spark, location)))
+
+
 def dedupe_campaign(spark: SparkSession, location: str) -> DataFrame:
     """Exactly one marketing send per user and campaign."""
     use_utc(spark)

@@ -172,6 +172,30 @@ def reconcile_bookings(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(table_path(out, "drift_report"))
 
 
+def reconcile_after_replay(spark: SparkSession, location: str) -> DataFrame:
+    """Replay the whole command log, then count bookings per drift status in the opening
+    tables and in the tables the replay wrote, to show what drift the replay added or cleared.
+
+    The replayed tables are written first and read back, so the report reads
+    exactly what a later job would read.
+    """
+    use_utc(spark)
+    out = new_run_dir(spark, "reconcile_after_replay")
+    flights, holds, bookings = _state(spark, location)
+    replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    after_b = spark.read.parquet(table_path(out, "bookings"))
+    after_h = spark.read.parquet(table_path(out, "seat_reservations"))
+    before = inv.reconcile_bookings(bookings, holds).groupBy("status").agg(F.count(F.lit(1)).alias("before"))
+    after = inv.reconcile_bookings(after_b, after_h).groupBy("status").agg(F.count(F.lit(1)).alias("after"))
+    report = before.join(after, "status", "full_outer").select(
+        "status",
+        F.coalesce(F.col("before"), F.lit(0)).cast("bigint").alias("before"),
+        F.coalesce(F.col("after"), F.lit(0)).cast("bigint").alias("after"),
+    )
+    write_table(report, out, "drift_counts")
+    return spark.read.parquet(table_path(out, "drift_counts"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.json(path).limit(1).count()

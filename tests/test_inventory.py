@@ -116,3 +116,30 @@ def test_day_batches_equal_one_replay_and_resume(spark, sf001, tmp_path):
     assert days[-1].free_seats == sum(state.free.values())
     again = jobs.replay_days(spark, sf001, out).orderBy("day").collect()
     assert again == days
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_reconcile_after_replay_counts_both_snapshots(spark, request, which):
+    """Before counts come from the opening tables, after counts from the tables the replay
+    wrote; both agree with the DuckDB drift rules run on those same files."""
+    import duckdb
+
+    from seatline.plans.sql import load_sql
+
+    location = request.getfixturevalue(which)
+    got = {r["status"]: (r["before"], r["after"]) for r in jobs.reconcile_after_replay(spark, location).collect()}
+    run = _latest_run(spark, "reconcile_after_replay")
+
+    def counts(bookings_path, holds_path):
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        con.execute(f"CREATE VIEW bookings AS SELECT * FROM read_parquet('{bookings_path}')")
+        con.execute(f"CREATE VIEW seat_reservations AS SELECT * FROM read_parquet('{holds_path}')")
+        rows = con.execute(f"SELECT status, count(*) FROM ({load_sql('reconcile_bookings')}) GROUP BY 1").fetchall()
+        return dict(rows)
+
+    before = counts(os.path.join(location, "bookings.parquet"), os.path.join(location, "seat_reservations.parquet"))
+    after = counts(os.path.join(run, "bookings.parquet", "*.parquet"),
+                   os.path.join(run, "seat_reservations.parquet", "*.parquet"))
+    want = {s: (before.get(s, 0), after.get(s, 0)) for s in set(before) | set(after)}
+    assert got == want
