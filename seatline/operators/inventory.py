@@ -517,23 +517,41 @@ def expire_reservations(holds: DataFrame, bookings: DataFrame, flights: DataFram
     return expired, new_holds, new_flights
 
 
-def audit_inventory(flights: DataFrame, holds: DataFrame) -> DataFrame:
-    """Per flight: free seats, seats held by ACTIVE holds, capacity and the drift between them."""
-    held = (
+def _held_by_flight(holds: DataFrame, name: str) -> DataFrame:
+    return (
         holds.filter(F.col("status") == "ACTIVE")
         .select(ascii_int("flight_id").alias("_fk"), "seat_count")
         .filter(F.col("_fk").isNotNull())
         .groupBy("_fk")
-        .agg(F.sum("seat_count").alias("_held"))
+        .agg(F.sum("seat_count").alias(name))
     )
-    j = flights.join(held, flights["id"] == held["_fk"], "left")
+
+
+def audit_inventory(flights: DataFrame, holds: DataFrame, opening: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Per flight: free seats, seats held by ACTIVE holds, the expected sum and the drift.
+
+    Reserving and releasing move seats between free and held, so their sum is
+    conserved. The expected sum is the flight's capacity, or, when ``opening``
+    (flights, holds) is given, the free plus held seats of the flight in that
+    earlier snapshot, which checks that the changes since then conserved seats.
+    """
+    j = flights.join(_held_by_flight(holds, "_held"), flights["id"] == F.col("_fk"), "left").drop("_fk")
     held_seats = F.coalesce(F.col("_held"), F.lit(0)).cast("bigint")
+    expected = F.col("total_seats").cast("bigint")
+    if opening is not None:
+        open_flights, open_holds = opening
+        base = open_flights.select(F.col("id").alias("_oid"), F.col("available_seats").alias("_ofree"))
+        base = base.join(_held_by_flight(open_holds, "_oheld"), F.col("_oid") == F.col("_fk"), "left").drop("_fk")
+        j = j.join(base, F.col("id") == F.col("_oid"), "left")
+        expected = F.coalesce(
+            F.col("_ofree").cast("bigint") + F.coalesce(F.col("_oheld"), F.lit(0)).cast("bigint"), expected
+        )
     return j.select(
         F.col("id").alias("flight_id"),
         "available_seats",
         held_seats.alias("held_seats"),
-        F.col("total_seats").alias("expected"),
-        (F.col("available_seats") + held_seats - F.col("total_seats")).cast("bigint").alias("drift"),
+        expected.alias("expected"),
+        (F.col("available_seats") + held_seats - expected).cast("bigint").alias("drift"),
     )
 
 

@@ -168,3 +168,30 @@ def test_quota_and_campaign(spark):
     assert d.dedupe_campaign(n, sent).count() == 0
     hourly = {r.notification_id: r.decision for r in d.apply_quota(n, limit=1, period="hour").collect()}
     assert sum(v == "ADMITTED" for v in hourly.values()) == 2
+
+
+def test_audit_against_opening_snapshot(spark, tmp_path):
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    t = dt.datetime(2026, 2, 1)
+    flights = _seed_flights(spark)
+    # booking 50 holds two ACTIVE holds of 5 seats on flight 1 (drift already in the snapshot)
+    holds = spark.createDataFrame(
+        [(1, "1", "50", 5, "ACTIVE", t, t), (2, "1", "50", 5, "ACTIVE", t, t)], HOLDS
+    )
+    bookings = spark.createDataFrame(
+        [(50, "1", "Anna Sidorova", "anna@example.com", 5, 60000, "CONFIRMED", t, t)], BOOKINGS
+    )
+    log = [
+        (1, t0, "CREATE", 1, "1", "Ivan Petrov", "ivan@example.com", 2),
+        (2, t0, "CANCEL", 50, None, None, None, None),
+    ]
+    res = inv.apply_requests(spark.createDataFrame(log, COMMANDS), flights, holds, bookings, inv.BOOKING_API,
+                             _persist(spark, tmp_path))
+    against_opening = {
+        r.flight_id: (r.available_seats, r.held_seats, r.expected, r.drift)
+        for r in inv.audit_inventory(res.flights, res.holds, opening=(flights, holds)).collect()
+    }
+    # the cancel releases both holds but returns the seats of one: 5 seats vanish from flight 1
+    assert against_opening == {1: (183, 2, 190, -5), 2: (50, 0, 50, 0), 3: (120, 0, 120, 0)}
+    against_capacity = {r.flight_id: r.drift for r in inv.audit_inventory(res.flights, res.holds).collect()}
+    assert against_capacity == {1: 5, 2: -130, 3: 0}
