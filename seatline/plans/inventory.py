@@ -196,6 +196,22 @@ def reconcile_after_replay(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(table_path(out, "drift_counts"))
 
 
+def audit_inventory_after_replay(spark: SparkSession, location: str) -> DataFrame:
+    """Replay the whole command log, then audit the written flights and holds against the
+    opening snapshot: free plus held seats per flight must be what they were before, so a
+    nonzero drift marks a flight where the replay did not conserve seats (a cancel that
+    releases several holds of one booking returns the seats of only one)."""
+    use_utc(spark)
+    out = new_run_dir(spark, "audit_inventory_after_replay")
+    flights, holds, bookings = _state(spark, location)
+    replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    after_f = spark.read.parquet(table_path(out, "flights"))
+    after_h = spark.read.parquet(table_path(out, "seat_reservations"))
+    report = inv.audit_inventory(after_f, after_h, opening=(flights, holds))
+    write_table(report, out, "conservation")
+    return spark.read.parquet(table_path(out, "conservation"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.json(path).limit(1).count()

@@ -143,3 +143,38 @@ def test_reconcile_after_replay_counts_both_snapshots(spark, request, which):
                    os.path.join(run, "seat_reservations.parquet", "*.parquet"))
     want = {s: (before.get(s, 0), after.get(s, 0)) for s in set(before) | set(after)}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_audit_after_replay_matches_both_snapshots(spark, request, which):
+    """Free plus held seats of the written tables, against the same sum in the opening tables,
+    computed by DuckDB over the files; drift appears only where the snapshot had several
+    active holds for one booking."""
+    import duckdb
+
+    location = request.getfixturevalue(which)
+    got = {r["flight_id"]: (r["available_seats"], r["held_seats"], r["expected"], r["drift"])
+           for r in jobs.audit_inventory_after_replay(spark, location).collect()}
+    run = _latest_run(spark, "audit_inventory_after_replay")
+    con = duckdb.connect()
+
+    def seats(flights_path, holds_path):
+        return con.execute(f"""
+            WITH h AS (SELECT TRY_CAST(flight_id AS BIGINT) AS f, sum(seat_count) AS held
+                       FROM read_parquet('{holds_path}')
+                       WHERE status = 'ACTIVE' AND regexp_full_match(trim(flight_id), '[+-]?[0-9]+') GROUP BY 1)
+            SELECT id, available_seats, coalesce(h.held, 0) FROM read_parquet('{flights_path}') fl
+            LEFT JOIN h ON h.f = fl.id""").fetchall()
+
+    before = {i: a + h for i, a, h in seats(os.path.join(location, "flights.parquet"),
+                                            os.path.join(location, "seat_reservations.parquet"))}
+    after = seats(os.path.join(run, "flights.parquet", "*.parquet"),
+                  os.path.join(run, "seat_reservations.parquet", "*.parquet"))
+    want = {i: (a, h, before[i], a + h - before[i]) for i, a, h in after}
+    assert got == want
+    duplicated = con.execute(f"""
+        SELECT DISTINCT TRY_CAST(flight_id AS BIGINT) FROM read_parquet('{os.path.join(location, "seat_reservations.parquet")}')
+        WHERE status = 'ACTIVE' AND booking_id IN (
+            SELECT booking_id FROM read_parquet('{os.path.join(location, "seat_reservations.parquet")}')
+            WHERE status = 'ACTIVE' GROUP BY 1 HAVING count(*) > 1)""").fetchall()
+    assert {f for f, v in got.items() if v[3] != 0} <= {r[0] for r in duplicated}
