@@ -96,34 +96,42 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float
     sorted values; one row per key with a column ``p<100p>`` per percentile.
     ``keys`` must not be empty (add a constant key for a single group).
 
-    Values are numbered in order with ``ordered_position`` and only the two
-    ranks around each position are kept, so no group is gathered in one task.
+    Equal values are counted first (combined map-side), so what is shuffled and
+    numbered is one row per distinct value of a key, not one per row: latencies in
+    whole milliseconds repeat heavily. A running sum of the counts gives each
+    distinct value its range of ranks, split across partitions as ``running_sum``
+    does, and the value whose range holds each needed rank is picked out.
     """
     if not keys:
         raise ValueError("exact_percentiles needs at least one key column")
     vals = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_x"))
-    numbered = ordered_position(vals.withColumn("_u", F.monotonically_increasing_id()), keys, ["_x", "_u"], "_r")
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hist = vals.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_sum(hist, keys, ["_x"], F.col("_c"), "_before")
+    counts = hist.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     out = counts
     renamed = [f"_key_{k}" for k in keys]
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_c"))
+
     for p in ps:
         name = f"p{round(p * 100)}"
         pos = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
         c = counts.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], pos.alias("_pos"))
         c = c.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
         cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
-        j = numbered.join(c, cond & ((F.col("_r") == F.col("_lo")) | (F.col("_r") == F.col("_hi"))))
+        j = ranked.join(c, cond & (holds(F.col("_lo")) | holds(F.col("_hi"))))
         v = j.groupBy(*keys).agg(
             F.first("_pos").alias("_pos"),
             F.first("_lo").alias("_lo"),
-            F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_x"))).alias("_vlo"),
-            F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_x"))).alias("_vhi"),
+            F.max(F.when(holds(F.col("_lo")), F.col("_x"))).alias("_vlo"),
+            F.max(F.when(holds(F.col("_hi")), F.col("_x"))).alias("_vhi"),
         )
         v = v.select(
-            *keys,
+            *[F.col(k).alias(r) for k, r in zip(keys, renamed)],
             (F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).cast("double").alias(name),
         )
-        out = out.join(v, keys, "left")
+        out = out.join(v, cond, "left").drop(*renamed)
     return out.drop("_n")
 
 
