@@ -8,10 +8,10 @@ without a preferences row, or with a null list, gets the defaults.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatline.operators.ordering import kth_smallest
+from seatline.operators.ordering import kth_smallest, ordered_position, running_sums
 
 DEFAULT_PLAN = ["push", "email", "sms"]
 FALLBACK_PLAN = ["push", "email"]
@@ -170,16 +170,15 @@ def attempt_trace(notifications: DataFrame, preferences: DataFrame, attempts: Da
 
     Steps follow ts, then channel, then attempt_num. retry: an earlier step used
     the same channel; failover: another earlier step exists; preferred: the
-    user's preferred channel; else default. A chain is the attempts of one
-    request, so the window per correlation_id stays small.
+    user's preferred channel; else default. Steps are numbered by range-partitioned
+    positions, so even a correlation id with a great many attempts is split across tasks.
     """
     n = dedupe_notifications(notifications).select("notification_id", "correlation_id", "user_id")
     p = preferences.select(F.col("user_id"), F.lower(F.trim("preferred_channel")).alias("_preferred"))
     j = attempts.join(n, "notification_id").join(p, "user_id", "left")
-    order = [F.col("ts"), F.col("channel"), F.col("attempt_num"), F.col("notification_id")]
-    w = Window.partitionBy("correlation_id").orderBy(*order)
-    wc = Window.partitionBy("correlation_id", "channel").orderBy(*order)
-    j = j.withColumn("step", F.row_number().over(w)).withColumn("_nth", F.row_number().over(wc))
+    order = ["ts", "channel", "attempt_num", "notification_id"]
+    j = ordered_position(j, ["correlation_id"], order, "step")
+    j = ordered_position(j, ["correlation_id", "channel"], order, "_nth")
     reason = (
         F.when(F.col("_nth") > 1, "retry")
         .when(F.col("step") > 1, "failover")
@@ -236,7 +235,8 @@ def audit_deliveries(plans: DataFrame, attempts: DataFrame) -> DataFrame:
     For early SMS, each SMS attempt looks at the attempts whose ts is before its
     sent_at. Attempts and SMS checks are merged in one time order per
     notification and running counts per channel are read at each check, so no
-    pairs of attempts are formed.
+    pairs of attempts are formed; the counts are range-partitioned running sums,
+    so a notification with a great many attempts is still split across tasks.
     """
     a = attempts.join(plans.select("notification_id", "channels"), "notification_id")
     per_n = a.groupBy("notification_id").agg(
@@ -255,15 +255,13 @@ def audit_deliveries(plans: DataFrame, attempts: DataFrame) -> DataFrame:
         F.lit(False).alias("_fail"),
     )
     # A check sorts before attempts at the same instant: only ts strictly before sent_at counts.
-    w = Window.partitionBy("notification_id").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    timeline = events.unionByName(checks)
+    timeline = events.unionByName(checks).withColumn("_u", F.monotonically_increasing_id())
+    counters = {}
     for ch in ["push", "email"]:
         on = F.col("channel") == ch
-        timeline = (
-            timeline.withColumn(f"{ch}_ok", F.sum((on & F.col("_ok")).cast("int")).over(w))
-            .withColumn(f"{ch}_final", F.sum((on & F.col("_final")).cast("int")).over(w))
-            .withColumn(f"{ch}_fail", F.sum((on & F.col("_fail")).cast("int")).over(w))
-        )
+        for flag in ["ok", "final", "fail"]:
+            counters[f"{ch}_{flag}"] = F.coalesce((on & F.col(f"_{flag}")).cast("int"), F.lit(0))
+    timeline = running_sums(timeline, ["notification_id"], ["_t", "_kind", "_u"], counters)
 
     def open_channel(ch: str) -> Column:
         exhausted = (F.col(f"{ch}_ok") == 0) & ((F.col(f"{ch}_final") > 0) | (F.col(f"{ch}_fail") >= MAX_ATTEMPTS))

@@ -70,6 +70,37 @@ def ordered_position(
     ).drop("_pid", "_mid", "_first", "_off")
 
 
+def running_sums(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str | Column],
+    values: dict[str, Column],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add one column per entry of ``values``: the sum of that value over the rows of the
+    same key strictly before this one in ``order`` (a total order). A hot key is split
+    across partitions; each partition sums locally and adds the totals of the key's
+    earlier partitions. All sums share one range partitioning."""
+    tmp = {out: f"_v_{i}" for i, out in enumerate(values)}
+    base = df.select("*", *[v.alias(tmp[out]) for out, v in values.items()])
+    ranged = _ranged(base, keys, order, num_partitions)
+    w_local = Window.partitionBy("_pid", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select(
+        "*", *[F.coalesce(F.sum(t).over(w_local), F.lit(0)).alias(f"_l{t}") for t in tmp.values()]
+    )
+    seg = ranged.groupBy("_pid", *keys).agg(*[F.sum(t).alias(f"_t{t}") for t in tmp.values()])
+    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.select(
+        "_pid", *keys, *[F.coalesce(F.sum(f"_t{t}").over(w), F.lit(0)).alias(f"_o{t}") for t in tmp.values()]
+    )
+    joined = _join_segments(local, seg, keys, [f"_o{t}" for t in tmp.values()])
+    out = joined.select(
+        "*", *[(F.col(f"_o{t}") + F.col(f"_l{t}")).alias(name) for name, t in tmp.items()]
+    )
+    helpers = ["_pid", "_mid"] + [c for t in tmp.values() for c in (t, f"_l{t}", f"_o{t}")]
+    return out.drop(*helpers)
+
+
 def running_sum(
     df: DataFrame,
     keys: list[str],
@@ -79,16 +110,8 @@ def running_sum(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over the rows of the same key strictly before
-    this one in ``order`` (a total order). A hot key is split across partitions; each
-    partition sums locally and adds the totals of the key's earlier partitions."""
-    ranged = _ranged(df.withColumn("_v", value), keys, order, num_partitions)
-    w_local = Window.partitionBy("_pid", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum("_v").over(w_local), F.lit(0)))
-    seg = ranged.groupBy("_pid", *keys).agg(F.sum("_v").alias("_tot"))
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0))).drop("_tot")
-    joined = _join_segments(local, seg, keys, ["_off"])
-    return joined.withColumn(out_col, F.col("_off") + F.col("_local")).drop("_pid", "_mid", "_off", "_local", "_v")
+    this one in ``order`` (a total order); see ``running_sums``."""
+    return running_sums(df, keys, order, {out_col: value}, num_partitions)
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float]) -> DataFrame:
