@@ -82,11 +82,13 @@ def _flights_keyed(flights: DataFrame) -> DataFrame:
 
 
 def _classify_creates(creates: DataFrame, flights: DataFrame, rules: Rules) -> DataFrame:
-    """Creates with their flight and the outcome decided by their own row, if any."""
+    """Requests with the flight of each create and the outcome a create's own row decides,
+    if any; only rows whose op is CREATE look up a flight, the other columns of other
+    rows are replaced by the caller."""
     flight_text = F.col("flight_id")
     if rules.reserve_call:
         flight_text = F.coalesce(flight_text, F.lit(""))
-    c = creates.withColumn("fk", ascii_int(flight_text))
+    c = creates.withColumn("fk", F.when(F.col("op") == "CREATE", ascii_int(flight_text)))
     j = c.join(_flights_keyed(flights), F.col("fk") == F.col("fid"), "left")
     seats = F.col("seat_count")
     if rules.reserve_call:
@@ -126,10 +128,11 @@ def _classify_creates(creates: DataFrame, flights: DataFrame, rules: Rules) -> D
     )
 
 
-def _booking_snapshot(keys: DataFrame, holds: DataFrame, bookings: DataFrame | None, flights: DataFrame) -> DataFrame:
-    """Per booking id of the requests: an ACTIVE hold exists, the lowest-id ACTIVE hold's
-    flight (when that flight exists), seats and the flight's opening seats, and whether a
-    booking row exists."""
+def _booking_snapshot(holds: DataFrame, bookings: DataFrame | None, flights: DataFrame) -> DataFrame:
+    """Per booking id of the hold and booking tables: an ACTIVE hold exists, the lowest-id
+    ACTIVE hold's flight (when that flight exists), seats and the flight's opening seats,
+    and whether a booking row exists. Built from the two tables alone, so the request log
+    is joined to it once instead of being scanned again for its keys."""
     act = (
         holds.filter(F.col("status") == "ACTIVE")
         .withColumn("bkey", decimal_text_key("booking_id"))
@@ -140,24 +143,28 @@ def _booking_snapshot(keys: DataFrame, holds: DataFrame, bookings: DataFrame | N
     fk = _flights_keyed(flights).select("fid", "fopen")
     act = act.withColumn("_hk", ascii_int(F.col("h.flight_id"))).join(fk, F.col("_hk") == F.col("fid"), "left")
     act = act.select(
-        "bkey",
+        F.col("bkey").alias("b"),
         F.lit(True).alias("active0"),
         F.col("fid").alias("hf"),
         F.col("h.seat_count").cast("bigint").alias("hs"),
         F.col("fopen").alias("hopen"),
     )
-    out = keys.join(act, keys["b"] == act["bkey"], "left").drop("bkey")
-    if bookings is not None:
-        ids = bookings.select(F.col("id").alias("_bid")).distinct().withColumn("has0", F.lit(True))
-        out = out.join(ids, out["b"] == ids["_bid"], "left").drop("_bid")
-    else:
-        out = out.withColumn("has0", F.lit(False))
-    return out.select(
-        "b",
+    if bookings is None:
+        return act.withColumn("has0", F.lit(False))
+    ids = bookings.select(F.col("id").alias("b")).filter(F.col("b").isNotNull()).distinct()
+    ids = ids.withColumn("has0", F.lit(True))
+    return act.join(ids, "b", "full_outer")
+
+
+def _with_snapshot(ev: DataFrame, snap: DataFrame) -> DataFrame:
+    """Requests with the snapshot of their booking id; ids absent from it hold nothing."""
+    j = ev.join(snap, "b", "left")
+    return j.select(
+        *[c for c in ev.columns],
         F.coalesce("active0", F.lit(False)).alias("active0"),
         "hf",
-        F.coalesce("hs", F.lit(0)).alias("hs"),
-        F.coalesce("hopen", F.lit(0)).alias("hopen"),
+        F.coalesce("hs", F.lit(0)).cast("bigint").alias("hs"),
+        F.coalesce("hopen", F.lit(0)).cast("bigint").alias("hopen"),
         F.coalesce("has0", F.lit(False)).alias("has0"),
     )
 
@@ -358,31 +365,22 @@ def apply_requests(
     given, is the hold table to extend instead of ``holds`` (``holds`` then only
     answers whether a hold exists).
     """
-    creates = requests.filter(F.col("op") == "CREATE")
-    cancels = requests.filter(F.col("op") == "CANCEL")
-    classified = _classify_creates(creates, flights, rules)
-    create_ev = classified.select(
-        "seq", "ts", "op", F.col("booking_id").alias("b"), "flight_id", "passenger_name", "passenger_email",
-        "seat_count", "fid", "fprice", "static", "kind", "need", "zero", "fopen",
-    )
-    cancel_ev = cancels.select(
-        "seq", "ts", "op", F.col("booking_id").alias("b"), "flight_id", "passenger_name", "passenger_email",
-        "seat_count", F.lit(None).cast("bigint").alias("fid"), F.lit(None).cast("bigint").alias("fprice"),
-        F.lit(None).cast("string").alias("static"), F.lit(CANCEL).alias("kind"),
-        F.lit(None).cast("bigint").alias("need"), F.lit(None).cast("boolean").alias("zero"),
-        F.lit(None).cast("bigint").alias("fopen"),
-    )
-    other_ev = requests.filter(~F.col("op").isin("CREATE", "CANCEL") | F.col("op").isNull()).select(
+    classified = _classify_creates(requests, flights, rules)
+    is_create = F.coalesce(F.col("op") == "CREATE", F.lit(False))
+    is_cancel = F.coalesce(F.col("op") == "CANCEL", F.lit(False))
+
+    def create_only(name: str, dtype: str) -> Column:
+        return F.when(is_create, F.col(name)).otherwise(F.lit(None).cast(dtype)).alias(name)
+
+    ev = classified.select(
         "seq", "ts", "op", F.col("booking_id").alias("b"), "flight_id", "passenger_name", "passenger_email",
-        "seat_count", F.lit(None).cast("bigint").alias("fid"), F.lit(None).cast("bigint").alias("fprice"),
-        F.lit("UNKNOWN_OP").alias("static"), F.lit(STATIC).alias("kind"),
-        F.lit(None).cast("bigint").alias("need"), F.lit(None).cast("boolean").alias("zero"),
-        F.lit(None).cast("bigint").alias("fopen"),
+        "seat_count", create_only("fid", "bigint"), create_only("fprice", "bigint"),
+        F.when(is_create, F.col("static")).when(is_cancel, F.lit(None).cast("string"))
+        .otherwise(F.lit("UNKNOWN_OP")).alias("static"),
+        F.when(is_create, F.col("kind")).when(is_cancel, F.lit(CANCEL)).otherwise(F.lit(STATIC)).alias("kind"),
+        create_only("need", "bigint"), create_only("zero", "boolean"), create_only("fopen", "bigint"),
     )
-    ev = create_ev.unionByName(cancel_ev).unionByName(other_ev)
-    keys = ev.select("b").distinct()
-    snap = _booking_snapshot(keys, holds, bookings, flights)
-    ev = persist(ev.join(snap, "b", "left"), "requests_classified")
+    ev = persist(_with_snapshot(ev, _booking_snapshot(holds, bookings, flights)), "requests_classified")
 
     folded = persist(fold_requests(ev, rules), "fold")
     res = ev.join(folded, "seq", "left")
