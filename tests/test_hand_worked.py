@@ -195,3 +195,30 @@ def test_audit_against_opening_snapshot(spark, tmp_path):
     assert against_opening == {1: (183, 2, 190, -5), 2: (50, 0, 50, 0), 3: (120, 0, 120, 0)}
     against_capacity = {r.flight_id: r.drift for r in inv.audit_inventory(res.flights, res.holds).collect()}
     assert against_capacity == {1: 5, 2: -130, 3: 0}
+
+
+def test_failover_funnel_cases(spark):
+    default = ["push", "email", "sms"]
+    plans = _plans(spark, [(1, "SERVICE", default), (2, "SERVICE", default), (3, "SERVICE", ["email", "sms"]),
+                           (4, "MARKETING", ["push", "email"]), (5, "SERVICE", default)])
+    attempts = _attempts(spark, [
+        (1, "push", 1, 0, "SUCCESS", False),                                          # delivered first time
+        (2, "push", 1, 0, "TIMEOUT", True), (2, "push", 2, 3, "FAIL", False),         # push retried, then failover
+        (2, "email", 1, 9, "SUCCESS", False),
+        (3, "push", 1, 0, "SUCCESS", False),                                          # push is not in its plan
+        (4, "push", 1, 0, "FAIL", False), (4, "email", 1, 5, "FAIL", False),          # exhausted
+        # notification 5 has no attempt; notification 6 has attempts but no plan
+        (6, "push", 1, 0, "SUCCESS", False),
+    ])
+    got = {(r.kind, r.position, r.channel): (r.planned, r.attempted, r.delivered, r.attempts)
+           for r in d.failover_funnel(plans, attempts).collect()}
+    assert got == {
+        ("SERVICE", 1, "push"): (3, 2, 1, 3),
+        ("SERVICE", 2, "email"): (3, 1, 1, 1),
+        ("SERVICE", 3, "sms"): (3, 0, 0, 0),
+        ("SERVICE", 1, "email"): (1, 0, 0, 0),
+        ("SERVICE", 2, "sms"): (1, 0, 0, 0),
+        ("SERVICE", None, "push"): (0, 1, 1, 1),
+        ("MARKETING", 1, "push"): (1, 1, 0, 1),
+        ("MARKETING", 2, "email"): (1, 1, 0, 1),
+    }
