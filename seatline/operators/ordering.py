@@ -131,31 +131,33 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float
     hist = vals.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_sum(hist, keys, ["_x"], F.col("_c"), "_before")
     counts = hist.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    out = counts
     renamed = [f"_key_{k}" for k in keys]
 
     def holds(rank: Column) -> Column:
         return (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_c"))
 
-    for p in ps:
-        name = f"p{round(p * 100)}"
-        pos = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
-        c = counts.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], pos.alias("_pos"))
-        c = c.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
-        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
-        j = ranked.join(c, cond & (holds(F.col("_lo")) | holds(F.col("_hi"))))
-        v = j.groupBy(*keys).agg(
-            F.first("_pos").alias("_pos"),
-            F.first("_lo").alias("_lo"),
-            F.max(F.when(holds(F.col("_lo")), F.col("_x"))).alias("_vlo"),
-            F.max(F.when(holds(F.col("_hi")), F.col("_x"))).alias("_vhi"),
-        )
-        v = v.select(
-            *[F.col(k).alias(r) for k, r in zip(keys, renamed)],
-            (F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).cast("double").alias(name),
-        )
-        out = out.join(v, cond, "left").drop(*renamed)
-    return out.drop("_n")
+    # one row per key and percentile: its position and the two ranks around it
+    wanted = counts.select(
+        *[F.col(k).alias(r) for k, r in zip(keys, renamed)],
+        F.explode(F.array(*[
+            F.struct(F.lit(i).alias("i"), (F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)).alias("pos"))
+            for i, p in enumerate(ps)
+        ])).alias("_w"),
+    ).select(*renamed, F.col("_w.i").alias("_i"), F.col("_w.pos").alias("_pos"))
+    wanted = wanted.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
+    j = ranked.join(wanted, cond & (holds(F.col("_lo")) | holds(F.col("_hi"))))
+    v = j.groupBy(*keys, "_i").agg(
+        F.first("_pos").alias("_pos"),
+        F.first("_lo").alias("_lo"),
+        F.max(F.when(holds(F.col("_lo")), F.col("_x"))).alias("_vlo"),
+        F.max(F.when(holds(F.col("_hi")), F.col("_x"))).alias("_vhi"),
+    )
+    interpolated = (F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).cast("double")
+    per_key = v.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
+        *[F.max(F.when(F.col("_i") == i, interpolated)).alias(f"p{round(p * 100)}") for i, p in enumerate(ps)]
+    )
+    return counts.join(per_key, cond, "left").drop(*renamed, "_n")
 
 
 def kth_smallest(
