@@ -20,20 +20,55 @@ MAX_WORDS = 400_000
 _SPACE_RUN = re.compile(r"\s \s|\s \Z")
 
 
+#: A word of Western letters and what may end it: always tokens of their own, whatever the neighbours.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_PROBES = ["a", "The", "plain", "Éclair", "straße", "ABCdef"]
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if printable, else the next from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class WordCache(dict):
-    """Ids of a word with the space before it, as little-endian unsigned 32-bit integers."""
+    """Ids of a word with the space before it, as little-endian unsigned 32-bit integers.
+
+    Plain words go straight to the tokenizer's model, which skips most of the work
+    the library does for a text; tokenizers for which that gives other ids do without.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model, self.normalizer = tokenizer, tokenizer.model, tokenizer.normalizer
+        self.space = " " if self.encode(" ") else ""
+        self.ends = {"": b"", ".": self.encode("."), ",": self.encode(",")}
+        self.plain = all(self.from_model(w) == self.encode(" " + w) for w in _PROBES)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def from_model(self, word: str) -> bytes:
+        if self.normalizer:
+            word = self.normalizer.normalize_str(word)
+        letters = (self.space + word).encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MAX_WORDS:
             self.clear()  # frequent words come back at once
-        ids = self[word] = self.encode(" " + word)
+        plain = _PLAIN_WORD.fullmatch(word) if self.plain else None
+        if plain is None:
+            ids = self.encode(" " + word)
+        elif plain[2]:
+            ids = self[plain[1]] + self.ends[plain[2]]
+        else:
+            ids = self.from_model(word)
+        self[word] = ids
         return ids
 
 
