@@ -169,4 +169,4 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                             rows = []
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("path").repartition("path").mapInArrow(run, ", ".join(fields))
+    return files.select("path").repartition(max(1, files.count())).mapInArrow(run, ", ".join(fields))

@@ -268,7 +268,7 @@ def read_tokens(files: DataFrame, with_ids: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids_crc32": pa.int64(), "ids": pa.binary()})
-    out = files.select("path", "start").repartition("path").mapInArrow(
+    out = files.select("path", "start").repartition(max(1, files.count())).mapInArrow(
         run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary"
     )
     return out if with_ids else out.drop("ids")
