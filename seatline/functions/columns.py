@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer id sent as text: optional sign and ASCII digits only, after trimming spaces.
-_ASCII_INT = r"^[+-]?[0-9]+$"
+_ASCII_INT = r"\A[+-]?[0-9]+\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -59,6 +60,13 @@ def ntz_as_utc(c: Column | str) -> Column:
     return _c(c).cast("timestamp")
 
 
+def utc_literal(value: dt.datetime) -> Column:
+    """A stored wall-clock time (UTC) as a constant, whatever time zone this process runs in."""
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def utc_day(c: Column | str) -> Column:
     """UTC calendar day of a timestamp."""
     return F.to_date(_c(c))

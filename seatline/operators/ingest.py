@@ -42,6 +42,14 @@ def _is_json_string(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant")) == "STRING"
 
 
+def _is_one_json_value(text: Column) -> Column:
+    """Whether nothing follows the first JSON value: parsers stop after it, so it is put into an
+    array and an object, and text after the value breaks at least one of them."""
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def decode_booking_posts(posts: DataFrame) -> DataFrame:
     """Decode create-booking bodies: (request_id, received_at, status, four fields, body).
 
@@ -59,10 +67,11 @@ def decode_booking_posts(posts: DataFrame) -> DataFrame:
     seat_type = F.schema_of_variant(F.variant_get(v, "$.seat_count", "variant"))
     seat_ok = (
         seat_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | seat_type.startswith("DECIMAL(")
-    ) & seat_text.rlike(r"^-?[0-9]+$") & seat_text.try_cast("int").isNotNull()
+    ) & seat_text.rlike(r"\A-?[0-9]+\z") & seat_text.try_cast("int").isNotNull()
     email = F.variant_get(v, "$.passenger_email", "string")
     usable = (
-        F.schema_of_variant(v).startswith("OBJECT")
+        _is_one_json_value(body)
+        & F.schema_of_variant(v).startswith("OBJECT")
         & _is_json_string(v, "flight_id")
         & _is_json_string(v, "passenger_name")
         & _is_json_string(v, "passenger_email")

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatline.functions.columns import ascii_int, decimal_text_key, email_ok, text_len
+from seatline.functions.columns import ascii_int, decimal_text_key, email_ok, text_len, utc_literal
 from seatline.operators.components import min_label_components
 from seatline.operators.ordering import ordered_position
 
@@ -496,7 +496,7 @@ def expire_reservations(holds: DataFrame, bookings: DataFrame, flights: DataFram
     seats, except holds of a CONFIRMED booking. Returns (expired holds, new holds, new flights)."""
     confirmed = bookings.filter(F.col("status") == "CONFIRMED").select(F.col("id").alias("_cid")).distinct()
     h = holds.withColumn("_k", decimal_text_key("booking_id")).join(confirmed, F.col("_k") == F.col("_cid"), "left")
-    expiring = (F.col("status") == "ACTIVE") & (F.col("expires_at") <= F.lit(as_of)) & F.col("_cid").isNull()
+    expiring = (F.col("status") == "ACTIVE") & (F.col("expires_at") <= utc_literal(as_of)) & F.col("_cid").isNull()
     h = h.withColumn("_expiring", F.coalesce(expiring, F.lit(False)))
     expired = h.filter("_expiring").select("id", "flight_id", "booking_id", "seat_count")
     new_holds = h.select(
@@ -535,7 +535,7 @@ def audit_inventory(flights: DataFrame, holds: DataFrame, opening: tuple[DataFra
     """
     j = flights.join(_held_by_flight(holds, "_held"), flights["id"] == F.col("_fk"), "left").drop("_fk")
     held_seats = F.coalesce(F.col("_held"), F.lit(0)).cast("bigint")
-    expected = F.col("total_seats").cast("bigint")
+    expected = F.col("total_seats")
     if opening is not None:
         open_flights, open_holds = opening
         base = open_flights.select(F.col("id").alias("_oid"), F.col("available_seats").alias("_ofree"))

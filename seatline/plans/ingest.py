@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatline.operators import ingest as ops
+from seatline.functions.columns import utc_literal
 from seatline.operators import validation
 from seatline.operators.ordering import ordered_position
 from seatline.session import new_run_dir, use_utc
@@ -67,8 +68,8 @@ def load_new_flights(spark: SparkSession, location: str) -> DataFrame:
     numbered = ordered_position(inserted, [], [F.col("former_id")], "_k").withColumn("id", base + F.col("_k"))
     write_table(numbered.select("former_id", "id"), out, "assigned")
     assigned = spark.read.parquet(out + "/assigned.parquet")
-    new_rows = inserted.join(assigned, "former_id").withColumn("created_at", F.lit(LOAD_AS_OF)).withColumn(
-        "updated_at", F.lit(LOAD_AS_OF)
+    new_rows = inserted.join(assigned, "former_id").withColumn("created_at", utc_literal(LOAD_AS_OF)).withColumn(
+        "updated_at", utc_literal(LOAD_AS_OF)
     )
     cols = existing.columns
     table = existing.unionByName(new_rows.select(*[F.col(c).cast(existing.schema[c].dataType) for c in cols]))
