@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 MISS_RATE = 1e-5
 BLOCK_ITEMS = 50_000
-_FILTER_BITS = 20
+_FILTER_SPARSITY = 64  # entries of a bit table for each item
 _TOP = np.uint64(2**64 - 1)
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -118,7 +118,7 @@ class ItemIndex:
             for at in self.levels:
                 own = np.flatnonzero(level == at)
                 own = own[np.argsort(minima[own], kind="stable")]
-                bits = np.zeros(1 << _FILTER_BITS, bool)
+                bits = np.zeros(1 << (_FILTER_SPARSITY * len(own)).bit_length(), bool)
                 bits[(minima[own] >> np.uint64(10)) & np.uint64(len(bits) - 1)] = True
                 self.tables[at, k] = minima[own], own, bits
 
