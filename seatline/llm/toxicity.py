@@ -28,11 +28,6 @@ FUZZY_LENGTH = 6  # shorter stems must match exactly
 CONTEXT_CHARS = 80
 DENSE_WORDS = 30
 
-#: General terms of abuse that are known before any label is seen.
-COMMON_TERMS = [
-    "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "loser",
-    "moron", "pathetic", "retard", "scum", "stupid", "trash", "vermin", "worthless",
-]
 _SECOND_PERSON = re.compile(r"\b(?:you|your|you're|u|du|dich|dein|ihr|tu|toi|vous|usted|eres)\b", re.I)
 _REPORTED = re.compile(r"\b(?:said|says|wrote|writes|called|calling|quote|quoted|the word|the term)\b", re.I)
 _QUOTES = '"“”„«»'
@@ -273,9 +268,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS) -> Tox
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_rows rows
         .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).persist()
     )
-    learned = learn_terms(sample)
-    known = [t for t in COMMON_TERMS if not any(t.startswith(s) or s.startswith(t) for s in learned)]
-    automaton = build_automaton(learned + known)
+    automaton = build_automaton(learn_terms(sample))
     width = len(HIT_FEATURES)
 
     def measure(batches):
