@@ -12,7 +12,7 @@ it holds an ACTIVE hold and on which flight. A booking id can tie flights
 together (a create retried on another flight, a cancel refunding a hold on
 another flight), so flights linked through such bookings form a component
 (``min_label_components``); components are disjoint, so each is folded
-independently. Rows are hash-partitioned by component and sorted by
+independently. Cancels alone need no fold (``apply_cancels``). Rows are hash-partitioned by component and sorted by
 (component, seq); ``mapInPandas`` walks each partition's Arrow batches in order
 and keeps only the state of the current component in memory; a booking's state
 is dropped after its last request, so memory follows the bookings still open,
@@ -348,6 +348,71 @@ def _ntz(c: Column) -> Column:
     return c.cast("timestamp_ntz")
 
 
+def _flights_after(flights: DataFrame, changes: DataFrame) -> DataFrame:
+    """Flights with the seat changes (flight, delta) added to their free seats."""
+    change = changes.filter(F.col("flight").isNotNull()).groupBy("flight").agg(F.sum("delta").alias("_delta"))
+    return flights.join(change, flights["id"] == change["flight"], "left").select(
+        *[
+            (F.col("available_seats") + F.coalesce(F.col("_delta"), F.lit(0))).cast("int").alias(c)
+            if c == "available_seats" else F.col(c)
+            for c in flights.columns
+        ]
+    )
+
+
+def _holds_after(holds: DataFrame, released: DataFrame) -> DataFrame:
+    """Holds, with every hold of the released bookings (booking_id, each once) marked RELEASED."""
+    keys = released.select(F.col("booking_id").alias("_rk"))
+    marked = holds.withColumn("_k", decimal_text_key("booking_id")).join(keys, F.col("_k") == F.col("_rk"), "left")
+    return marked.select(
+        *[F.when(F.col("_rk").isNotNull(), F.lit("RELEASED")).otherwise(F.col("status")).alias("status")
+          if c == "status" else F.col(c) for c in holds.columns]
+    )
+
+
+def apply_cancels(
+    cancels: DataFrame,
+    flights: DataFrame,
+    holds: DataFrame,
+    bookings: DataFrame | None,
+    rules: Rules,
+    persist,
+) -> Outcome:
+    """Apply cancel or release requests (seq, ts, op, booking_id) alone and derive the new tables.
+
+    Returning seats never tests capacity, so without creates between them the first
+    request of each booking releases its holds and later ones find none: an
+    aggregation and a join, whatever flights the bookings tie together.
+    """
+    first = cancels.groupBy(F.col("booking_id").alias("b")).agg(F.min("seq").alias("_first"))
+    decided = _with_snapshot(first, _booking_snapshot(holds, bookings, flights))
+    j = cancels.join(decided, F.col("booking_id") == F.col("b"), "left")
+    releases = F.coalesce(F.col("active0") & (F.col("seq") == F.col("_first")), F.lit(False))
+    if rules.require_booking:
+        found = F.coalesce(F.col("has0"), F.lit(False))
+    else:
+        found = F.lit(True)
+    outcome = (
+        F.when(~found, "BOOKING_NOT_FOUND").when(releases, rules.released).otherwise("NO_ACTIVE_RESERVATION")
+    )
+    returned = F.when(found & releases, F.col("hs")).otherwise(F.lit(0))
+    result = persist(
+        j.select("seq", "ts", "op", "booking_id", outcome.alias("outcome"), returned.cast("int").alias("seats_returned"),
+                 F.when(found & releases, F.col("hf")).alias("flight")),
+        "outcomes",
+    )
+    new_flights = _flights_after(flights, result.select("flight", F.col("seats_returned").alias("delta")))
+    new_holds = _holds_after(holds, result.filter(F.col("outcome") == rules.released))
+    new_bookings = None
+    if bookings is not None:
+        cancelled = result.filter(F.col("outcome") != "BOOKING_NOT_FOUND").select(F.col("booking_id").alias("_cid")).distinct()
+        new_bookings = bookings.join(cancelled, F.col("id") == F.col("_cid"), "left").select(
+            *[F.when(F.col("_cid").isNotNull(), F.lit("CANCELLED")).otherwise(F.col("status")).alias("status")
+              if c == "status" else F.col(c) for c in bookings.columns]
+        )
+    return Outcome(result, new_flights, new_holds, new_bookings)
+
+
 def apply_requests(
     requests: DataFrame,
     flights: DataFrame,
@@ -406,28 +471,14 @@ def apply_requests(
     )
 
     # flights: opening seats plus the net change the fold recorded per flight
-    change = folded.filter(F.col("flight").isNotNull()).groupBy("flight").agg(F.sum("delta").alias("_delta"))
-    new_flights = flights.join(change, flights["id"] == change["flight"], "left").select(
-        *[
-            (F.col("available_seats") + F.coalesce(F.col("_delta"), F.lit(0))).cast("int").alias(c)
-            if c == "available_seats" else F.col(c)
-            for c in flights.columns
-        ]
-    )
+    new_flights = _flights_after(flights, folded.select("flight", "delta"))
 
     # holds: every hold of a booking released by a cancel becomes RELEASED; granted creates add holds
     releases = result.filter(F.col("outcome") == rules.released).groupBy("booking_id").agg(
         F.max("seq").alias("_last_release")
     )
     base_holds = hold_snapshot if hold_snapshot is not None else holds
-    released_keys = releases.select(F.col("booking_id").alias("_rk"))
-    old = base_holds.withColumn("_k", decimal_text_key("booking_id")).join(
-        released_keys, F.col("_k") == F.col("_rk"), "left"
-    )
-    old = old.select(
-        *[F.when(F.col("_rk").isNotNull(), F.lit("RELEASED")).otherwise(F.col("status")).alias("status")
-          if c == "status" else F.col(c) for c in base_holds.columns]
-    )
+    old = _holds_after(base_holds, releases.select("booking_id"))
     grants = result.filter(F.col("outcome") == rules.granted)
     max_hold = base_holds.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = ordered_position(grants.select("seq"), [], ["seq"], "_k").withColumn("hold_id", max_hold + F.col("_k"))

@@ -10,8 +10,10 @@ import datetime as dt
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seatline.operators import inventory as inv
 from seatline.operators.bookings import assign_ids
@@ -73,8 +75,8 @@ def release_reservations(spark: SparkSession, location: str) -> DataFrame:
     use_utc(spark)
     out = new_run_dir(spark, "release_reservations")
     flights, holds, _ = _state(spark, location)
-    res = inv.apply_requests(_commands(spark, location, "CANCEL"), flights, holds, None, inv.RESERVATION_CALL,
-                             persister(spark, out))
+    res = inv.apply_cancels(_commands(spark, location, "CANCEL"), flights, holds, None, inv.RESERVATION_CALL,
+                            persister(spark, out))
     _write_state(res, out)
     return res.requests.select("seq", "booking_id", "outcome", "seats_returned")
 
@@ -84,8 +86,8 @@ def cancel_bookings(spark: SparkSession, location: str) -> DataFrame:
     use_utc(spark)
     out = new_run_dir(spark, "cancel_bookings")
     flights, holds, bookings = _state(spark, location)
-    res = inv.apply_requests(_commands(spark, location, "CANCEL"), flights, holds, bookings, inv.BOOKING_API,
-                             persister(spark, out))
+    res = inv.apply_cancels(_commands(spark, location, "CANCEL"), flights, holds, bookings, inv.BOOKING_API,
+                            persister(spark, out))
     _write_state(res, out)
     return res.requests.select("seq", "booking_id", "outcome", "seats_returned")
 
@@ -212,16 +214,33 @@ def audit_inventory_after_replay(spark: SparkSession, location: str) -> DataFram
     return spark.read.parquet(table_path(out, "conservation"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _finished(spark: SparkSession, step: str) -> str | None:
+    """Folder of the attempt that completed a step, or None if none has."""
     try:
-        spark.read.json(path).limit(1).count()
-        return True
-    except Exception as e:  # a missing folder is reported as an analysis error
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return False
+        return spark.read.schema("attempt string").json(f"{step}/_complete").first()["attempt"]
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
 
 
+def _finish(spark: SparkSession, step: str, attempt: str) -> None:
+    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.json(f"{step}/_complete")
+
+
+def _commands_by_day(spark: SparkSession, location: str, out: str) -> DataFrame:
+    """The command log without repeated rows, written once in a folder for each UTC day (column day)."""
+    step = f"{out}/commands"
+    attempt = _finished(spark, step)
+    if attempt is None:
+        attempt = f"{step}/attempt-{uuid.uuid4().hex[:8]}"
+        log = _commands(spark, location).withColumn("day", F.to_date("ts"))
+        log.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(attempt)
+        _finish(spark, step, attempt)
+    schema = T.StructType([*_commands(spark, location).schema, T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(attempt)
+
+
 def replay_days(spark: SparkSession, location: str, out: str, stop_after: int | None = None) -> DataFrame:
     """Apply the command log one UTC day at a time below ``out``.
 
@@ -232,21 +251,19 @@ def replay_days(spark: SparkSession, location: str, out: str, stop_after: int |
     folder so a half-written attempt is never read. ``stop_after`` stops after
     that many newly written days (to exercise resuming).
     """
-    cmds = _commands(spark, location).withColumn("_day", F.to_date("ts"))
-    days = sorted(r["_day"] for r in cmds.select("_day").distinct().collect())
+    cmds = _commands_by_day(spark, location, out)
+    days = sorted(r["day"] for r in cmds.select("day").distinct().collect())
     flights, holds, bookings = _state(spark, location)
     summaries = []
     written = 0
     for day in days:
         day_dir = f"{out}/day={day.isoformat()}"
-        marker = f"{day_dir}/_complete"
-        if _exists(spark, marker):
-            attempt = spark.read.json(marker).first()["attempt"]
-        else:
+        attempt = _finished(spark, day_dir)
+        if attempt is None:
             if stop_after is not None and written >= stop_after:
                 break
             attempt = f"{day_dir}/attempt-{uuid.uuid4().hex[:8]}"
-            req = replay_commands(spark, cmds.filter(F.col("_day") == F.lit(day)).drop("_day"),
+            req = replay_commands(spark, cmds.filter(F.col("day") == F.lit(day)).drop("day"),
                                   flights, holds, bookings, attempt)
             new_flights = spark.read.parquet(table_path(attempt, "flights"))
             summary = req.agg(
@@ -258,7 +275,7 @@ def replay_days(spark: SparkSession, location: str, out: str, stop_after: int |
                 new_flights.agg(F.sum("available_seats").cast("bigint")).scalar().alias("free_seats"),
             )
             write_table(summary, attempt, "summary")
-            spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.json(marker)
+            _finish(spark, day_dir, attempt)
             written += 1
         flights = spark.read.parquet(table_path(attempt, "flights"))
         holds = spark.read.parquet(table_path(attempt, "seat_reservations"))
@@ -270,10 +287,20 @@ def replay_days(spark: SparkSession, location: str, out: str, stop_after: int |
     return result
 
 
+def inputs_version(tables: list[DataFrame]) -> str:
+    """A short text that changes when a file of the given tables is added, removed or rewritten."""
+    file = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+    parts = [
+        t.select(*file).distinct().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()
+        for t in tables
+    ]
+    return hashlib.sha1(repr([tuple(p) for p in parts]).encode()).hexdigest()[:12]
+
+
 def replay_in_batches(spark: SparkSession, location: str) -> DataFrame:
     """Replay the command log day by day, each day from the previous day's tables; a rerun
-    resumes after the last complete day. Returns one summary row per day."""
+    resumes after the last complete day, and starts afresh when an input file has changed.
+    Returns one summary row per day."""
     use_utc(spark)
-    key = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    out = f"{output_root(spark)}/replay_in_batches/{key}"
-    return replay_days(spark, location, out)
+    version = inputs_version([read_table(spark, location, "booking_commands"), *_state(spark, location)])
+    return replay_days(spark, location, f"{output_root(spark)}/replay_in_batches/{version}")

@@ -6,7 +6,9 @@ import os
 import pandas as pd
 import pytest
 
+from seatline.operators import inventory as inv
 from seatline.plans import inventory as jobs
+from seatline.sources.tables import read_table
 from tests import serial_inventory as serial
 
 CASES = {
@@ -67,6 +69,29 @@ def test_fold_matches_serial_loop_on_odd_rows(spark, odd, name):
     _check(spark, odd, name)
 
 
+@pytest.mark.parametrize("rules", [inv.BOOKING_API, inv.RESERVATION_CALL])
+def test_cancels_alone_run_without_python(spark, sf001, rules):
+    tables = [read_table(spark, sf001, t) for t in ("booking_commands", "flights", "seat_reservations", "bookings")]
+    plans = []
+
+    def persist(df, name):
+        plans.append(df._jdf.queryExecution().toString())
+        return df
+
+    out = inv.apply_cancels(tables[0].filter("op = 'CANCEL'"), *tables[1:], rules, persist)
+    plans += [t._jdf.queryExecution().toString() for t in (out.flights, out.holds, out.bookings)]
+    assert len(plans) == 4 and not any("InPandas" in p or "Python" in p for p in plans)
+
+
+def test_changed_inputs_start_a_new_replay(spark, tmp_path):
+    path = str(tmp_path / "t.parquet")
+    spark.range(3).write.parquet(path)
+    before = jobs.inputs_version([spark.read.parquet(path)])
+    assert before == jobs.inputs_version([spark.read.parquet(path)])
+    spark.range(1).write.mode("append").parquet(path)
+    assert before != jobs.inputs_version([spark.read.parquet(path)])
+
+
 def _serial_posts(location):
     import json
 
