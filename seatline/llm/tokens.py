@@ -20,9 +20,16 @@ MAX_WORDS = 400_000
 _SPACE_RUN = re.compile(r"\s \s|\s \Z")
 
 
-#: A word of Western letters and what may end it: always tokens of their own, whatever the neighbours.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_PROBES = ["a", "The", "plain", "Éclair", "straße", "ABCdef"]
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = r"!-&(-/:-@\[-`{-~"  # ASCII punctuation but the apostrophe, which starts endings like 's
+#: A word of Western letters and what ends it: always tokens of their own, whatever the neighbours.
+#: The cache writes a space before words that follow a newline; no other word it is given holds a space.
+_PLAIN_WORD = re.compile(rf"( ?)([{_LETTERS}]+)([{_MARKS}]*)")
+#: Such words with only newlines between them.
+_PLAIN_LINES = re.compile(rf"[{_LETTERS}]+[{_MARKS}]*(?:\n[{_LETTERS}]+[{_MARKS}]*)+")
+_PROBES = ["a", "The", "plain", "Éclair", "straße", "ABCdef", "end.", "sure?!", "one.\nTwo", "x***\nÀ,\ny"]
+#: Longer words are rare and seldom repeat; keeping them would let the cache outgrow its bound.
+_LONGEST_KEPT = 100
 
 
 def _byte_letters() -> dict[int, str]:
@@ -44,31 +51,59 @@ class WordCache(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.model, self.normalizer = tokenizer, tokenizer.model, tokenizer.normalizer
-        self.space = " " if self.encode(" ") else ""
-        self.ends = {"": b"", ".": self.encode("."), ",": self.encode(",")}
-        self.plain = all(self.from_model(w) == self.encode(" " + w) for w in _PROBES)
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.normalize = self._normalizer()
+        self.space = _BYTE_LETTERS[32] if self.encode(" ") else ""
+        self.newline = self.encode("\n")
+        self.marks: dict[str, bytes] = {}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+        self.plain = True
+        self.plain = all(self[w] == self.encode(" " + w) for w in _PROBES)
+        self.clear()
+
+    def _normalizer(self):
+        """What the tokenizer's normalizer does to plain words: often nothing or lower case, which Python does faster."""
+        normalizer = self.tokenizer.normalizer
+        letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTERS}]", c)]
+        for known in (str, str.lower):
+            if normalizer is None or all(normalizer.normalize_str(c) == known(c) for c in letters):
+                return known
+        return normalizer.normalize_str
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def from_model(self, word: str) -> bytes:
-        if self.normalizer:
-            word = self.normalizer.normalize_str(word)
-        letters = (self.space + word).encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
+    def from_model(self, word: str, space: str) -> bytes:
+        word = self.normalize(word)
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(space + word)])
+
+    def _marks(self, marks: str) -> bytes:
+        ids = self.marks.get(marks)
+        if ids is None:
+            ids = self.encode(marks)
+            if len(marks) <= 3:
+                self.marks[marks] = ids
+        return ids
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MAX_WORDS:
             self.clear()  # frequent words come back at once
         plain = _PLAIN_WORD.fullmatch(word) if self.plain else None
         if plain is None:
+            if self.plain and _PLAIN_LINES.fullmatch(word):
+                first, *rest = word.split("\n")
+                return self[first] + b"".join([self[" " + w] for w in rest])
             ids = self.encode(" " + word)
-        elif plain[2]:
-            ids = self[plain[1]] + self.ends[plain[2]]
+        elif plain[3]:
+            ids = self[plain[1] + plain[2]] + self._marks(plain[3])
+        elif plain[1]:
+            ids = self.newline + self.from_model(plain[2], "")
         else:
-            ids = self.from_model(word)
-        self[word] = ids
+            ids = self.from_model(word, self.space)
+        if len(word) <= _LONGEST_KEPT:
+            self[word] = ids
         return ids
 
 
