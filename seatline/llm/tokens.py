@@ -96,12 +96,16 @@ class WordCache(dict):
                 first, *rest = word.split("\n")
                 return self[first] + b"".join([self[" " + w] for w in rest])
             ids = self.encode(" " + word)
-        elif plain[3]:
-            ids = self[plain[1] + plain[2]] + self._marks(plain[3])
-        elif plain[1]:
-            ids = self.newline + self.from_model(plain[2], "")
         else:
-            ids = self.from_model(word, self.space)
+            after_newline, letters, marks = plain.groups()
+            bare = after_newline + letters
+            ids = self.get(bare) if marks else None
+            if ids is None:
+                ids = self.newline + self.from_model(letters, "") if after_newline else self.from_model(letters, self.space)
+                if marks and len(bare) <= _LONGEST_KEPT:
+                    self[bare] = ids
+            if marks:
+                ids += self._marks(marks)
         if len(word) <= _LONGEST_KEPT:
             self[word] = ids
         return ids
