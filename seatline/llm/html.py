@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from seatline.llm.styles import hidden_selectors, media_applies
+
 MAX_DEPTH = 200  # deeper elements become siblings, as in browsers
 MAX_COLUMN = 60  # wider cells are not padded to their column
 
@@ -26,7 +28,6 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDING_RULE = re.compile(r"([^{}]+)\{[^{}]*(?:display\s*:\s*none|visibility\s*:\s*hidden)[^{}]*\}", re.I)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,9 +57,9 @@ class Element:
 
 
 def parse(page: str) -> tuple[Element, set[str]]:
-    """The tree of a page, and the simple selectors (tag, .class, #id) that its style sheets hide."""
+    """The tree of a page, and the simple selectors (tag, .class, #id) that its style sheets hide on a normal screen."""
     root = Element("html")
-    stack, open_tags, hidden, at = [root], Counter(), set(), 0
+    stack, open_tags, sheets, at = [root], Counter(), [], 0
 
     def close(tags: set[str], walls: set[str]) -> None:
         """End the outermost open element of ``tags`` inside the nearest of ``walls``, with all in it."""
@@ -113,16 +114,15 @@ def parse(page: str) -> tuple[Element, set[str]]:
         if tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(page, at)
             content = page[at : end.start() if end else len(page)]
-            if tag == "style":
-                for rule in _HIDING_RULE.finditer(content):
-                    hidden.update(s.strip() for s in rule[1].split(","))
+            if tag == "style" and media_applies(attrs.get("media", "")):
+                sheets.append(content)
             element.children.append(unescape(content) if tag == "textarea" else content)
             close_at = page.find(">", end.start()) if end else -1
             at = close_at + 1 if close_at >= 0 else len(page)
         elif tag not in VOID and len(stack) < MAX_DEPTH:
             stack.append(element)
             open_tags[tag] += 1
-    return root, hidden
+    return root, hidden_selectors(sheets)
 
 
 class _Flow:

@@ -60,6 +60,19 @@ def test_page_text(page, text):
     assert page_text(page) == text
 
 
+@pytest.mark.parametrize(("style", "shown"), [
+    ("@media print{nav{display:none}}", True), ("@media (max-width: 600px) { p{margin:0} nav{display:none} }", True), ("@media screen{nav{display:none}}", False),
+    ("@media print{p{margin:0}} nav{display:none}", False), ("@media print, (min-width: 30em){nav{display:none}}", False), ("@media not print{nav{display:none}}", False),
+    ("@media (400px <= width < 700px){nav{display:none}}", True), ("@media only screen and (not (width < 700px)){nav{display:none}}", False),
+    ("@media (made-up: 1){nav{display:none}}", True), ("@media 3d, ²{nav{display:none}}", True), ("@media not (made-up: 1){nav{display:none}}", True), ("@supports (display: grid){@media print{nav{display:none}}}", True),
+    ("nav{display:none} @media (min-width: 700px){nav{display:block}}", True), ("nav{display:none !important} nav{display:block}", False),
+    ("/* @media print{ */ nav{display:none}", False), ("p::after{content:'}'} @media print{a::after{content:'}'} nav{display:none}}", True),
+])
+def test_style_rules_for_other_media_hide_nothing(style, shown):
+    assert page_text(f"<style>{style}</style><nav>menu</nav><p>text") == ("menu\n\ntext" if shown else "text")
+    assert page_text(f"<style media=print>{style}</style><nav>menu</nav>") == "menu"
+
+
 def test_deep_and_long_pages():
     assert page_text("<div>" * 50_000 + "deep") == "deep"
     assert page_text("<b>x" * 20_000).count("x") == 20_000
