@@ -33,6 +33,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
 HIDDEN = frozenset("audio canvas datalist head iframe noembed noframes noscript object script style svg template title video".split())
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 PARAGRAPHS = frozenset("blockquote dl fieldset figure h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body caption center dd details dialog div dt figcaption footer form header hgroup html legend li main nav section summary tbody td tfoot th thead tr".split()
@@ -76,16 +77,28 @@ def parse(page: str) -> tuple[Element, set[str]]:
                 open_tags[gone.tag] -= 1
             del stack[cut:]
 
+    def end_head() -> None:
+        """End a head that is open when something comes that cannot stand in it."""
+        if stack[-1].tag == "head":
+            open_tags["head"] -= 1
+            stack.pop()
+
+    def add_text(text: str) -> None:
+        text = unescape(text)
+        if text.strip(" \t\n\r\f"):
+            end_head()
+        stack[-1].children.append(text)
+
     while at < len(page):
         less = page.find("<", at)
         token = _TOKEN.match(page, less) if less >= 0 else None
         if token is None:  # text up to the next possible tag; a lone "<" is text
             end = page.find("<", less + 1) if less >= 0 else -1
-            stack[-1].children.append(unescape(page[at : end if end >= 0 else len(page)]))
+            add_text(page[at : end if end >= 0 else len(page)])
             at = end if end >= 0 else len(page)
             continue
         if less > at:
-            stack[-1].children.append(unescape(page[at:less]))
+            add_text(page[at:less])
         at = token.end()
         if token["tag"] is None:
             continue
@@ -100,6 +113,8 @@ def parse(page: str) -> tuple[Element, set[str]]:
             elif tag == "br":
                 stack[-1].children.append(Element("br"))
             continue
+        if tag not in HEAD_CONTENT:
+            end_head()
         if tag in BLOCKS:
             close({"p"}, {"table", "td", "th", "caption", "button"})
         if tag in ENDS:

@@ -54,6 +54,8 @@ def test_reader_checks_lengths_and_digests():
     ("<!-- a > b --><title>t</title><h1>H</h1><p>text", "H\n\ntext"), ("<p title='a > b'>x</p>", "x"), ("x<p title='never closed>y", "x"),
     ("<table><tr><th>name<th>n<tr><td>long name<td>1<tr><td><td>22</table>", "name       n\nlong name  1\n           22"),
     ("<table><tr><td rowspan=2>a<td>b<tr><td>c</table>", "a  b\n   c"), ("<table><td>a<td>b<table><tr><td>in</table></table>z", "a  b\n\n   in\n\nz".replace("a  b\n\n", "a  b\n\n")),
+    ("<head><title>t</title><h1>H</h1><p>text", "H\n\ntext"), ("<head>\n<meta name=a><title>t</title>\ntext <b>bold</b>", "text bold"),
+    ("<head><noscript><p>no</p></noscript><template><p>no</p></template><style>i{display:none}</style><i>no</i>yes", "yes"), ("<head><title>t</title></head>x", "x"),
     ("<pre>a  b\n  c</pre>", "a  b\n  c"), ("a&nbsp;&nbsp;b", "a  b"),
 ])
 def test_page_text(page, text):
