@@ -28,6 +28,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_NEWLINE = re.compile(r"\r\n?|\n")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -155,8 +156,15 @@ class _Flow:
         if text:
             self.parts.append(text)
 
+    def preformatted(self, text: str) -> None:
+        first, *rest = _NEWLINE.split(text)
+        self.parts.append(first)
+        for line in rest:
+            self.end_line(keep_empty=True)
+            self.parts.append(line)
+
     def end_line(self, keep_empty: bool = False) -> None:
-        line = "".join(self.parts).rstrip(" ")
+        line = "".join(self.parts).rstrip(" \t")
         self.parts = []
         if line or keep_empty:
             self.add([line])
@@ -182,15 +190,12 @@ def _shown(element: Element, hidden: set[str]) -> bool:
     return not hidden or not names & hidden
 
 
-def _render(element: Element, flow: _Flow, hidden: set[str]) -> None:
+def _render(element: Element, flow: _Flow, hidden: set[str], preformatted: bool = False) -> None:
+    """Write what an element holds; ``preformatted`` text keeps its line breaks and spaces, at any depth."""
     number = int(element.attrs["start"]) if re.fullmatch(r"-?\d{1,9}", element.attrs.get("start", "")) else 1
     for child in element.children:
         if isinstance(child, str):
-            if element.tag == "pre":
-                flow.end_line()
-                flow.add([line.rstrip() for line in child.strip("\n").split("\n")] if child.strip() else [])
-            else:
-                flow.text(child)
+            (flow.preformatted if preformatted else flow.text)(child)
             continue
         if not _shown(child, hidden):
             continue
@@ -204,18 +209,25 @@ def _render(element: Element, flow: _Flow, hidden: set[str]) -> None:
         if tag == "li":
             mark, number = (f"{number}. ", number + 1) if element.tag == "ol" else ("- ", number)
             inner = _Flow()
-            _render(child, inner, hidden)
+            _render(child, inner, hidden, preformatted)
             inner.end_line()
             flow.add([(" " * len(mark) if i else mark) + line if line else line for i, line in enumerate(inner.lines)] or [mark.rstrip()])
         elif tag == "table":
-            flow.add(_table(child, hidden))
+            flow.add(_table(child, hidden, preformatted))
+        elif tag == "pre":
+            inner = _Flow()
+            _render(child, inner, hidden, preformatted=True)
+            inner.end_line()
+            filled = [i for i, line in enumerate(inner.lines) if line]
+            if filled:  # without the blank lines around it
+                flow.add(inner.lines[filled[0] : filled[-1] + 1])
         else:
-            _render(child, flow, hidden)
+            _render(child, flow, hidden, preformatted)
         if tag in BLOCKS:
             flow.block(gap)
 
 
-def _table(table: Element, hidden: set[str]) -> list[str]:
+def _table(table: Element, hidden: set[str], preformatted: bool = False) -> list[str]:
     """Lines of a table: columns two spaces apart, each as wide as its widest line up to ``MAX_COLUMN``."""
     caption, rows = _Flow(), []
     groups = [table]
@@ -230,7 +242,7 @@ def _table(table: Element, hidden: set[str]) -> list[str]:
                 rest = [r for r in part.children if isinstance(r, str) or r.tag != "tr"]
                 _render(Element("div", children=rest), caption, hidden)
             else:
-                _render(Element("div", children=[part]), caption, hidden)
+                _render(Element("div", children=[part]), caption, hidden, preformatted and part.tag == "caption")
     caption.end_line()
     grid: list[dict[int, list[str]]] = []
     taken: Counter[int] = Counter()  # rows that a cell from above still covers, by column
@@ -245,7 +257,7 @@ def _table(table: Element, hidden: set[str]) -> list[str]:
             while taken[column]:
                 column += 1
             inner = _Flow()
-            _render(cell, inner, hidden)
+            _render(cell, inner, hidden, preformatted)
             inner.end_line()
             cells[column] = inner.lines
             width = max(map(len, inner.lines), default=0)

@@ -56,7 +56,9 @@ def test_reader_checks_lengths_and_digests():
     ("<table><tr><td rowspan=2>a<td>b<tr><td>c</table>", "a  b\n   c"), ("<table><td>a<td>b<table><tr><td>in</table></table>z", "a  b\n\n   in\n\nz".replace("a  b\n\n", "a  b\n\n")),
     ("<head><title>t</title><h1>H</h1><p>text", "H\n\ntext"), ("<head>\n<meta name=a><title>t</title>\ntext <b>bold</b>", "text bold"),
     ("<head><noscript><p>no</p></noscript><template><p>no</p></template><style>i{display:none}</style><i>no</i>yes", "yes"), ("<head><title>t</title></head>x", "x"),
-    ("<pre>a  b\n  c</pre>", "a  b\n  c"), ("a&nbsp;&nbsp;b", "a  b"),
+    ("<pre>a  b\n  c</pre>", "a  b\n  c"), ("x<pre><code>\nif a:\r\n    b  = 1\n\n    c\n</code></pre>y", "x\n\nif a:\n    b  = 1\n\n    c\n\ny"),
+    ("<pre>  <b>let</b>  x\n\t<i>of  <u>y\n  z</u></i> end</pre>a  b", "  let  x\n\tof  y\n  z end\n\na b"), ("a<pre> \n </pre>b", "a\n\nb"),
+    ("<ul><li><pre><code>a\n  b</code></pre></ul>", "- a\n    b"), ("<pre><table><tr><td>a\n  b<td>c</table></pre>", "a    c\n  b"), ("a&nbsp;&nbsp;b", "a  b"),
 ])
 def test_page_text(page, text):
     assert page_text(page) == text
