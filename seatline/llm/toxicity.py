@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from seatline.llm.common import text_chunks
 
 TRAIN_ROWS = 20_000
 MAX_TERMS = 300
 MIN_STEM = 4
+LEAST_TEXTS = 4  # toxic texts that a term must come from, however many labels there are
 FUZZY_LENGTH = 6  # shorter stems must match exactly
 CONTEXT_CHARS = 80
 DENSE_WORDS = 30
@@ -31,6 +32,8 @@ DENSE_WORDS = 30
 _SECOND_PERSON = re.compile(r"\b(?:you|your|you're|u|du|dich|dein|ihr|tu|toi|vous|usted|eres)\b", re.I)
 _REPORTED = re.compile(r"\b(?:said|says|wrote|writes|called|calling|quote|quoted|the word|the term)\b", re.I)
 _QUOTES = '"“”„«»'
+_QUOTATION = re.compile(f"[{_QUOTES}][^{_QUOTES}\n]*[{_QUOTES}]?")
+_REST_OF_WORD = re.compile(r"(?<=\w)\w+")
 HIT_FEATURES = ["exact", "misspelled", "exact_quoted", "misspelled_quoted", "second_person", "dense", "distinct", "share"]
 
 
@@ -190,31 +193,54 @@ def features(automaton: Automaton, texts: pa.Array) -> np.ndarray:
     return out
 
 
+def split_quotations(text: str) -> list[str]:
+    """The words of a text outside and inside quotations, told apart as for ``hit_features``."""
+    spans = [m.span() for m in _QUOTATION.finditer(text)]
+    spans += [(max(0, m.end() - CONTEXT_CHARS), m.start() + CONTEXT_CHARS + 1) for m in _REPORTED.finditer(text)]
+    parts, at = ([], []), 0
+    for start, end in sorted(spans):
+        start, end = (m.end() if (m := _REST_OF_WORD.match(text, i)) else i for i in (start, end))
+        if end > at:
+            parts[0].append(text[at : max(at, start)])
+            parts[1].append(text[max(at, start) : end])
+            at = end
+    parts[0].append(text[at:])
+    return [" ".join(part) for part in parts]
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def _split_quotations_column(texts: pa.Array) -> pa.Array:
+    return pa.array([split_quotations(t.as_py() or "") for t in texts], pa.list_(pa.string()))
+
+
 def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
-    """Stems that labelled toxic texts use and clean ones do not, at most ``max_terms``.
+    """Stems that labelled toxic texts use and clean ones do not, or only in quotations; at most ``max_terms``.
 
-    ``sample`` has text and toxic. A word counts once for each different word that
-    follows it, so a passage copied into many texts speaks once. Words are then
-    summed by their beginnings, which finds a stem whose endings vary.
+    ``sample`` has doc_id, text and toxic. A word counts once for each text, and each pair of it
+    and the word that follows belongs to one text, so a passage copied into many texts speaks once.
+    Words are then summed by their beginnings, which finds a stem whose endings vary.
     """
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+")
-    pairs = (
-        sample.select("toxic", words.alias("w"))
-        .select("toxic", F.explode(F.arrays_zip(F.col("w").alias("word"), F.slice("w", F.lit(2), F.greatest(F.size("w"), F.lit(1))).alias("next"))).alias("p"))
-        .select("toxic", F.col("p.word").alias("word"), F.col("p.next").alias("next"))
-        .where((F.length("word") >= MIN_STEM) & (F.length("word") <= 40)).distinct()
+    words = F.split(F.lower("part"), r"[^\p{L}]+")
+    by_text = (
+        sample.select("doc_id", "toxic", F.posexplode(_split_quotations_column("text")).alias("quoted", "part"))
+        .select("doc_id", "toxic", "quoted", words.alias("w"))
+        .select("doc_id", "toxic", "quoted", F.explode(F.arrays_zip(F.col("w").alias("word"), F.slice("w", F.lit(2), F.greatest(F.size("w"), F.lit(1))).alias("next"))).alias("p"))
+        .select("doc_id", "toxic", "quoted", F.col("p.word").alias("word"), F.col("p.next").alias("next"))
+        .where((F.length("word") >= MIN_STEM) & (F.length("word") <= 40))
+        .groupBy("toxic", "word", "next").agg(F.min("doc_id").alias("doc_id"), F.min("quoted").alias("quoted"))
+        .groupBy("toxic", "word", "doc_id").agg(F.min("quoted").alias("quoted"))
     )
-    uses = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0))
-    by_word = pairs.groupBy("toxic", "word").agg(F.count(F.lit(1)).alias("n"))
+    by_word = by_text.groupBy("toxic", "word").agg(F.count(F.lit(1)).alias("n"), F.sum(1 - F.col("quoted")).alias("plain"))
+    uses = lambda label, count: F.sum(F.when(F.col("toxic") == label, F.col(count)).otherwise(0))
     stems = (
-        by_word.select("toxic", "n", F.explode(F.transform(F.sequence(F.lit(MIN_STEM), F.length("word")), lambda k: F.substring("word", F.lit(1), k))).alias("stem"))
-        .groupBy("stem").agg(uses(1).alias("toxic"), uses(0).alias("clean"))
+        by_word.select("toxic", "n", "plain", F.explode(F.transform(F.sequence(F.lit(MIN_STEM), F.length("word")), lambda k: F.substring("word", F.lit(1), k))).alias("stem"))
+        .groupBy("stem").agg(uses(1, "n").alias("toxic"), uses(0, "n").alias("clean"), uses(1, "plain").alias("toxic_plain"), uses(0, "plain").alias("clean_plain"))
     )
     size = sample.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).first()
     toxic, clean = size["toxic"] or 0, size["all"] - (size["toxic"] or 0)
-    least = max(4, 0.02 * toxic)
+    typical = lambda a, b: (F.col(a) >= LEAST_TEXTS) & (F.col(a) / max(toxic, 1) >= 20 * (F.col(b) + 0.5) / max(clean, 1))
     found = (
-        stems.where((F.col("toxic") >= least) & (F.col("toxic") / max(toxic, 1) >= 20 * (F.col("clean") + 0.5) / max(clean, 1)))
+        stems.where(typical("toxic", "clean") | typical("toxic_plain", "clean_plain"))
         .orderBy(F.desc("toxic"), "stem").limit(20 * max_terms).collect()
     )
     support = {r["stem"]: r["toxic"] for r in found}
