@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ TRAIN_ROWS = 20_000
 MAX_TERMS = 300
 MIN_STEM = 4
 LEAST_TEXTS = 4  # toxic texts that a term must come from, however many labels there are
-FUZZY_LENGTH = 6  # shorter stems must match exactly
+FUZZY_LENGTH = 6  # shorter stems are misspelled only as whole words that are no ordinary words
 CONTEXT_CHARS = 80
 DENSE_WORDS = 30
 
@@ -43,13 +44,18 @@ class Automaton:
 
     ``term`` and ``edits`` tell, per state, the stem that is matched there (-1: none)
     and with how many edits. A state that has matched stays matched: stems match
-    the beginning of a word.
+    the beginning of a word. ``near`` tells the short stem that a word ending in the
+    state is one edit away from, which counts unless the word is among ``ordinary``; where ``fuzzy`` is
+    false, the stem is so short that only a word with a digit in it counts.
     """
 
     classes: np.ndarray
     step: np.ndarray
     term: np.ndarray
     edits: np.ndarray
+    near: np.ndarray
+    fuzzy: np.ndarray
+    ordinary: frozenset[str] = frozenset()
 
 
 def build_automaton(terms: list[str]) -> Automaton:
@@ -57,23 +63,25 @@ def build_automaton(terms: list[str]) -> Automaton:
 
     A state is a set of (trie node, edits spent) that the read characters can have
     led to, an edit being one inserted, missing or wrong character. The first
-    character must be right, and stems under ``FUZZY_LENGTH`` characters allow no edit.
+    character must be right. Stems under ``FUZZY_LENGTH`` characters allow an edit only
+    in a whole word, which may be their plural in s.
     """
     children: list[dict[str, int]] = [{}]
     ends: dict[int, int] = {}
-    longest = [0]  # longest stem below each node: whether an edit can pay off at all
+    whole: dict[int, int] = {}  # ends of short stems and of their plurals
     for number, term in enumerate(terms):
+        short = len(term) < FUZZY_LENGTH
         node = 0
-        for char in term:
+        for at, char in enumerate(term + "s" * short, 1):
             if char not in children[node]:
                 children[node][char] = len(children)
                 children.append({})
-                longest.append(0)
-            longest[node] = max(longest[node], len(term))
             node = children[node][char]
-        longest[node] = max(longest[node], len(term))
-        ends[node] = number
-    alphabet = sorted(set("".join(terms)))
+            if at == len(term):
+                ends[node] = number
+            if short and at >= len(term):
+                whole.setdefault(node, number)
+    alphabet = sorted({char for node in children for char in node})
     classes = np.zeros(0x3000, np.int16)  # 0: any character that no stem has
     for code in range(len(classes)):
         low = chr(code).lower()
@@ -83,7 +91,7 @@ def build_automaton(terms: list[str]) -> Automaton:
     def closed(items: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
         out = set(items)
         for node, spent in items:
-            if node and not spent and longest[node] >= FUZZY_LENGTH:
+            if node and not spent:
                 out |= {(child, 1) for child in children[node].values()}  # a missing character
         return frozenset((n, e) for n, e in out if not e or (n, 0) not in out)
 
@@ -96,7 +104,7 @@ def build_automaton(terms: list[str]) -> Automaton:
         for node, spent in state:
             if char in children[node]:
                 out.add((children[node][char], spent))
-            if node and not spent and longest[node] >= FUZZY_LENGTH:
+            if node and not spent:
                 out.add((node, 1))  # one character too many
                 out |= {(child, 1) for child in children[node].values()}  # a wrong character
         return closed(out)
@@ -118,9 +126,11 @@ def build_automaton(terms: list[str]) -> Automaton:
                 queue.append((after, now))
             row.append(numbers[after, now])
         rows.append(row)
+    near = [max((whole[n] for n, e in state if e and n in whole), key=lambda t: (len(terms[t]), -t), default=-1) for state, _ in numbers]
     return Automaton(
         classes, np.array(rows, np.int32),
         np.array([best[1] for _, best in numbers], np.int32), np.array([best[0] for _, best in numbers], np.int8),
+        np.array(near, np.int32), np.array([t >= 0 and len(terms[t]) > MIN_STEM for t in near]),
     )
 
 
@@ -147,8 +157,13 @@ def find_terms(automaton: Automaton, codes: np.ndarray) -> tuple[np.ndarray, np.
         alive = alive[(moved != 0) & (at[alive] < ends[alive])]
         if len(alive):  # states that only repeat themselves have said their last word
             alive = alive[~_final(automaton)[state[alive]]]
-    hit = np.flatnonzero(automaton.term[state] >= 0)
-    return starts[hit], automaton.term[state[hit]], automaton.edits[state[hit]], starts
+    term, edits = automaton.term[state], automaton.edits[state]
+    for i in np.flatnonzero((term < 0) & (automaton.near[state] >= 0)):
+        word = "".join(map(chr, codes[starts[i] : ends[i]])).lower()
+        if word not in automaton.ordinary and (automaton.fuzzy[state[i]] or not word.isalpha()):
+            term[i], edits[i] = automaton.near[state[i]], 1
+    hit = np.flatnonzero(term >= 0)
+    return starts[hit], term[hit], edits[hit], starts
 
 
 def _final(automaton: Automaton) -> np.ndarray:
@@ -158,15 +173,20 @@ def _final(automaton: Automaton) -> np.ndarray:
     return automaton._final
 
 
+def _quoted(text: str, start: int) -> bool:
+    """Whether the word at ``start`` is in quotation marks or near a word of reporting."""
+    line_start = text.rfind("\n", max(0, start - 1000), start) + 1 or max(0, start - 1000)
+    around = text[max(0, start - CONTEXT_CHARS) : start + CONTEXT_CHARS]
+    return sum(map(text[line_start:start].count, _QUOTES)) % 2 == 1 or bool(_REPORTED.search(around))
+
+
 def hit_features(text: str, starts: list[int], terms: list[int], edits: list[int], word_starts: np.ndarray) -> list[float]:
     """The figures of ``HIT_FEATURES`` for one text with hits."""
     figures = dict.fromkeys(HIT_FEATURES, 0.0)
     order = np.searchsorted(word_starts, starts)
     for i, (start, wrong) in enumerate(zip(starts, edits, strict=True)):
-        line_start = text.rfind("\n", max(0, start - 1000), start) + 1 or max(0, start - 1000)
-        before, around = text[line_start:start], text[max(0, start - CONTEXT_CHARS) : start + CONTEXT_CHARS]
-        quoted = sum(map(before.count, _QUOTES)) % 2 == 1 or bool(_REPORTED.search(around))
-        figures[("misspelled" if wrong else "exact") + "_quoted" * quoted] += 1
+        around = text[max(0, start - CONTEXT_CHARS) : start + CONTEXT_CHARS]
+        figures[("misspelled" if wrong else "exact") + "_quoted" * _quoted(text, start)] += 1
         figures["second_person"] += bool(_SECOND_PERSON.search(around))
         figures["dense"] += i > 0 and order[i] - order[i - 1] <= DENSE_WORDS
     figures["distinct"] = len(set(terms))
@@ -194,7 +214,7 @@ def features(automaton: Automaton, texts: pa.Array) -> np.ndarray:
 
 
 def split_quotations(text: str) -> list[str]:
-    """The words of a text outside and inside quotations, told apart as for ``hit_features``."""
+    """The words of a text outside and inside quotations, told apart as by ``_quoted``."""
     spans = [m.span() for m in _QUOTATION.finditer(text)]
     spans += [(max(0, m.end() - CONTEXT_CHARS), m.start() + CONTEXT_CHARS + 1) for m in _REPORTED.finditer(text)]
     parts, at = ([], []), 0
@@ -253,6 +273,23 @@ def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
     return sorted(chosen, key=lambda s: (-support[s], s))[:max_terms]
 
 
+def ordinary_words(automaton: Automaton, sample: DataFrame) -> frozenset[str]:
+    """Words that clean texts use outside quotations, though they look like misspelled stems."""
+
+    def misspelled(batches):
+        for batch in batches:
+            found = set()
+            for text in filter(None, batch.column(0).to_pylist()):
+                starts, _, edits, _ = find_terms(automaton, np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"))
+                for start in starts[edits > 0].tolist():
+                    if not _quoted(text, start):
+                        found.add("".join(takewhile(str.isalnum, text[start : start + 2 * FUZZY_LENGTH])).lower())
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
+
+    words = sample.where("toxic = 0").select("text").mapInArrow(misspelled, "word string").distinct()
+    return frozenset(r["word"] for r in words.collect())
+
+
 @dataclass
 class ToxicityModel:
     automaton: Automaton
@@ -295,6 +332,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS) -> Tox
         .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).persist()
     )
     automaton = build_automaton(learn_terms(sample))
+    automaton.ordinary = ordinary_words(automaton, sample)
     width = len(HIT_FEATURES)
 
     def measure(batches):
@@ -309,7 +347,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS) -> Tox
     if rows["toxic"].nunique() < 2:
         return ToxicityModel(automaton, DEFAULT_WEIGHTS)
     x, y = np.stack(rows["x"].to_numpy()).reshape(-1, width), rows["toxic"].to_numpy(float)
-    return ToxicityModel(automaton, fit_logistic(x, y))
+    again = (x[:, [1, 3]] == 0).all(1)  # texts without misspelled hits are also learned as if all their hits were misspelled,
+    misspelled = x[again][:, [1, 0, 3, 2, *range(4, width)]]  # which labelled texts may hardly ever show
+    return ToxicityModel(automaton, fit_logistic(np.r_[x, misspelled], np.r_[y, y[again]]))
 
 
 SCORE = StructType([StructField("score", DoubleType()), StructField("predicted", IntegerType())])
