@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatline.llm import archive, decontaminate, html, packing, quality, secrets, shuffle, simhash, tokenfile, toxicity
+from seatline.llm import archive, decontaminate, divergence, html, packing, quality, secrets, shuffle, simhash, tokenfile, toxicity
 from seatline.sources.tables import read_table
 
 
@@ -73,3 +73,8 @@ def token_files(spark: SparkSession, location: str) -> DataFrame:
     """Write all documents to token files and return what reading them back finds, without the ids."""
     files = tokenfile.write_tokens(read_table(spark, location, "documents"), tokenizer_file("word_bpe_49k.json"))
     return tokenfile.read_tokens(files, with_ids=False)
+
+
+def source_divergence(spark: SparkSession, location: str) -> DataFrame:
+    """Per source of a language: its difference from every other source, and the terms it uses beyond the usual."""
+    return divergence.source_divergence(read_table(spark, location, "documents"))
