@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatline.llm import archive, decontaminate, divergence, html, packing, quality, secrets, shuffle, simhash, tokenfile, toxicity
+from seatline.llm import archive, decontaminate, divergence, html, packing, quality, repeats, secrets, shuffle, simhash, tokenfile, toxicity
 from seatline.sources.tables import read_table
 
 
@@ -78,3 +78,9 @@ def token_files(spark: SparkSession, location: str) -> DataFrame:
 def source_divergence(spark: SparkSession, location: str) -> DataFrame:
     """Per source of a language: its difference from every other source, and the terms it uses beyond the usual."""
     return divergence.source_divergence(read_table(spark, location, "documents"))
+
+
+def repeats_removed(spark: SparkSession, location: str) -> DataFrame:
+    """Per document: its words, how many of them stand in passages of earlier documents, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, location, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
