@@ -184,15 +184,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"))
     known = texts.where(F.col("doc_id").isNotNull())
     cut = staged(known.mapInArrow(_cut, _PIECES), "pieces")
-    shared = cut.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+    # What joins against many rows of one anchor is written first: Spark can split such an anchor only between two plain shuffles.
+    shared = staged(cut.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor"), "shared-anchors")
     common = staged(cut.join(shared, "anchor"), "common-pieces")
     contents, paths = _compact(common)
 
-    branching = (
-        contents.groupBy("anchor").agg(F.min("source.doc_id").alias("a"), F.max("source.doc_id").alias("b")).where("a < b").select("anchor")
+    branching = staged(
+        contents.groupBy("anchor").agg(F.min("source.doc_id").alias("a"), F.max("source.doc_id").alias("b")).where("a < b").select("anchor"),
+        "branching-anchors",
     )
-    first_seen = contents.select("anchor", "digest", F.col("source.doc_id").alias("source_doc"))
-    single = common.join(first_seen, ["anchor", "digest"]).where("doc_id = source_doc").join(branching, "anchor")
+    first_seen = staged(contents.join(branching, "anchor").select("anchor", "digest", F.col("source.doc_id").alias("source_doc")), "branching-pieces")
+    single = common.join(first_seen, ["anchor", "digest"]).where("doc_id = source_doc")
     whole = paths.select(F.col("source_doc").alias("doc_id"), F.col("source_version").alias("version"), "anchor", F.col("source_start").alias("start"), "windows")
     columns = ["doc_id", "version", "anchor", "start", "windows"]
     asked = (
@@ -202,7 +204,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     read = staged(known.join(asked, ["doc_id", "version"]).mapInArrow(_read_sources, _READ), "source-words")
 
     windows = read.where("not whole")
-    earliest = windows.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    earliest = staged(
+        windows.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"),
+        "repeated-windows",
+    )
     repeats = windows.join(earliest, ["anchor", "digest"]).where("doc_id > first").select("doc_id", "version", "start", "windows", F.lit(None).cast("bigint").alias("digest"))
     proofs = read.where("whole").select(
         F.col("doc_id").alias("source_doc"), F.col("version").alias("source_version"), F.col("start").alias("source_start"), F.col("digest").alias("proof")
