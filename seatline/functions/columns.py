@@ -16,6 +16,11 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """The text without the white space around it: spaces, tabs, line breaks and form feeds."""
+    return F.btrim(_c(c), F.lit(" \t\n\r\f\v"))
+
+
 def ascii_int(c: Column | str) -> Column:
     """The integer a text id names, or null when it is not an ASCII integer within 64 bits.
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatline.operators.ordering import kth_smallest, ordered_position, running_sums
+from seatline.functions.columns import trimmed
+from seatline.operators.ordering import kth_smallest, ordered_position, running_max, running_sums
 
 DEFAULT_PLAN = ["push", "email", "sms"]
 FALLBACK_PLAN = ["push", "email"]
@@ -26,12 +27,12 @@ def dedupe_notifications(notifications: DataFrame) -> DataFrame:
 def _prefs(preferences: DataFrame) -> DataFrame:
     return preferences.select(
         F.col("user_id").alias("_uid"),
-        F.lower(F.trim("preferred_channel")).alias("_preferred"),
+        F.lower(trimmed("preferred_channel")).alias("_preferred"),
         F.coalesce(
-            F.transform("disabled_channels", lambda x: F.lower(F.trim(x))), F.array().cast("array<string>")
+            F.transform("disabled_channels", lambda x: F.lower(trimmed(x))), F.array().cast("array<string>")
         ).alias("_disabled"),
         F.coalesce(
-            F.transform("muted_kinds", lambda x: F.upper(F.trim(x))), F.array().cast("array<string>")
+            F.transform("muted_kinds", lambda x: F.upper(trimmed(x))), F.array().cast("array<string>")
         ).alias("_muted"),
     )
 
@@ -174,7 +175,7 @@ def attempt_trace(notifications: DataFrame, preferences: DataFrame, attempts: Da
     positions, so even a correlation id with a great many attempts is split across tasks.
     """
     n = dedupe_notifications(notifications).select("notification_id", "correlation_id", "user_id")
-    p = preferences.select(F.col("user_id"), F.lower(F.trim("preferred_channel")).alias("_preferred"))
+    p = preferences.select(F.col("user_id"), F.lower(trimmed("preferred_channel")).alias("_preferred"))
     j = attempts.join(n, "notification_id").join(p, "user_id", "left")
     order = ["ts", "channel", "attempt_num", "notification_id"]
     j = ordered_position(j, ["correlation_id"], order, "step")
@@ -228,6 +229,48 @@ def apply_quota(notifications: DataFrame, limit: int = 3, key: str = "user_id",
     return j.select("notification_id", F.when(admitted, "ADMITTED").otherwise("DEFERRED").alias("decision"))
 
 
+def dispatch_notifications(notifications: DataFrame, preferences: DataFrame, limit: int = 1) -> DataFrame:
+    """(notification_id, kind, decision, channel, send_day): what becomes of every notification.
+
+    MUTED by the user; NO_CHANNEL left to reach them; REPEATED, a marketing send of
+    a campaign the user has had; else SEND on the first channel of the plan.
+    TRANSACTIONAL notifications go out on the UTC day they were accepted. Others
+    wait for the first day on which the user has had fewer than ``limit`` of them.
+
+    A send takes the later of its own day and the day after the send ``limit``
+    places before it. So within every ``limit``-th send of a user the day is the
+    place plus the largest (own day - place) so far: a running maximum, which is split
+    over tasks however many notifications one user has.
+    """
+    n = _with_prefs(notifications, preferences).withColumn("_plan", _plan_column())
+    campaign = (F.col("kind") == "MARKETING") & F.col("campaign_id").isNotNull()
+    n = n.select(
+        "notification_id", "user_id", "kind", "accepted_at", F.col("_plan")[0].alias("channel"),
+        F.when(campaign, F.col("campaign_id")).alias("campaign_id"),
+        F.when(~_not_muted(F.col("kind")), "MUTED").when(F.col("_plan").isNull(), "NO_CHANNEL").alias("decision"),
+    )
+    place = F.struct("accepted_at", "notification_id")
+    firsts = (
+        n.filter(F.col("decision").isNull() & F.col("campaign_id").isNotNull())
+        .groupBy("user_id", "campaign_id").agg(F.min(place).alias("_first"))
+    )
+    repeated = F.coalesce(F.col("_first") < place, F.lit(False))
+    n = n.join(firsts, ["user_id", "campaign_id"], "left").withColumn(
+        "decision", F.coalesce("decision", F.when(repeated, "REPEATED"), F.lit("SEND"))
+    ).drop("_first", "campaign_id").withColumn("_day", F.unix_date(F.to_date("accepted_at")))
+    sends = F.col("decision") == "SEND"
+    bulk = sends & (F.col("kind") != "TRANSACTIONAL")
+
+    queued = ordered_position(n.filter(bulk), ["user_id"], ["accepted_at", "notification_id"], "_n")
+    queued = queued.withColumns({"_lane": F.pmod("_n", F.lit(limit)), "_turn": F.floor((F.col("_n") - 1) / limit)})
+    waited = running_max(queued, ["user_id", "_lane"], ["_turn"], F.col("_day") - F.col("_turn"), "_late")
+    waited = waited.withColumn("_day", (F.col("_late") + F.col("_turn")).cast("int")).select(*n.columns)
+    return n.filter(~bulk).unionByName(waited).select(
+        "notification_id", "kind", "decision", F.when(sends, F.col("channel")).alias("channel"),
+        F.when(sends, F.date_from_unix_date("_day")).alias("send_day"),
+    )
+
+
 def audit_deliveries(plans: DataFrame, attempts: DataFrame) -> DataFrame:
     """Planned notifications delivered twice, sent off their plan, or sent by SMS before a
     cheaper planned channel was exhausted.

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatline.functions.columns import email_ok, sorted_names, utc_day
+from seatline.functions.columns import email_ok, sorted_names, trimmed, utc_day
 from seatline.schemas import CHANNELS, DELIVERY_RESULTS, KINDS
 
 COMMAND_OPS = ["CREATE", "CANCEL"]
@@ -121,8 +121,8 @@ def _bad_entries(arr: str, allowed: list[str]) -> Column:
 def check_preferences(preferences: DataFrame) -> DataFrame:
     """Preference rows with their problems (bad_preferred, bad_disabled, bad_muted,
     mutes_transactional, all_disabled, null_list)."""
-    disabled_norm = F.transform("disabled_channels", lambda x: F.lower(F.trim(x)))
-    muted_norm = F.transform("muted_kinds", lambda x: F.upper(F.trim(x)))
+    disabled_norm = F.transform("disabled_channels", lambda x: F.lower(trimmed(x)))
+    muted_norm = F.transform("muted_kinds", lambda x: F.upper(trimmed(x)))
     all_off = F.array_contains(disabled_norm, "push") & F.array_contains(disabled_norm, "email") & F.array_contains(
         disabled_norm, "sms"
     )

@@ -114,6 +114,24 @@ def running_sum(
     return running_sums(df, keys, order, {out_col: value}, num_partitions)
 
 
+def running_max(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str | Column],
+    value: Column,
+    out_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col``: the largest ``value`` among the rows of the same key up to and including
+    this one in ``order`` (a total order). A hot key is split across partitions, as for ``running_sums``."""
+    ranged = _ranged(df.withColumn("_v", value), keys, order, num_partitions)
+    here = Window.partitionBy("_pid", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    seg = ranged.groupBy("_pid", *keys).agg(F.max("_v").alias("_most")).withColumn("_most", F.max("_most").over(before))
+    joined = _join_segments(ranged.withColumn("_local", F.max("_v").over(here)), seg, keys, ["_most"])
+    return joined.withColumn(out_col, F.greatest("_local", "_most")).drop("_pid", "_mid", "_v", "_local", "_most")
+
+
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float]) -> DataFrame:
     """Exact percentiles per key, linearly interpolated at position 1 + p(n - 1) of the
     sorted values; one row per key with a column ``p<100p>`` per percentile.

@@ -83,6 +83,24 @@ def apply_quota(spark: SparkSession, location: str) -> DataFrame:
     return ops.apply_quota(_n(spark, location))
 
 
+def dispatch_notifications(spark: SparkSession, location: str) -> DataFrame:
+    """Whether, when and on which channel each notification is sent, at most one a user and day
+    besides transactional ones.
+
+    Writes the sends by lane (transactional or bulk), day and channel, and the rest with the reason.
+    """
+    use_utc(spark)
+    out = new_run_dir(spark, "dispatch_notifications")
+    write_table(ops.dispatch_notifications(_n(spark, location), _p(spark, location)), out, "decisions")
+    decided = read_table(spark, out, "decisions")
+    lane = F.when(F.col("kind") == "TRANSACTIONAL", "transactional").otherwise("bulk")
+    sends = decided.filter(F.col("decision") == "SEND").withColumn("lane", lane)
+    folders = ["lane", "send_day", "channel"]
+    write_table(sends.select("notification_id", *folders).hint("rebalance", *folders), out, "sends", folders)
+    write_table(decided.filter(F.col("decision") != "SEND").select("notification_id", "decision"), out, "not_sent")
+    return decided.select("notification_id", "decision", "channel", "send_day")
+
+
 def audit_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """Notifications delivered twice, sent off plan, or sent by SMS too early."""
     use_utc(spark)

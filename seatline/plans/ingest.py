@@ -37,7 +37,7 @@ def load_new_flights(spark: SparkSession, location: str) -> DataFrame:
     """Bulk-insert new flight rows into the flights loaded before 1 May 2026.
 
     A new row is rejected when it breaks a table rule or repeats the
-    (flight_number, departure_date) of a loaded row or of an earlier new row;
+    (flight_number, departure_date) of a loaded row or of an earlier inserted row;
     inserted rows get the next ids in arrival order and the load time as audit
     times. Writes the new flights table and the rejected rows with their reasons.
     """
@@ -49,10 +49,10 @@ def load_new_flights(spark: SparkSession, location: str) -> DataFrame:
     new = flights.filter(~is_old).withColumnRenamed("id", "former_id")
     key = validation.FLIGHT_KEY
     taken = existing.select(*key).distinct().withColumn("_taken", F.lit(True))
-    first_new = new.groupBy(*key).agg(F.min("former_id").alias("_first"))
+    new = new.withColumn("violations", validation.sorted_names(*validation.flight_rule_flags(skip=("not_null:id",))))
+    first_new = new.filter(F.size("violations") == 0).groupBy(*key).agg(F.min("former_id").alias("_first"))
     checked = (
-        new.withColumn("violations", validation.sorted_names(*validation.flight_rule_flags(skip=("not_null:id",))))
-        .join(taken, key, "left")
+        new.join(taken, key, "left")
         .join(first_new, key, "left")
     )
     repeat = F.coalesce(F.col("_taken"), F.lit(False)) | F.coalesce(F.col("_first") < F.col("former_id"), F.lit(False))

@@ -3,7 +3,7 @@ da AS (SELECT notification_id, channel, attempt_num, provider, sent_at, ts, resu
       SELECT *, row_number() OVER (PARTITION BY notification_id, channel, attempt_num
                                    ORDER BY ts, sent_at, result NULLS LAST, provider NULLS LAST, return_code NULLS LAST) AS rn
       FROM delivery_attempts) WHERE rn = 1),
-j AS (SELECT n.correlation_id, da.*, lower(trim(p.preferred_channel)) AS pref
+j AS (SELECT n.correlation_id, da.*, lower(trim(p.preferred_channel, e' \t\n\r\f\x0B')) AS pref
       FROM da JOIN n USING (notification_id) LEFT JOIN preferences p ON p.user_id = n.user_id),
 r AS (SELECT *, row_number() OVER (PARTITION BY correlation_id ORDER BY ts, channel, attempt_num, notification_id) AS step,
              row_number() OVER (PARTITION BY correlation_id, channel ORDER BY ts, channel, attempt_num, notification_id) AS nth

@@ -1,7 +1,7 @@
 WITH n AS (SELECT DISTINCT ON (notification_id) * FROM notifications),
-p AS (SELECT user_id, lower(trim(preferred_channel)) AS pref,
-             list_transform(coalesce(disabled_channels, []), lambda x: lower(trim(x))) AS dis,
-             list_transform(coalesce(muted_kinds, []), lambda x: upper(trim(x))) AS muted FROM preferences),
+p AS (SELECT user_id, lower(trim(preferred_channel, e' \t\n\r\f\x0B')) AS pref,
+             list_transform(coalesce(disabled_channels, []), lambda x: lower(trim(x, e' \t\n\r\f\x0B'))) AS dis,
+             list_transform(coalesce(muted_kinds, []), lambda x: upper(trim(x, e' \t\n\r\f\x0B'))) AS muted FROM preferences),
 j AS (SELECT n.notification_id, n.user_id, n.kind, p.pref, coalesce(p.dis, []) AS dis, coalesce(p.muted, []) AS muted
       FROM n LEFT JOIN p USING (user_id)),
 k AS (SELECT * FROM j WHERE kind = 'TRANSACTIONAL' OR NOT coalesce(list_contains(muted, kind), false)),

@@ -10,11 +10,16 @@ chk AS (
            n.total_seats <= 0, n.available_seats < 0, n.price <= 0,
            n.status NOT IN ('SCHEDULED', 'DEPARTED', 'CANCELLED', 'COMPLETED')
          ], lambda x: coalesce(x, false))) > 0 AS broken,
-         EXISTS (SELECT 1 FROM old o WHERE o.flight_number = n.flight_number AND o.departure_date = n.departure_date)
-         OR EXISTS (SELECT 1 FROM new e WHERE e.flight_number = n.flight_number AND e.departure_date = n.departure_date
-                    AND e.id < n.id) AS repeat
+         n.flight_number, n.departure_date
   FROM new n),
-dec AS (SELECT former_id, CASE WHEN broken OR repeat THEN 'REJECTED' ELSE 'INSERTED' END AS outcome FROM chk)
+dec AS (
+  SELECT former_id, CASE
+    WHEN broken
+      OR EXISTS (SELECT 1 FROM old o WHERE o.flight_number = c.flight_number AND o.departure_date = c.departure_date)
+      OR EXISTS (SELECT 1 FROM chk e WHERE e.flight_number = c.flight_number AND e.departure_date = c.departure_date
+                 AND e.former_id < c.former_id AND NOT e.broken)
+    THEN 'REJECTED' ELSE 'INSERTED' END AS outcome
+  FROM chk c)
 SELECT former_id, outcome,
        CASE WHEN outcome = 'INSERTED' THEN
          (SELECT coalesce(max(id), 0) FROM old)
