@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatline.operators import inventory as inv
+from seatline.operators import rebooking
 from seatline.operators.bookings import assign_ids
+from seatline.operators.flights import seats_when_searched
 from seatline.operators.ingest import decode_booking_posts
 from seatline.session import new_run_dir, output_root, use_utc
 from seatline.sources.tables import read_table, table_path, write_table
 
 # Holds whose deadline passed by this time expire.
 EXPIRE_AS_OF = dt.datetime(2026, 3, 1)
+# Stranded passengers are rebooked as of the snapshot of the booking store.
+REBOOK_AS_OF = dt.datetime(2026, 3, 1)
 
 COMMAND_COLUMNS = ["seq", "ts", "op", "booking_id", "flight_id", "passenger_name", "passenger_email", "seat_count"]
 
@@ -120,6 +124,33 @@ def replay_booking_commands(spark: SparkSession, location: str) -> DataFrame:
     return req.select("seq", "op", "booking_id", "outcome", "total_price", "seats_left")
 
 
+def replay_searches(spark: SparkSession, location: str) -> DataFrame:
+    """Every logged search with the free seats that its flights had at that moment, from a replay of all commands."""
+    use_utc(spark)
+    out = new_run_dir(spark, "replay_searches")
+    flights, holds, bookings = _state(spark, location)
+    commands = replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    changes = read_table(spark, out, "fold").filter("flight IS NOT NULL AND delta != 0").join(commands.select("seq", "ts"), "seq")
+    return seats_when_searched(
+        read_table(spark, location, "searches"), flights, changes.select(F.col("flight").alias("flight_id"), "ts", "delta")
+    )
+
+
+def rebook_cancelled_flights(spark: SparkSession, location: str) -> DataFrame:
+    """Move the confirmed bookings of cancelled flights to later flights with room, cancel the rest, and
+    write the three updated tables."""
+    use_utc(spark)
+    out = new_run_dir(spark, "rebook_cancelled_flights")
+    flights, holds, bookings = _state(spark, location)
+    moves = persister(spark, out)(rebooking.rebook_cancelled_flights(bookings, flights), "moves")
+    after = rebooking.tables_after(moves, bookings, holds, flights, REBOOK_AS_OF)
+    write_table(after.bookings, out, "bookings")
+    write_table(after.holds, out, "seat_reservations")
+    write_table(after.flights, out, "flights")
+    outcome = F.when(F.col("new_flight_id").isNull(), "CANCELLED").otherwise("REBOOKED")
+    return moves.select("booking_id", "old_flight_id", "new_flight_id", outcome.alias("outcome"))
+
+
 def create_bookings_from_posts(spark: SparkSession, location: str) -> DataFrame:
     """Decode posted bodies, number them above the largest booking id in arrival order, price
     and allocate them against the opening flights, and write the three tables."""
