@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from seatline.functions.columns import ascii_int, decimal_text_key, email_ok, text_len, utc_literal
 from seatline.operators.components import min_label_components
-from seatline.operators.ordering import ordered_position
+from seatline.operators.ordering import ordered_position, running_sum
 
 # Event kinds reaching the fold.
 CANDIDATE = 0  # a create whose outcome depends on earlier requests
@@ -344,6 +344,50 @@ def fold_requests(events: DataFrame, rules: Rules, num_partitions: int | None =
     return ordered.mapInPandas(_fold_function(rules), FOLD_SCHEMA)
 
 
+def _requests_that_can_fit(events: DataFrame) -> DataFrame:
+    """(seq, b) of the creates that may be granted, when no seat is ever returned.
+
+    Free seats only fall, so once a request for n seats is turned away on a flight,
+    so are all later ones for n or more. A flight that opens with F free seats grants at
+    most F bookings. Of its requests for n seats by different bookings, at most F
+    are granted and at most F find their booking granted already, so one of the
+    first 2F + 1 is turned away and nothing after them can fit. What is left for a
+    flight thus depends on its seats, not on how many ask for them. A booking
+    that asks on several flights may have been granted elsewhere and is not counted.
+    """
+    hopeful = events.filter((F.col("kind") == CANDIDATE) & ~F.col("active0") & (F.col("need") > 0) & (F.col("need") <= F.col("fopen")))
+    firsts = hopeful.groupBy("b", "fid", "need").agg(F.min("seq").alias("seq"), F.min("fopen").alias("fopen")).checkpoint(eager=True)
+    elsewhere = firsts.groupBy("b").agg(F.min("fid").alias("_low"), F.max("fid").alias("_high")).filter("_low != _high")
+    counted = firsts.join(elsewhere, "b", "left_anti").select("fid", "need", "seq", "fopen")
+    numbered = ordered_position(counted, ["fid", "need"], ["seq"], "_n")
+    last = numbered.filter(F.col("_n") == 2 * F.col("fopen") + 1).select("fid", "need", F.col("seq").alias("_last"))
+    return firsts.join(last, ["fid", "need"], "left").filter("_last IS NULL OR seq <= _last").select("seq", "b")
+
+
+def grant_creates(events: DataFrame, rules: Rules) -> DataFrame:
+    """What ``fold_requests`` returns, for creates alone.
+
+    Only requests that can still fit go through the ordered fold, a number bounded by the
+    seats of each flight. All others follow from the grants: a running sum, split
+    across tasks for a busy flight, gives the free seats at each request.
+    """
+    hopeful = _requests_that_can_fit(events).checkpoint(eager=True)
+    folded = fold_requests(events.join(hopeful.select("seq"), "seq", "left_semi"), rules)
+    grants = folded.filter(F.col("delta") < 0).select("seq", "delta").checkpoint(eager=True)
+    held = hopeful.join(grants, "seq").select("b", F.col("seq").alias("_granted"))
+    rows = events.filter(F.col("kind") != STATIC).select("seq", "b", "kind", "fid", "need", "zero", "active0", "fopen")
+    rows = rows.join(grants, "seq", "left").withColumn("delta", F.coalesce("delta", F.lit(0)))
+    rows = running_sum(rows, ["fid"], ["seq"], F.col("delta"), "_taken").join(held, "b", "left")
+    free, create = F.col("fopen") + F.col("_taken"), F.col("kind") == CANDIDATE
+    exists = F.col("active0") | F.coalesce(F.col("_granted") < F.col("seq"), F.lit(False))
+    outcome = F.when(exists, "ALREADY_EXISTS").when(free < F.col("need"), "SOLD_OUT").when(F.col("zero"), "INVALID_ROW").otherwise(rules.granted)
+    unseen = create & exists & F.lit(rules.reserve_call)  # the call answers before it reads the flight
+    return rows.select(
+        "seq", F.when(create, outcome).alias("fold_outcome"), F.when(~unseen, free + F.col("delta")).alias("seats_left"),
+        F.when(F.col("delta") < 0, F.col("fid")).alias("flight"), F.col("delta").cast("bigint").alias("delta"),
+    )
+
+
 def _ntz(c: Column) -> Column:
     return c.cast("timestamp_ntz")
 
@@ -421,6 +465,7 @@ def apply_requests(
     rules: Rules,
     persist,
     hold_snapshot: DataFrame | None = None,
+    creates_only: bool = False,
 ) -> Outcome:
     """Apply CREATE and CANCEL requests (seq, ts, op, booking_id, flight_id, passenger_name,
     passenger_email, seat_count) in seq order and derive the new tables.
@@ -428,7 +473,8 @@ def apply_requests(
     ``persist(df, name)`` writes a DataFrame and returns it read back; the fold's
     result feeds several tables, so it is written once. ``hold_snapshot``, when
     given, is the hold table to extend instead of ``holds`` (``holds`` then only
-    answers whether a hold exists).
+    answers whether a hold exists). ``creates_only`` says that no request is a
+    CANCEL, which lets a busy flight's requests spread over tasks.
     """
     classified = _classify_creates(requests, flights, rules)
     is_create = F.coalesce(F.col("op") == "CREATE", F.lit(False))
@@ -447,7 +493,8 @@ def apply_requests(
     )
     ev = persist(_with_snapshot(ev, _booking_snapshot(holds, bookings, flights)), "requests_classified")
 
-    folded = persist(fold_requests(ev, rules), "fold")
+    decide = grant_creates if creates_only else fold_requests
+    folded = persist(decide(ev, rules), "fold")
     res = ev.join(folded, "seq", "left")
     outcome = F.coalesce(F.col("fold_outcome"), F.col("static"))
     if rules.reserve_call:

@@ -69,7 +69,7 @@ def reserve_seats(spark: SparkSession, location: str) -> DataFrame:
     out = new_run_dir(spark, "reserve_seats")
     flights, holds, _ = _state(spark, location)
     res = inv.apply_requests(_commands(spark, location, "CREATE"), flights, holds, None, inv.RESERVATION_CALL,
-                             persister(spark, out))
+                             persister(spark, out), creates_only=True)
     _write_state(res, out)
     return res.requests.select("seq", "booking_id", "outcome", "seats_left")
 
@@ -102,7 +102,7 @@ def create_bookings(spark: SparkSession, location: str) -> DataFrame:
     out = new_run_dir(spark, "create_bookings")
     flights, holds, bookings = _state(spark, location)
     res = inv.apply_requests(_commands(spark, location, "CREATE"), flights, holds, bookings, inv.BOOKING_API,
-                             persister(spark, out))
+                             persister(spark, out), creates_only=True)
     _write_state(res, out)
     return res.requests.select("seq", "booking_id", "outcome", "total_price", "seats_left")
 
@@ -170,7 +170,7 @@ def create_bookings_from_posts(spark: SparkSession, location: str) -> DataFrame:
         (F.col("status") != "OK").alias("_malformed"),
     )
     no_holds = holds.limit(0)
-    res = inv.apply_requests(requests, flights, no_holds, bookings, inv.BOOKING_API, persist, hold_snapshot=holds)
+    res = inv.apply_requests(requests, flights, no_holds, bookings, inv.BOOKING_API, persist, hold_snapshot=holds, creates_only=True)
     _write_state(res, out)
     return res.requests.join(numbered.select("request_id", "booking_id"), "booking_id").select(
         "request_id", "booking_id", "outcome", "total_price", "seats_left"

@@ -1,7 +1,9 @@
 """The distributed seat fold gives the same outcomes and tables as a serial loop."""
 
+import datetime as dt
 import glob
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -203,3 +205,36 @@ def test_audit_after_replay_matches_both_snapshots(spark, request, which):
             SELECT booking_id FROM read_parquet('{os.path.join(location, "seat_reservations.parquet")}')
             WHERE status = 'ACTIVE' GROUP BY 1 HAVING count(*) > 1)""").fetchall()
     assert {f for f, v in got.items() if v[3] != 0} <= {r[0] for r in duplicated}
+
+
+@pytest.mark.parametrize("rules", [inv.BOOKING_API, inv.RESERVATION_CALL])
+def test_a_busy_flight_leaves_few_requests_to_fold(spark, tmp_path, rules):
+    """Thousands of creates for a few seats, many of them repeated or tried on another flight (made up for the test)."""
+    from tests.test_hand_worked import BOOKINGS, COMMANDS, FLIGHTS, HOLDS
+
+    pick, start = random.Random(6), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    day = dt.datetime(2026, 3, 9)
+    flights = [(i, f"F{i}", "A", "LED", "MSQ", day, day, day.date(), 90, free, 10, "SCHEDULED", None, None) for i, free in ((1, 12), (2, 30), (3, 0), (4, 7))]
+    holds = [(1, "1", "5", 2, "ACTIVE", day, day), (2, "2", "6", 1, "RELEASED", day, day)]
+    log = []
+    for seq in range(1, 6001):
+        booking = pick.choice([seq, seq, seq, pick.randint(1, 40), pick.randint(1, seq)])
+        seats = pick.choice([9, 8, 7, 5, 3, 2, 1, 0]) if seq > 40 else 9
+        log.append((seq, start + dt.timedelta(seconds=seq), "CREATE", booking, str(pick.choice([1, 1, 1, 1, 2, 3, 4])), "made up", "made@up.example", seats))
+    tables = [spark.createDataFrame(rows, s) for rows, s in ((log, COMMANDS), (flights, FLIGHTS), (holds, HOLDS), ([], BOOKINGS))]
+    bookings = tables[3] if rules.require_booking else None
+
+    def persist(df, name):
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    got = inv.apply_requests(*tables[:3], bookings, rules, persist, creates_only=True)
+    rows = lambda names, data: [dict(zip([c.split()[0] for c in names.split(", ")], r)) for r in data]
+    state = serial.State(rows(FLIGHTS, flights), rows(HOLDS, holds), [])
+    want = {}
+    for c in rows(COMMANDS, log):
+        outcome = state.create(c) if rules.require_booking else state.reserve(c)
+        want[c["seq"]] = (outcome[0], outcome[-1])
+    assert {r.seq: (r.outcome, r.seats_left) for r in got.requests.collect()} == want
+    assert {r.id: r.available_seats for r in got.flights.collect()} == state.free
+    assert inv._requests_that_can_fit(spark.read.parquet(str(tmp_path / "requests_classified"))).count() < 1200
