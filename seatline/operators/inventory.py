@@ -344,7 +344,7 @@ def fold_requests(events: DataFrame, rules: Rules, num_partitions: int | None =
     return ordered.mapInPandas(_fold_function(rules), FOLD_SCHEMA)
 
 
-def _requests_that_can_fit(events: DataFrame) -> DataFrame:
+def _requests_that_can_fit(events: DataFrame, persist) -> DataFrame:
     """(seq, b) of the creates that may be granted, when no seat is ever returned.
 
     Free seats only fall, so once a request for n seats is turned away on a flight,
@@ -356,24 +356,24 @@ def _requests_that_can_fit(events: DataFrame) -> DataFrame:
     that asks on several flights may have been granted elsewhere and is not counted.
     """
     hopeful = events.filter((F.col("kind") == CANDIDATE) & ~F.col("active0") & (F.col("need") > 0) & (F.col("need") <= F.col("fopen")))
-    firsts = hopeful.groupBy("b", "fid", "need").agg(F.min("seq").alias("seq"), F.min("fopen").alias("fopen")).checkpoint(eager=True)
+    firsts = persist(hopeful.groupBy("b", "fid", "need").agg(F.min("seq").alias("seq"), F.min("fopen").alias("fopen")), "first_requests")
     elsewhere = firsts.groupBy("b").agg(F.min("fid").alias("_low"), F.max("fid").alias("_high")).filter("_low != _high")
     counted = firsts.join(elsewhere, "b", "left_anti").select("fid", "need", "seq", "fopen")
     numbered = ordered_position(counted, ["fid", "need"], ["seq"], "_n")
     last = numbered.filter(F.col("_n") == 2 * F.col("fopen") + 1).select("fid", "need", F.col("seq").alias("_last"))
-    return firsts.join(last, ["fid", "need"], "left").filter("_last IS NULL OR seq <= _last").select("seq", "b")
+    return persist(firsts.join(last, ["fid", "need"], "left").filter("_last IS NULL OR seq <= _last").select("seq", "b"), "requests_that_can_fit")
 
 
-def grant_creates(events: DataFrame, rules: Rules) -> DataFrame:
-    """What ``fold_requests`` returns, for creates alone.
+def grant_creates(events: DataFrame, rules: Rules, persist) -> DataFrame:
+    """What ``fold_requests`` returns, for creates alone; ``persist`` as in ``apply_requests``.
 
     Only requests that can still fit go through the ordered fold, a number bounded by the
     seats of each flight. All others follow from the grants: a running sum, split
     across tasks for a busy flight, gives the free seats at each request.
     """
-    hopeful = _requests_that_can_fit(events).checkpoint(eager=True)
+    hopeful = _requests_that_can_fit(events, persist)
     folded = fold_requests(events.join(hopeful.select("seq"), "seq", "left_semi"), rules)
-    grants = folded.filter(F.col("delta") < 0).select("seq", "delta").checkpoint(eager=True)
+    grants = persist(folded.filter(F.col("delta") < 0).select("seq", "delta"), "grants")
     held = hopeful.join(grants, "seq").select("b", F.col("seq").alias("_granted"))
     rows = events.filter(F.col("kind") != STATIC).select("seq", "b", "kind", "fid", "need", "zero", "active0", "fopen")
     rows = rows.join(grants, "seq", "left").withColumn("delta", F.coalesce("delta", F.lit(0)))
@@ -493,8 +493,7 @@ def apply_requests(
     )
     ev = persist(_with_snapshot(ev, _booking_snapshot(holds, bookings, flights)), "requests_classified")
 
-    decide = grant_creates if creates_only else fold_requests
-    folded = persist(decide(ev, rules), "fold")
+    folded = persist(grant_creates(ev, rules, persist) if creates_only else fold_requests(ev, rules), "fold")
     res = ev.join(folded, "seq", "left")
     outcome = F.coalesce(F.col("fold_outcome"), F.col("static"))
     if rules.reserve_call:

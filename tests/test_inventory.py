@@ -237,4 +237,4 @@ def test_a_busy_flight_leaves_few_requests_to_fold(spark, tmp_path, rules):
         want[c["seq"]] = (outcome[0], outcome[-1])
     assert {r.seq: (r.outcome, r.seats_left) for r in got.requests.collect()} == want
     assert {r.id: r.available_seats for r in got.flights.collect()} == state.free
-    assert inv._requests_that_can_fit(spark.read.parquet(str(tmp_path / "requests_classified"))).count() < 1200
+    assert spark.read.parquet(str(tmp_path / "requests_that_can_fit")).count() < 1200
