@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from seatline.llm.styles import hidden_selectors, media_applies
+from seatline.llm.styles import Cascade, media_applies
 
 MAX_DEPTH = 200  # deeper elements become siblings, as in browsers
+MAX_SPAN = {"colspan": 1000, "rowspan": 65534}  # as in browsers
 MAX_COLUMN = 60  # wider cells are not padded to their column
 
 _TOKEN = re.compile(
@@ -29,7 +30,6 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _NEWLINE = re.compile(r"\r\n?|\n")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
@@ -39,6 +39,7 @@ PARAGRAPHS = frozenset("blockquote dl fieldset figure h1 h2 h3 h4 h5 h6 hr menu
 BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body caption center dd details dialog div dt figcaption footer form header hgroup html legend li main nav section summary tbody td tfoot th thead tr".split()
 )
+CHOICES = frozenset(("option", "optgroup"))  # on lines of their own, yet inside a paragraph
 #: Opening the element on the left ends those on the right that are open, up to the nearest element of ``WALLS``.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "optgroup": {"option", "optgroup"},
@@ -58,8 +59,38 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
 
-def parse(page: str) -> tuple[Element, set[str]]:
-    """The tree of a page, and the simple selectors (tag, .class, #id) that its style sheets hide on a normal screen."""
+@dataclass
+class Hidden:
+    """Elements (by ``id``) that are not displayed, and those displayed whose own text cannot be seen."""
+
+    gone: set[int] = field(default_factory=set)
+    unseen: set[int] = field(default_factory=set)
+
+
+def find_hidden(root: Element, sheets: list[str]) -> Hidden:
+    """What the style sheets, the elements' own styles and HTML itself hide on a normal screen."""
+    cascade, hidden = Cascade(sheets), Hidden()
+    path: list[frozenset[str]] = []
+    todo = [(root, 0, True)]
+    while todo:
+        element, depth, visible = todo.pop()
+        attrs = element.attrs
+        path[depth:] = [frozenset((element.tag, f"#{attrs.get('id')}", *(f".{c}" for c in attrs.get("class", "").split())))]
+        displayed, seen = cascade.decide(path, attrs.get("style", ""))
+        if displayed is None:
+            displayed = "hidden" not in attrs and (element.tag != "dialog" or "open" in attrs)
+        if element.tag in HIDDEN or not displayed:
+            hidden.gone.add(id(element))
+            continue
+        visible = visible if seen is None else seen
+        if not visible:
+            hidden.unseen.add(id(element))
+        todo += [(child, depth + 1, visible) for child in element.children if isinstance(child, Element)]
+    return hidden
+
+
+def parse(page: str) -> tuple[Element, Hidden]:
+    """The tree of a page, and what of it is hidden."""
     root = Element("html")
     stack, open_tags, sheets, at = [root], Counter(), [], 0
 
@@ -138,7 +169,7 @@ def parse(page: str) -> tuple[Element, set[str]]:
         elif tag not in VOID and len(stack) < MAX_DEPTH:
             stack.append(element)
             open_tags[tag] += 1
-    return root, hidden_selectors(sheets)
+    return root, find_hidden(root, sheets)
 
 
 class _Flow:
@@ -180,38 +211,30 @@ class _Flow:
         self.gap = max(self.gap, gap)
 
 
-def _shown(element: Element, hidden: set[str]) -> bool:
-    attrs = element.attrs
-    if element.tag in HIDDEN or "hidden" in attrs or element.tag == "dialog" and "open" not in attrs:
-        return False
-    if _HIDING_STYLE.search(attrs.get("style", "")):
-        return False
-    names = {element.tag, f"#{attrs.get('id')}", *(f".{c}" for c in attrs.get("class", "").split())}
-    return not hidden or not names & hidden
-
-
-def _render(element: Element, flow: _Flow, hidden: set[str], preformatted: bool = False) -> None:
+def _render(element: Element, flow: _Flow, hidden: Hidden, preformatted: bool = False) -> None:
     """Write what an element holds; ``preformatted`` text keeps its line breaks and spaces, at any depth."""
     number = int(element.attrs["start"]) if re.fullmatch(r"-?\d{1,9}", element.attrs.get("start", "")) else 1
     for child in element.children:
         if isinstance(child, str):
-            (flow.preformatted if preformatted else flow.text)(child)
+            if id(element) not in hidden.unseen:
+                (flow.preformatted if preformatted else flow.text)(child)
             continue
-        if not _shown(child, hidden):
+        if id(child) in hidden.gone:
             continue
         tag = child.tag
         if tag == "br":
             flow.end_line(keep_empty=True)
             continue
         gap = int(tag in PARAGRAPHS and not (tag in ("ul", "ol", "menu") and element.tag == "li"))
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag in CHOICES:
             flow.block(gap)
         if tag == "li":
             mark, number = (f"{number}. ", number + 1) if element.tag == "ol" else ("- ", number)
             inner = _Flow()
             _render(child, inner, hidden, preformatted)
             inner.end_line()
-            flow.add([(" " * len(mark) if i else mark) + line if line else line for i, line in enumerate(inner.lines)] or [mark.rstrip()])
+            if inner.lines or id(child) not in hidden.unseen:
+                flow.add([(" " * len(mark) if i else mark) + line if line else line for i, line in enumerate(inner.lines)] or [mark.rstrip()])
         elif tag == "table":
             flow.add(_table(child, hidden, preformatted))
         elif tag == "pre":
@@ -223,22 +246,22 @@ def _render(element: Element, flow: _Flow, hidden: set[str], preformatted: bool
                 flow.add(inner.lines[filled[0] : filled[-1] + 1])
         else:
             _render(child, flow, hidden, preformatted)
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag in CHOICES:
             flow.block(gap)
 
 
-def _table(table: Element, hidden: set[str], preformatted: bool = False) -> list[str]:
+def _table(table: Element, hidden: Hidden, preformatted: bool = False) -> list[str]:
     """Lines of a table: columns two spaces apart, each as wide as its widest line up to ``MAX_COLUMN``."""
     caption, rows = _Flow(), []
     groups = [table]
     for group in groups:
         for part in group.children:
             if isinstance(part, str):
-                caption.text(part)  # text outside the cells is shown before the table
-            elif part.tag == "tr" and _shown(part, hidden):
+                caption.text("" if id(table) in hidden.unseen else part)  # text outside the cells is shown before the table
+            elif part.tag == "tr" and id(part) not in hidden.gone:
                 rows.append(part)
-            elif part.tag in ("tbody", "thead", "tfoot") and _shown(part, hidden):
-                rows += [r for r in part.children if isinstance(r, Element) and r.tag == "tr" and _shown(r, hidden)]
+            elif part.tag in ("tbody", "thead", "tfoot") and id(part) not in hidden.gone:
+                rows += [r for r in part.children if isinstance(r, Element) and r.tag == "tr" and id(r) not in hidden.gone]
                 rest = [r for r in part.children if isinstance(r, str) or r.tag != "tr"]
                 _render(Element("div", children=rest), caption, hidden)
             else:
@@ -247,11 +270,11 @@ def _table(table: Element, hidden: set[str], preformatted: bool = False) -> list
     grid: list[dict[int, list[str]]] = []
     taken: Counter[int] = Counter()  # rows that a cell from above still covers, by column
     widths: Counter[int] = Counter()
-    span = lambda cell, name: min(int(cell.attrs[name]), 100) if re.fullmatch(r"[1-9]\d{0,8}", cell.attrs.get(name, "")) else 1
+    span = lambda cell, name: min(int(cell.attrs[name]), MAX_SPAN[name]) if re.fullmatch(r"[1-9]\d{0,8}", cell.attrs.get(name, "")) else 1
     for row in rows:
         cells, column, below = {}, 0, Counter({c: n - 1 for c, n in taken.items() if n > 1})
         for cell in row.children:
-            if isinstance(cell, str) and not cell.strip() or isinstance(cell, Element) and not _shown(cell, hidden):
+            if isinstance(cell, str) and not cell.strip() or isinstance(cell, Element) and id(cell) in hidden.gone:
                 continue
             cell = cell if isinstance(cell, Element) and cell.tag in ("td", "th") else Element("td", children=[cell])
             while taken[column]:

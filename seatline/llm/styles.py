@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 WIDTH, HEIGHT = 1920, 1080  # pixels of the screen that pages are read for
@@ -17,6 +18,10 @@ _TRUTHS = ("0.0", "0.5", "1.0")
 _COMMENT_OR_STRING = re.compile(r"""/\*.*?(?:\*/|\Z)|"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'""", re.S)
 _PART = re.compile(r"([^{};]*)([{};]|\Z)")
 _SHOWS = re.compile(r"(display|visibility)\s*:\s*([\w-]+)[^!]*(!\s*important)?", re.I)
+_NAME = re.compile(r"[#.]?[\w-]+|\*")
+_JUDGED = re.compile(r"(?:\*|[#.]?[\w-]+)(?:[#.][\w-]+)*(?:(?:\s*>\s*|\s+)(?:\*|[#.]?[\w-]+)(?:[#.][\w-]+)*)*")
+_UNJUDGED = re.compile(r"\[[^\]]*\]?|:[\w-]+(?:\([^)]*\)?)?")
+_STATES = re.compile(r"::|:(?:hover|focus|active|target|checked|before|after|visited|fullscreen|popover-open|open)", re.I)
 _INNERMOST = re.compile(r"\(([^()]*)\)")
 _LENGTH = r"(\d*\.?\d+)(px|em|rem|)"
 _LIMIT = re.compile(rf"(min-|max-|)(?:device-)?(width|height)\s*:\s*{_LENGTH}")
@@ -85,15 +90,82 @@ def _declarations(sheet: str) -> Iterator[tuple[str, str]]:
             blocks.append(("&" if selectors else text, applies))  # a nested rule has no simple selector
 
 
-def hidden_selectors(sheets: list[str]) -> set[str]:
-    """Selectors that the sheets, read in order, leave hidden; a later rule can show again what an earlier one hides."""
-    last: dict[tuple[str, str], tuple[bool, bool]] = {}  # by selector and property: important, hides
-    for sheet in sheets:
-        for selectors, declaration in _declarations(sheet):
-            if m := _SHOWS.match(declaration):
-                now = bool(m[3]), m[2].lower() in ("none", "hidden")
-                for selector in selectors.split(","):
-                    key = selector.strip(), m[1].lower()
-                    if now[0] or not last.get(key, now)[0]:
-                        last[key] = now
-    return {selector for (selector, _), (_, hides) in last.items() if hides}
+def _selector(text: str, shows: bool) -> tuple[list[tuple[bool, frozenset[str]]], tuple[int, int, int]] | None:
+    """The compounds of a selector, each with whether it must be the child of the one before, and its weight.
+
+    Tags, classes, ids, descendants and children are judged. Of others, a rule that
+    ``shows`` is taken to apply wherever its last compound may, except for states
+    that a page just opened does not have; a rule that hides is left out.
+    """
+    extra = 0
+    if not _JUDGED.fullmatch(text):
+        if not shows or _STATES.search(text):
+            return None
+        last = re.split(r"[\s>+~]+(?![^(\[]*[)\]])", text)[-1]
+        text, extra = _UNJUDGED.subn("", last)
+        if not _JUDGED.fullmatch(text := text or "*"):
+            return None
+    steps, child, names = [], False, []
+    for part in text.replace(">", " > ").split():
+        if part == ">":
+            child = True
+            continue
+        own = [n if n[0] in "#." else n.lower() for n in _NAME.findall(part)]
+        steps.append((child, frozenset(n for n in own if n != "*")))
+        child, names = False, names + own
+    kinds = Counter(n[0] if n[0] in "#.*" else "tag" for n in names)
+    return steps, (kinds["#"], kinds["."] + extra, kinds["tag"])
+
+
+def _matches(steps: list[tuple[bool, frozenset[str]]], path: list[frozenset[str]]) -> bool:
+    """Whether the last element of ``path`` (names of each element from the root down) fits the selector."""
+    places, child = [len(path) - 1], None
+    for next_child, names in reversed(steps):
+        if child is not None:
+            places = [p - 1 for p in places if p] if child else list(range(max(places)))
+        places = [p for p in places if names <= path[p]]
+        if not places:
+            return False
+        child = next_child
+    return True
+
+
+class Cascade:
+    """Which elements the rules of a page's style sheets display and make visible.
+
+    Of the rules that fit an element, an important one wins, then the element's own
+    style, then the selector that names more ids, classes and tags, then the later rule.
+    """
+
+    def __init__(self, sheets: list[str]):
+        self.rules: dict[str, list[tuple]] = {}  # by a name that the element must have
+        order = 0
+        for sheet in sheets:
+            for selectors, declaration in _declarations(sheet):
+                if (m := _SHOWS.match(declaration)) and (value := _value(m)) is not None:
+                    for text in selectors.split(","):
+                        if found := _selector(text.strip(), value):
+                            order += 1
+                            steps, weight = found
+                            key = min(steps[-1][1], key=lambda n: ("#.".find(n[0]) < 0, n), default="*")
+                            self.rules.setdefault(key, []).append((m[1].lower(), (bool(m[3]), False, weight, order), value, steps))
+
+    def decide(self, path: list[frozenset[str]], style: str) -> tuple[bool | None, bool | None]:
+        """(displayed, visible) for the last element of ``path``; None where nothing is said."""
+        best: dict[str, tuple] = {}
+        for key in (*path[-1], "*") if self.rules else ():
+            for name, rank, value, steps in self.rules.get(key, ()):
+                if rank > best.get(name, ((),))[0] and _matches(steps, path):
+                    best[name] = rank, value
+        for at, declaration in enumerate(style.split(";") if style else ()):
+            if (m := _SHOWS.match(declaration.strip())) and (value := _value(m)) is not None:
+                rank = bool(m[3]), True, (0, 0, 0), at
+                if rank > best.get(m[1].lower(), ((),))[0]:
+                    best[m[1].lower()] = rank, value
+        return best.get("display", (0, None))[1], best.get("visibility", (0, None))[1]
+
+
+def _value(declaration: re.Match[str]) -> bool | None:
+    """Whether a declaration of display or visibility shows the element; None if it leaves that to others."""
+    word = declaration[2].lower()
+    return None if word in ("inherit", "unset", "revert", "revert-layer") else word not in ("none", "hidden", "collapse")

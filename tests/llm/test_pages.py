@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import io
+import itertools
+import random
+import re
 from hashlib import sha256
 
 import pytest
@@ -77,6 +80,74 @@ def test_style_rules_for_other_media_hide_nothing(style, shown):
     assert page_text(f"<style media=print>{style}</style><nav>menu</nav>") == "menu"
 
 
+@pytest.mark.parametrize(("style", "body", "text"), [
+    (".tab{display:none} .active{display:block}", "<div class='tab active'>a</div><div class=tab>b</div>", "a"),
+    (".tab{display:none} .tab.active{display:block}", "<div class='tab active'>a</div><div class=tab>b</div>", "a"),
+    ("nav{display:none} #main nav{display:block}", "<nav>a</nav><div id=main><p><nav>b</nav></div>", "b"),
+    ("nav{display:none}", "<nav style='display:block'>a</nav><nav style='color:red'>b</nav>", "a"),
+    ("nav{display:none !important}", "<nav style='display:block'>a</nav><nav style='display:block !important'>b</nav>", "b"),
+    (".a.b{display:none} .b{display:block}", "<p class='a b'>x<p class=b>y<p class=a>z", "y\n\nz"),
+    ("ul>li{display:none} ol li{display:none}", "<ul><li>a</ul><div><li>b</div><ol><div><li>c</ol>", "- b"),
+    ("nav[data-open]{display:none} nav:not(.x){display:none}", "<nav data-open>a</nav>", "a"),
+    ("nav{display:none} nav:hover{display:block}", "<nav>a</nav>b", "b"), ("nav{display:none} nav[data-open]{display:block}", "<nav data-open>a</nav>", "a"),
+    ("p{visibility:hidden} b{visibility:visible}", "<p>a <b>b</b> c", "b"), ("", "<p style='visibility:hidden'>a<i style='visibility:visible'>b</i>", "b"),
+    ("", "<p>pick <select><option>a<option>b</select> now", "pick\na\nb\nnow"), (".open{display:block}", "<p hidden class=open>a<p hidden>b", "a"),
+])
+def test_the_strongest_rule_decides_what_shows(style, body, text):
+    assert page_text(f"<style>{style}</style>{body}") == text
+
+
+def test_rules_against_a_matcher_that_tries_them_all():
+    pick = random.Random(8)
+    names = ["div", "b", ".x", ".y", ".z", "#i", "#j"]
+
+    def compound():
+        own = pick.sample(names, pick.choice((1, 1, 2)))
+        tags = [n for n in own if n[0] not in ".#"]
+        return "".join(tags[:1] + [n for n in own if n[0] in ".#"])
+
+    def fits(selector, path):
+        *rest, last = selector
+        wanted = set(re.findall(r"[.#]?\w+", last))
+        if not path or not wanted <= path[-1]:
+            return False
+        if not rest:
+            return True
+        if rest[-1] == ">":
+            return fits(rest[:-1], path[:-1])
+        return any(fits(rest, path[:i]) for i in range(1, len(path)))
+
+    for _ in range(300):
+        rules = []
+        for _ in range(pick.randint(1, 6)):
+            selector = [compound()]
+            for _ in range(pick.choice((0, 0, 1, 2))):
+                selector += pick.choice(([">"], [])) + [compound()]
+            rules.append((selector, pick.choice(("none", "block")), pick.random() < 0.15))
+
+        def grow(path, shown, depth=0):
+            tag, classes, name = pick.choice(("div", "b")), pick.sample("xyz", pick.randint(0, 2)), pick.choice(("i", "j", ""))
+            path = [*path, {tag, f"#{name}", *(f".{c}" for c in classes)}]
+            best = (False, (), -1), "block"
+            for order, (selector, value, important) in enumerate(rules):
+                if fits(selector, path):
+                    text = "".join(s for s in selector if s != ">")
+                    parts = re.findall(r"[.#]?\w+", " ".join(s for s in selector if s != ">"))
+                    weight = text.count("#"), text.count("."), sum(p[0] not in ".#" for p in parts)
+                    best = max(best, ((important, weight, order), value))
+            shown = shown and best[1] == "block"
+            word = f"w{next(count)}"
+            if shown:
+                seen.append(word)
+            inner = "".join(grow(path, shown, depth + 1) for _ in range(pick.randint(0, 3) if depth < 3 else 0))
+            return f"<{tag} class='{' '.join(classes)}' id='{name}'>{word} {inner}</{tag}>"
+
+        count, seen = itertools.count(), []
+        body = "".join(grow([{"html"}], True) for _ in range(3))
+        sheet = " ".join(f"{' '.join(s)} {{display:{v}{' !important' * i}}}" for s, v, i in rules)
+        assert page_text(f"<style>{sheet}</style>{body}").split() == seen, (sheet, body)
+
+
 def test_deep_and_long_pages():
     assert page_text("<div>" * 50_000 + "deep") == "deep"
     assert page_text("<b>x" * 20_000).count("x") == 20_000
