@@ -5,7 +5,8 @@ from similar even where the document holds the whole item. The search therefore
 splits the items by size and compares the items of each size with windows of the
 documents that are half as long again as the largest of them: a window around a
 leaked item is similar enough to share one of a few dozen minima with it.
-What shares a minimum is then checked exactly, shingle by shingle.
+What shares a minimum is then checked exactly, shingle by shingle. Items too
+short for a shingle are found by a hash of all their words in a row.
 """
 
 from __future__ import annotations
@@ -21,16 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from seatline.llm.common import text_chunks
+from seatline.llm.common import staged, text_chunks
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 MISS_RATE = 1e-5
-BLOCK_ITEMS = 50_000
+BLOCK_ITEMS = 10_000
 _FILTER_SPARSITY = 64  # entries of a bit table for each item
 _TOP = np.uint64(2**64 - 1)
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 
+#: Scripts written without spaces, whose characters count as words, and the punctuation used with them.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])|[\x{3000}-\x{303F}\x{FF00}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+
 _random = np.random.default_rng(7)
 _BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _SHINGLE_FACTOR = _random.integers(1, 2**62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -54,12 +58,13 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, text number) of the shingle that starts at each word of lower-case texts.
+def folded(texts: pa.Array) -> pa.Array:
+    """Texts as they are compared: in lower case, with spaces around characters that are words."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \1 ")
 
-    Words are runs of letters and digits. Where fewer than five words are left in
-    the text, the hash is the largest number there is, which no minimum picks.
-    """
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, text number) of each word of folded texts. Words are runs of letters and digits."""
     lines = pc.binary_join_element_wise(pc.fill_null(texts, ""), pa.scalar("\n", texts.type), pa.scalar("", texts.type))
     offsets = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset : lines.offset + len(lines) + 1]
     data = np.frombuffer(lines.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
@@ -69,19 +74,26 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     powers, inverse = _power_tables(len(data) + 1)
     sums = np.r_[np.uint64(0), np.cumsum(_BYTE_VALUE[data] * powers[: len(data)])]
     words = _mixed((sums[ends] - sums[starts]) * inverse[starts])
-    owner = np.searchsorted(offsets - offsets[0], starts, "right") - 1
+    return words, np.searchsorted(offsets - offsets[0], starts, "right") - 1
+
+
+def run_hashes(words: np.ndarray, owner: np.ndarray, length: int = SHINGLE_WORDS) -> np.ndarray:
+    """The hash of the ``length`` words that start at each word.
+
+    Where fewer are left in the text, it is the largest number there is, which no minimum picks.
+    """
     out = np.full(len(words), _TOP)
-    n = len(words) - SHINGLE_WORDS + 1
+    n = len(words) - length + 1
     if n > 0:
-        total = sum(words[i : i + n] * factor for i, factor in enumerate(_SHINGLE_FACTOR))
-        whole = owner[:n] == owner[SHINGLE_WORDS - 1 :]
+        total = sum(words[i : i + n] * factor for i, factor in enumerate(_SHINGLE_FACTOR[:length]))
+        whole = owner[:n] == owner[length - 1 :]
         out[:n][whole] = _mixed(total)[whole]
-    return out, owner
+    return out
 
 
 def shingle_set(text: str) -> set[tuple[bytes, ...]]:
-    """The exact shingles of one lower-case text."""
-    words = _WORDS.findall(text.encode("utf-8", "surrogatepass"))
+    """The exact shingles of one folded text."""
+    words = _WORDS.findall(text.encode())
     return set(zip(*(words[i:] for i in range(SHINGLE_WORDS))))
 
 
@@ -98,13 +110,21 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int | None, str]], min_containment: float = MIN_CONTAINMENT):
         self.min_containment = min_containment
-        sets = [(item, shingle_set(text.lower())) for item, text in items]
+        texts = folded(pa.array([text for _, text in items], pa.large_string()))
+        sets = [(item, shingle_set(text.as_py())) for (item, _), text in zip(items, texts, strict=True)]
+        #: items of fewer words than a shingle: by number of words, then by hash
+        self.short: dict[int, dict[int, list[tuple[int | None, bytes]]]] = {}
+        for (item, shingles), text in zip(sets, texts, strict=True):
+            if not shingles and (words := _WORDS.findall(text.as_py().encode())):
+                [own, *_] = run_hashes(*word_hashes(pa.array([text.as_py()], pa.large_string())), len(words)).tolist()
+                self.short.setdefault(len(words), {}).setdefault(own, []).append((item, b" ".join(words)))
         kept = [i for i, (_, shingles) in enumerate(sets) if shingles]
         self.items = [sets[i] for i in kept]
         similarity = min_containment / (4 - min_containment)
         self.n_hashes = math.ceil(math.log(MISS_RATE) / math.log(1 - similarity))
         self.factors = np.random.default_rng(11).integers(1, 2**62, self.n_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        hashes, owner = shingle_hashes(pa.array([items[i][1].lower() for i in kept], pa.large_string()))
+        words, owner = word_hashes(texts.take(pa.array(kept, pa.int64())))
+        hashes = run_hashes(words, owner)
         sizes = np.array([len(s) for _, s in self.items], np.int64)
         level = np.ceil(np.log2(np.maximum(sizes, 2))).astype(np.int64) if len(sizes) else sizes
         self.levels = sorted(set(level.tolist()))
@@ -153,18 +173,32 @@ class ItemIndex:
                     found.update((int(t), int(i)) for t in texts for i in items[a:b])
         return found
 
+    def short_items(self, words: np.ndarray, owner: np.ndarray, texts: pa.Array) -> set[tuple[int, int | None]]:
+        """(text number, item id) where a text has all words of a short item in a row."""
+        found = set()
+        for length, items in self.short.items():
+            runs = run_hashes(words, owner, length)
+            at = np.flatnonzero(np.isin(runs, np.fromiter(items, np.uint64, len(items))))
+            for text, run in set(zip(owner[at].tolist(), runs[at].tolist(), strict=True)):
+                line = b" ".join([b"", *_WORDS.findall(texts[text].as_py().encode()), b""])
+                found.update((text, item) for item, own in items[run] if b" " + own + b" " in line)
+        return found
+
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int | None, float]]:
         """(text number, item id, containment) for each item that a text contains."""
         done = 0
         for chunk in text_chunks(texts):
-            lower = pc.utf8_lower(chunk)
+            lower = folded(chunk)
+            words, owner = word_hashes(lower)
             last, shingles = -1, set()
-            for text, item in sorted(self.candidates(*shingle_hashes(lower))):
+            for text, item in sorted(self.candidates(run_hashes(words, owner), owner)):
                 if text != last:
                     last, shingles = text, shingle_set(lower[text].as_py() or "")
                 item_id, own = self.items[item]
                 if (share := len(own & shingles) / len(own)) >= self.min_containment:
                     yield done + text, item_id, share
+            for text, item_id in self.short_items(words, owner, lower):
+                yield done + text, item_id, 1.0
             done += len(chunk)
 
 
@@ -180,10 +214,12 @@ def item_blocks(items: DataFrame, block_items: int = BLOCK_ITEMS) -> Iterator[li
 def find_leaks(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """(doc_id, item_id, containment): documents that hold at least that share of an item's five-word shingles.
 
-    Documents are read once for each block of items and never shuffled. Texts are
-    compared in lower case, by letters and digits only. Items of fewer than five
-    words, and null items and texts, match nothing; repeated items count once, and
-    repeated documents each give their own rows.
+    Documents are read once for each block of items and never shuffled; a block's
+    result is written before the next index is built. Texts are compared in lower
+    case, by letters and digits only; in scripts without spaces each character is a
+    word. An item of fewer than five words is found where they all stand in a row.
+    Null items, items without a word, and null texts match nothing; repeated items
+    count once, and repeated documents each give their own rows.
     """
     out = None
     for block in item_blocks(items):
@@ -197,7 +233,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_containment: float = MIN_C
                     pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.float64()),
                 ], ["doc_id", "item_id", "containment"])
 
-        part = docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, item_id bigint, containment double")
+        part = staged(docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, item_id bigint, containment double"), "leaks")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -214,6 +250,7 @@ def _without_items(index: ItemIndex):
 
 def drop_leaks(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """The documents that contain no benchmark item, all columns as they were."""
-    for block in item_blocks(items):
+    for n, block in enumerate(item_blocks(items)):
+        docs = staged(docs, "documents-without-leaks") if n else docs
         docs = docs.where(_without_items(ItemIndex(block, min_containment))(docs["text"]))
     return docs
