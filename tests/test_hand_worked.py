@@ -222,3 +222,27 @@ def test_failover_funnel_cases(spark):
         ("MARKETING", 1, "push"): (1, 1, 0, 1),
         ("MARKETING", 2, "email"): (1, 1, 0, 1),
     }
+
+
+def test_a_rejected_flight_blocks_no_later_one(spark, tmp_path):
+    from seatline.plans.ingest import load_new_flights
+
+    def flight(i, number, day, price=10):
+        at = dt.datetime(2026, 5, day)
+        return (i, number, "A", "LED", "MSQ", at, at, at.date(), 9, 9, price, "SCHEDULED", None, None)
+
+    loaded = flight(5, "OLD", 1)
+    loaded = (*loaded[:7], dt.date(2026, 4, 30), *loaded[8:])
+    rows = [loaded, flight(10, "A1", 2, price=0), flight(11, "A1", 2), flight(12, "A1", 2), flight(13, "A1", 2, price=-1), flight(14, "A1", 3)]
+    spark.createDataFrame(rows, FLIGHTS).write.parquet(str(tmp_path / "flights.parquet"))
+    got = {r.former_id: (r.outcome, r.id) for r in load_new_flights(spark, str(tmp_path)).collect()}
+    assert got == {10: ("REJECTED", None), 11: ("INSERTED", 6), 12: ("REJECTED", None), 13: ("REJECTED", None), 14: ("INSERTED", 7)}
+
+
+def test_any_white_space_around_preferences_is_ignored(spark):
+    notes = spark.createDataFrame([(1, 1, "MARKETING"), (2, 2, "SERVICE"), (3, 3, "SERVICE")], "notification_id bigint, user_id bigint, kind string")
+    prefs = spark.createDataFrame(
+        [(1, None, None, ["MARKETING\t"]), (2, "\nemail ", None, None), (3, None, ["\fpush\r\n"], ["\x0bnone"])],
+        "user_id bigint, preferred_channel string, disabled_channels array<string>, muted_kinds array<string>",
+    )
+    assert {r.notification_id: r.channels for r in d.plan_channels(notes, prefs).collect()} == {2: ["email", "push", "sms"], 3: ["email", "sms"]}
