@@ -42,6 +42,12 @@ def decimal_text_key(c: Column | str) -> Column:
     return F.when(n.cast("string") == col, n)
 
 
+def same_id(a: Column | str, b: Column | str) -> Column:
+    """Whether two text ids name the same thing: compared as integers where both are, else as text."""
+    x, y = ascii_int(a), ascii_int(b)
+    return F.when(x.isNotNull() & y.isNotNull(), x == y).otherwise(_c(a) == _c(b))
+
+
 def email_ok(c: Column | str) -> Column:
     """True when the address has an '@' with at least one character on each side."""
     return _c(c).rlike(r"(?s).@.")

@@ -21,13 +21,14 @@ not every booking the component has seen.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatline.functions.columns import ascii_int, decimal_text_key, email_ok, text_len, utc_literal
+from seatline.functions.columns import ascii_int, decimal_text_key, email_ok, same_id, text_len, utc_literal
 from seatline.operators.components import min_label_components
 from seatline.operators.ordering import ordered_position, running_sum
 
@@ -392,7 +393,7 @@ def _ntz(c: Column) -> Column:
     return c.cast("timestamp_ntz")
 
 
-def _flights_after(flights: DataFrame, changes: DataFrame) -> DataFrame:
+def flights_after(flights: DataFrame, changes: DataFrame) -> DataFrame:
     """Flights with the seat changes (flight, delta) added to their free seats."""
     change = changes.filter(F.col("flight").isNotNull()).groupBy("flight").agg(F.sum("delta").alias("_delta"))
     return flights.join(change, flights["id"] == change["flight"], "left").select(
@@ -404,6 +405,15 @@ def _flights_after(flights: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def numbered_holds(granted: DataFrame, holds: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """ACTIVE holds from ``as_of`` on for ``granted`` (booking_id, flight_id, seat_count), numbered on from ``holds``
+    in the order of their bookings."""
+    last, now = holds.agg(F.coalesce(F.max("id"), F.lit(0))).scalar(), utc_literal(as_of)
+    values = {"id": last + F.col("_n"), "status": F.lit("ACTIVE"), "created_at": now, "expires_at": now + F.expr(HOLD_LIFETIME)}
+    numbered = ordered_position(granted, [], ["booking_id"], "_n")
+    return numbered.select(*[values.get(c, F.col(c)).cast(holds.schema[c].dataType).alias(c) for c in holds.columns])
+
+
 def _holds_after(holds: DataFrame, released: DataFrame) -> DataFrame:
     """Holds, with every hold of the released bookings (booking_id, each once) marked RELEASED."""
     keys = released.select(F.col("booking_id").alias("_rk"))
@@ -445,7 +455,7 @@ def apply_cancels(
                  F.when(found & releases, F.col("hf")).alias("flight")),
         "outcomes",
     )
-    new_flights = _flights_after(flights, result.select("flight", F.col("seats_returned").alias("delta")))
+    new_flights = flights_after(flights, result.select("flight", F.col("seats_returned").alias("delta")))
     new_holds = _holds_after(holds, result.filter(F.col("outcome") == rules.released))
     new_bookings = None
     if bookings is not None:
@@ -517,7 +527,7 @@ def apply_requests(
     )
 
     # flights: opening seats plus the net change the fold recorded per flight
-    new_flights = _flights_after(flights, folded.select("flight", "delta"))
+    new_flights = flights_after(flights, folded.select("flight", "delta"))
 
     # holds: every hold of a booking released by a cancel becomes RELEASED; granted creates add holds
     releases = result.filter(F.col("outcome") == rules.released).groupBy("booking_id").agg(
@@ -669,10 +679,7 @@ def reconcile_bookings(bookings: DataFrame, holds: DataFrame) -> DataFrame:
     )
     j = b.join(act, b["_btext"] == act["_text"], "full_outer")
     n = F.coalesce(F.col("active_holds"), F.lit(0)).cast("bigint")
-    hf, bf = F.col("_one.flight_id"), F.col("_bflight")
-    both_int = ascii_int(hf).isNotNull() & ascii_int(bf).isNotNull()
-    flight_differs = F.when(both_int, ascii_int(hf) != ascii_int(bf)).otherwise(hf != bf)
-    mismatch = (F.col("_one.seat_count") != F.col("seats")) | flight_differs
+    mismatch = (F.col("_one.seat_count") != F.col("seats")) | ~same_id("_one.flight_id", "_bflight")
     status = (
         F.when(F.col("_btext").isNull(), "ORPHAN_HOLD")
         .when((F.col("_bstatus") == "CANCELLED") & (n > 0), "CANCELLED_STILL_HELD")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seatline.functions.columns import ascii_int, utc_day
 from seatline.operators.delivery import dedupe_notifications, first_success
-from seatline.operators.ordering import exact_percentiles
+from seatline.operators.ordering import exact_percentiles, running_sum
 
 SMS_SHARE_THRESHOLD = 0.05
 ENQUEUE_TARGET_MS = 200.0
@@ -108,6 +108,34 @@ def approx_latency_report(notifications: DataFrame, attempts: DataFrame, accurac
     )
 
 
+def provider_limits(attempts: DataFrame) -> DataFrame:
+    """Per provider and number of attempts under way at once: attempts, failures and response times.
+
+    An attempt is under way from sent_at until just before ts. Starts and ends are
+    counted per moment, and their running sum, split across tasks for a busy
+    provider, is the load at each moment; no attempt is compared with another.
+    """
+    a = attempts.filter(F.col("provider").isNotNull()).select(
+        "provider", "sent_at", "ts", (F.col("result") != "SUCCESS").alias("failed"), (F.col("ts") > F.col("sent_at")).alias("lasts")
+    )
+    # an attempt without duration is never under way, yet its moment must be there to be looked up
+    moments = a.select("provider", F.explode(F.array(
+        F.struct(F.col("sent_at").alias("at"), F.col("lasts").cast("bigint").alias("change")),
+        F.struct(F.col("ts").alias("at"), (-F.col("lasts").cast("bigint")).alias("change")),
+    )).alias("m")).groupBy("provider", "m.at").agg(F.sum("m.change").alias("change"))
+    loads = running_sum(moments, ["provider"], ["at"], F.col("change"), "_before")
+    loads = loads.select("provider", F.col("at").alias("sent_at"), (F.col("_before") + F.col("change")).alias("under_way"))
+    milliseconds = (F.unix_micros("ts") - F.unix_micros("sent_at")) / F.lit(1000.0)
+    timed = a.join(loads, ["provider", "sent_at"]).select(
+        "provider", (F.col("under_way") + (~F.col("lasts")).cast("bigint")).alias("load"), "failed", milliseconds.alias("ms")
+    )
+    counts = timed.groupBy("provider", "load").agg(F.count(F.lit(1)).alias("attempts"), F.count_if("failed").alias("failures"))
+    return counts.join(exact_percentiles(timed, ["provider", "load"], "ms", [0.95, 0.99]), ["provider", "load"]).select(
+        "provider", "load", "attempts", "failures", (F.col("failures") / F.col("attempts")).alias("failure_rate"),
+        F.col("p95").alias("p95_ms"), F.col("p99").alias("p99_ms"),
+    )
+
+
 def _load_base(notifications: DataFrame) -> DataFrame:
     return dedupe_notifications(notifications).select(
         "user_id", "accepted_at", utc_day("accepted_at").alias("day")

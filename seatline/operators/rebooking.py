@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatline.functions.columns import ascii_int, decimal_text_key, utc_literal
-from seatline.operators.inventory import HOLD_LIFETIME, _flights_after, _holds_after
-from seatline.operators.ordering import ordered_position
+from seatline.operators.inventory import _holds_after, flights_after, numbered_holds
 
 _MOVES = "booking_id bigint, old_flight_id bigint, new_flight_id bigint, seats bigint"
 
@@ -125,14 +124,9 @@ def tables_after(moves: DataFrame, bookings: DataFrame, holds: DataFrame, flight
     }
     new_bookings = changed.select(*[new.get(c, F.col(c)).alias(c) for c in bookings.columns])
 
-    last_hold = holds.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     moved = m.filter(F.col("_to").isNotNull())
-    values = {
-        "id": last_hold + F.col("_n"), "flight_id": F.col("_to").cast("string"), "booking_id": F.col("_b").cast("string"),
-        "seat_count": F.col("_seats"), "status": F.lit("ACTIVE"), "created_at": now, "expires_at": now + F.expr(HOLD_LIFETIME),
-    }
-    added = ordered_position(moved, [], ["_b"], "_n").select(*[values[c].cast(holds.schema[c].dataType).alias(c) for c in holds.columns])
-    new_holds = _holds_after(holds, moves.select("booking_id")).unionByName(added)
+    added = numbered_holds(moved.select(F.col("_b").alias("booking_id"), F.col("_to").alias("flight_id"), F.col("_seats").alias("seat_count")), holds, as_of)
+    all_holds = _holds_after(holds, moves.select("booking_id")).unionByName(added)
 
     freed = (
         holds.filter(F.col("status") == "ACTIVE").withColumn("_k", decimal_text_key("booking_id"))
@@ -140,4 +134,4 @@ def tables_after(moves: DataFrame, bookings: DataFrame, holds: DataFrame, flight
         .select(ascii_int("flight_id").alias("flight"), F.col("seat_count").cast("bigint").alias("delta"))
     )
     taken = moved.select(F.col("_to").alias("flight"), (-F.col("_seats")).alias("delta"))
-    return Rebooked(new_bookings, new_holds, _flights_after(flights, freed.unionByName(taken)))
+    return Rebooked(new_bookings, all_holds, flights_after(flights, freed.unionByName(taken)))

@@ -138,6 +138,12 @@ def approx_latency_report(spark: SparkSession, location: str) -> DataFrame:
     return metrics.approx_latency_report(_n(spark, location), ops.dedupe_attempts(_a(spark, location)))
 
 
+def provider_limits(spark: SparkSession, location: str) -> DataFrame:
+    """Failures and response times of each provider by the number of attempts it handles at once."""
+    use_utc(spark)
+    return metrics.provider_limits(ops.dedupe_attempts(_a(spark, location)))
+
+
 def load_profile(spark: SparkSession, location: str) -> DataFrame:
     """Daily load profile with exact user counts."""
     use_utc(spark)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatline.operators import inventory as inv
-from seatline.operators import rebooking
+from seatline.operators import rebooking, repair, sales
 from seatline.operators.bookings import assign_ids
 from seatline.operators.flights import seats_when_searched
 from seatline.operators.ingest import decode_booking_posts
@@ -25,8 +25,8 @@ from seatline.sources.tables import read_table, table_path, write_table
 
 # Holds whose deadline passed by this time expire.
 EXPIRE_AS_OF = dt.datetime(2026, 3, 1)
-# Stranded passengers are rebooked as of the snapshot of the booking store.
-REBOOK_AS_OF = dt.datetime(2026, 3, 1)
+# Stranded passengers are rebooked, and drift is repaired, as of the snapshot of the booking store.
+REPAIR_AS_OF = REBOOK_AS_OF = dt.datetime(2026, 3, 1)
 
 COMMAND_COLUMNS = ["seq", "ts", "op", "booking_id", "flight_id", "passenger_name", "passenger_email", "seat_count"]
 
@@ -124,16 +124,50 @@ def replay_booking_commands(spark: SparkSession, location: str) -> DataFrame:
     return req.select("seq", "op", "booking_id", "outcome", "total_price", "seats_left")
 
 
+def _seat_changes(spark: SparkSession, out: str, commands: DataFrame) -> DataFrame:
+    """(flight_id, ts, delta): every change of free seats in the replay written to ``out``."""
+    changes = read_table(spark, out, "fold").filter("flight IS NOT NULL AND delta != 0").join(commands.select("seq", "ts"), "seq")
+    return changes.select(F.col("flight").alias("flight_id"), "ts", "delta")
+
+
 def replay_searches(spark: SparkSession, location: str) -> DataFrame:
     """Every logged search with the free seats that its flights had at that moment, from a replay of all commands."""
     use_utc(spark)
     out = new_run_dir(spark, "replay_searches")
     flights, holds, bookings = _state(spark, location)
     commands = replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
-    changes = read_table(spark, out, "fold").filter("flight IS NOT NULL AND delta != 0").join(commands.select("seq", "ts"), "seq")
-    return seats_when_searched(
-        read_table(spark, location, "searches"), flights, changes.select(F.col("flight").alias("flight_id"), "ts", "delta")
-    )
+    return seats_when_searched(read_table(spark, location, "searches"), flights, _seat_changes(spark, out, commands))
+
+
+def flight_sales_report(spark: SparkSession, location: str) -> DataFrame:
+    """Per flight, after a replay of all commands: seats sold, revenue, load factor and bookings turned away."""
+    use_utc(spark)
+    out = new_run_dir(spark, "flight_sales_report")
+    flights, holds, bookings = _state(spark, location)
+    commands = replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    return sales.flight_sales_report(flights, read_table(spark, out, "bookings"), commands)
+
+
+def booking_pace(spark: SparkSession, location: str) -> DataFrame:
+    """How every flight filled up day by day before departure, next to the mean of its route."""
+    use_utc(spark)
+    out = new_run_dir(spark, "booking_pace")
+    flights, holds, bookings = _state(spark, location)
+    commands = replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    return sales.booking_pace(flights, _seat_changes(spark, out, commands), commands, persister(spark, out))
+
+
+def repair_store_drift(spark: SparkSession, location: str) -> DataFrame:
+    """Release holds that no booking justifies, reserve or delete confirmed bookings without one, and write the
+    three repaired tables."""
+    use_utc(spark)
+    out = new_run_dir(spark, "repair_store_drift")
+    flights, holds, bookings = _state(spark, location)
+    repaired = repair.repair_store_drift(bookings, holds, flights, REPAIR_AS_OF, persister(spark, out))
+    write_table(repaired.bookings, out, "bookings")
+    write_table(repaired.holds, out, "seat_reservations")
+    write_table(repaired.flights, out, "flights")
+    return repaired.changes
 
 
 def rebook_cancelled_flights(spark: SparkSession, location: str) -> DataFrame:
