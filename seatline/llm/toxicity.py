@@ -11,11 +11,13 @@ for abuse. A logistic model, trained here on labelled documents, weighs the hits
 from __future__ import annotations
 
 import re
+import unicodedata
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
@@ -23,8 +25,8 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 from seatline.llm.common import text_chunks
 
 TRAIN_ROWS = 20_000
-MAX_TERMS = 300
 MIN_STEM = 4
+MIN_DENSE_STEM = 2  # in scripts whose characters are syllables or words
 LEAST_TEXTS = 4  # toxic texts that a term must come from, however many labels there are
 FUZZY_LENGTH = 6  # shorter stems are misspelled only as whole words that are no ordinary words
 CONTEXT_CHARS = 80
@@ -34,6 +36,9 @@ _SECOND_PERSON = re.compile(r"\b(?:you|your|you're|u|du|dich|dein|ihr|tu|toi|vou
 _REPORTED = re.compile(r"\b(?:said|says|wrote|writes|called|calling|quote|quoted|the word|the term)\b", re.I)
 _QUOTES = '"“”„«»'
 _QUOTATION = re.compile(f"[{_QUOTES}][^{_QUOTES}\n]*[{_QUOTES}]?")
+_WHOLE_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+_DENSE = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]"
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # no spaces between words
 _REST_OF_WORD = re.compile(r"(?<=\w)\w+")
 HIT_FEATURES = ["exact", "misspelled", "exact_quoted", "misspelled_quoted", "second_person", "dense", "distinct", "share"]
 
@@ -43,10 +48,11 @@ class Automaton:
     """State table over character classes; state 0 rejects for good, state 1 starts.
 
     ``term`` and ``edits`` tell, per state, the stem that is matched there (-1: none)
-    and with how many edits. A state that has matched stays matched: stems match
+    and how: 0 exactly, 1 with an edit, 2 with an edit in the first letter, which counts
+    unless the word is among ``ordinary``. A state that has matched stays matched: stems match
     the beginning of a word. ``near`` tells the short stem that a word ending in the
-    state is one edit away from, which counts unless the word is among ``ordinary``; where ``fuzzy`` is
-    false, the stem is so short that only a word with a digit in it counts.
+    state is one edit away from, which counts unless the word is ordinary; where ``fuzzy`` is
+    false, too many other words are as near, and only a word with a digit in it counts.
     """
 
     classes: np.ndarray
@@ -61,16 +67,16 @@ class Automaton:
 def build_automaton(terms: list[str]) -> Automaton:
     """Intersect the trie of ``terms`` with the Levenshtein automaton of one edit.
 
-    A state is a set of (trie node, edits spent) that the read characters can have
-    led to, an edit being one inserted, missing or wrong character. The first
-    character must be right. Stems under ``FUZZY_LENGTH`` characters allow an edit only
-    in a whole word, which may be their plural in s.
+    A state is a set of (trie node, how it was reached, as in ``Automaton.edits``) that the
+    read characters can have led to. An edit is one inserted, missing or wrong character;
+    nothing can be inserted before the first. Stems under ``FUZZY_LENGTH`` characters allow an edit only
+    in a whole word, which may be their plural in s, and those under ``MIN_STEM`` none.
     """
     children: list[dict[str, int]] = [{}]
     ends: dict[int, int] = {}
     whole: dict[int, int] = {}  # ends of short stems and of their plurals
     for number, term in enumerate(terms):
-        short = len(term) < FUZZY_LENGTH
+        short = MIN_STEM <= len(term) < FUZZY_LENGTH
         node = 0
         for at, char in enumerate(term + "s" * short, 1):
             if char not in children[node]:
@@ -82,18 +88,18 @@ def build_automaton(terms: list[str]) -> Automaton:
             if short and at >= len(term):
                 whole.setdefault(node, number)
     alphabet = sorted({char for node in children for char in node})
-    classes = np.zeros(0x3000, np.int16)  # 0: any character that no stem has
-    for code in range(len(classes)):
-        low = chr(code).lower()
-        if low in alphabet:
-            classes[code] = alphabet.index(low) + 1
+    classes = np.zeros(len(WORD), np.int16)  # 0: any character that no stem has
+    number_of = {char: i for i, char in enumerate(alphabet, 1)}
+    for code in np.flatnonzero(WORD).tolist():
+        classes[code] = number_of.get(chr(code).lower()[0], 0)
+    classes = classes[: np.flatnonzero(classes).max(initial=0) + 2]  # the last one stands for all beyond
 
     def closed(items: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-        out = set(items)
-        for node, spent in items:
-            if node and not spent:
-                out |= {(child, 1) for child in children[node].values()}  # a missing character
-        return frozenset((n, e) for n, e in out if not e or (n, 0) not in out)
+        least: dict[int, int] = {}
+        missing = {(child, 1 if node else 2) for node, spent in items if not spent for child in children[node].values()}
+        for node, spent in items | missing:
+            least[node] = min(spent, least.get(node, spent))
+        return frozenset(least.items())
 
     def matched(state: frozenset[tuple[int, int]]) -> tuple[int, int]:
         hits = [(e, ends[n]) for n, e in state if n in ends and (not e or len(terms[ends[n]]) >= FUZZY_LENGTH)]
@@ -104,12 +110,13 @@ def build_automaton(terms: list[str]) -> Automaton:
         for node, spent in state:
             if char in children[node]:
                 out.add((children[node][char], spent))
-            if node and not spent:
-                out.add((node, 1))  # one character too many
-                out |= {(child, 1) for child in children[node].values()}  # a wrong character
+            if not spent:
+                out |= {(child, 1 if node else 2) for child in children[node].values()}  # a wrong character
+                if node:
+                    out.add((node, 1))  # one character too many
         return closed(out)
 
-    start = frozenset({(0, 0)})
+    start = closed({(0, 0)})
     numbers: dict[tuple[frozenset[tuple[int, int]], tuple[int, int]], int] = {(frozenset(), (0, -1)): 0, (start, (0, -1)): 1}
     queue, rows = [(start, (0, -1))], [[0] * (len(alphabet) + 1)]
     while queue:
@@ -126,28 +133,35 @@ def build_automaton(terms: list[str]) -> Automaton:
                 queue.append((after, now))
             row.append(numbers[after, now])
         rows.append(row)
-    near = [max((whole[n] for n, e in state if e and n in whole), key=lambda t: (len(terms[t]), -t), default=-1) for state, _ in numbers]
+    near = [max(((e == 1, len(terms[whole[n]]), -whole[n]) for n, e in state if e and n in whole), default=(False, 0, 1)) for state, _ in numbers]
     return Automaton(
         classes, np.array(rows, np.int32),
         np.array([best[1] for _, best in numbers], np.int32), np.array([best[0] for _, best in numbers], np.int8),
-        np.array(near, np.int32), np.array([t >= 0 and len(terms[t]) > MIN_STEM for t in near]),
+        np.array([-t for _, _, t in near], np.int32), np.array([inner and length > MIN_STEM for inner, length, _ in near]),
     )
 
 
-def _word_table() -> np.ndarray:
-    return np.array([chr(c).isalnum() for c in range(0x3000)])
-
-
-WORD = _word_table()
+#: Per code point: whether it is part of a word, and whether a word may begin at it within others.
+#: All letters are below the table's end.
+WORD = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x40000)])
+ANYWHERE = np.zeros(len(WORD), bool)
+ANYWHERE[[ord(c) for c in regex.findall(_UNSPACED, "".join(map(chr, np.flatnonzero(WORD))))]] = True
 
 
 def find_terms(automaton: Automaton, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a text, given as code points, that match: their first character, stem and edits; and all word starts."""
-    codes = np.minimum(codes, 0x2FFF)
+    """Words of a text, given as code points, that match: their first character, stem and edits (0 or 1); and all word starts.
+
+    Where a script has no spaces between words, each character may start one.
+    """
+    codes = np.minimum(codes, len(WORD) - 1)
     inside = np.r_[False, WORD[codes], False]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    classes = automaton.classes[codes]
+    inner = np.flatnonzero(ANYWHERE[codes])
+    if len(inner):
+        starts = np.union1d(starts, inner)
+        ends = ends[np.searchsorted(ends, starts, "right")]
+    classes = automaton.classes[np.minimum(codes, len(automaton.classes) - 1)]
     state = np.ones(len(starts), np.int32)
     alive, at = np.arange(len(starts)), starts.copy()
     while len(alive):
@@ -158,10 +172,10 @@ def find_terms(automaton: Automaton, codes: np.ndarray) -> tuple[np.ndarray, np.
         if len(alive):  # states that only repeat themselves have said their last word
             alive = alive[~_final(automaton)[state[alive]]]
     term, edits = automaton.term[state], automaton.edits[state]
-    for i in np.flatnonzero((term < 0) & (automaton.near[state] >= 0)):
+    for i in np.flatnonzero((edits == 2) | (term < 0) & (automaton.near[state] >= 0)):
         word = "".join(map(chr, codes[starts[i] : ends[i]])).lower()
-        if word not in automaton.ordinary and (automaton.fuzzy[state[i]] or not word.isalpha()):
-            term[i], edits[i] = automaton.near[state[i]], 1
+        counts = word not in automaton.ordinary and (edits[i] == 2 or automaton.fuzzy[state[i]] or not word.isalpha())
+        term[i], edits[i] = (term[i] if edits[i] == 2 else automaton.near[state[i]]) if counts else -1, 1
     hit = np.flatnonzero(term >= 0)
     return starts[hit], term[hit], edits[hit], starts
 
@@ -173,20 +187,30 @@ def _final(automaton: Automaton) -> np.ndarray:
     return automaton._final
 
 
-def _quoted(text: str, start: int) -> bool:
-    """Whether the word at ``start`` is in quotation marks or near a word of reporting."""
-    line_start = text.rfind("\n", max(0, start - 1000), start) + 1 or max(0, start - 1000)
-    around = text[max(0, start - CONTEXT_CHARS) : start + CONTEXT_CHARS]
-    return sum(map(text[line_start:start].count, _QUOTES)) % 2 == 1 or bool(_REPORTED.search(around))
+def quoted(text: str, starts: list[int]) -> list[bool]:
+    """Whether each word, given by its start in ascending order, is in quotation marks or near a word of reporting.
+
+    Quotation marks are counted from the start of the line, however long it is.
+    """
+    out, at, marks = [], 0, 0
+    for start in starts:
+        line = text.rfind("\n", at, start) + 1
+        if line:
+            at, marks = line, 0
+        marks += sum(text.count(mark, at, start) for mark in _QUOTES)
+        at = start
+        around = text[max(0, start - CONTEXT_CHARS) : start + CONTEXT_CHARS]
+        out.append(marks % 2 == 1 or bool(_REPORTED.search(around)))
+    return out
 
 
 def hit_features(text: str, starts: list[int], terms: list[int], edits: list[int], word_starts: np.ndarray) -> list[float]:
     """The figures of ``HIT_FEATURES`` for one text with hits."""
     figures = dict.fromkeys(HIT_FEATURES, 0.0)
     order = np.searchsorted(word_starts, starts)
-    for i, (start, wrong) in enumerate(zip(starts, edits, strict=True)):
+    for i, (start, wrong, said) in enumerate(zip(starts, edits, quoted(text, starts), strict=True)):
         around = text[max(0, start - CONTEXT_CHARS) : start + CONTEXT_CHARS]
-        figures[("misspelled" if wrong else "exact") + "_quoted" * _quoted(text, start)] += 1
+        figures[("misspelled" if wrong else "exact") + "_quoted" * said] += 1
         figures["second_person"] += bool(_SECOND_PERSON.search(around))
         figures["dense"] += i > 0 and order[i] - order[i - 1] <= DENSE_WORDS
     figures["distinct"] = len(set(terms))
@@ -214,7 +238,7 @@ def features(automaton: Automaton, texts: pa.Array) -> np.ndarray:
 
 
 def split_quotations(text: str) -> list[str]:
-    """The words of a text outside and inside quotations, told apart as by ``_quoted``."""
+    """The words of a text outside and inside quotations, told apart as by ``quoted``."""
     spans = [m.span() for m in _QUOTATION.finditer(text)]
     spans += [(max(0, m.end() - CONTEXT_CHARS), m.start() + CONTEXT_CHARS + 1) for m in _REPORTED.finditer(text)]
     parts, at = ([], []), 0
@@ -233,44 +257,49 @@ def _split_quotations_column(texts: pa.Array) -> pa.Array:
     return pa.array([split_quotations(t.as_py() or "") for t in texts], pa.list_(pa.string()))
 
 
-def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
-    """Stems that labelled toxic texts use and clean ones do not, or only in quotations; at most ``max_terms``.
+def _words(text: Column) -> Column:
+    """Words of a text in lower case; in scripts without spaces, the next eight letters from each letter on."""
+    spaced = F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), lambda w: ~w.rlike("^" + _UNSPACED))
+    return F.concat(spaced, F.regexp_extract_all(text, F.lit(rf"(?=({_UNSPACED}[\p{{L}}\p{{M}}]{{0,7}}))"), 1))
+
+
+def learn_terms(sample: DataFrame) -> list[str]:
+    """Stems that labelled toxic texts use and clean ones do not, or only in quotations.
 
     ``sample`` has doc_id, text and toxic. A word counts once for each text, and each pair of it
     and the word that follows belongs to one text, so a passage copied into many texts speaks once.
     Words are then summed by their beginnings, which finds a stem whose endings vary.
     """
-    words = F.split(F.lower("part"), r"[^\p{L}]+")
+    least = F.when(F.col("word").rlike("^" + _DENSE), MIN_DENSE_STEM).otherwise(MIN_STEM)
     by_text = (
         sample.select("doc_id", "toxic", F.posexplode(_split_quotations_column("text")).alias("quoted", "part"))
-        .select("doc_id", "toxic", "quoted", words.alias("w"))
+        .select("doc_id", "toxic", "quoted", _words(F.col("part")).alias("w"))
         .select("doc_id", "toxic", "quoted", F.explode(F.arrays_zip(F.col("w").alias("word"), F.slice("w", F.lit(2), F.greatest(F.size("w"), F.lit(1))).alias("next"))).alias("p"))
         .select("doc_id", "toxic", "quoted", F.col("p.word").alias("word"), F.col("p.next").alias("next"))
-        .where((F.length("word") >= MIN_STEM) & (F.length("word") <= 40))
+        .where((F.length("word") >= least) & (F.length("word") <= 40))
         .groupBy("toxic", "word", "next").agg(F.min("doc_id").alias("doc_id"), F.min("quoted").alias("quoted"))
         .groupBy("toxic", "word", "doc_id").agg(F.min("quoted").alias("quoted"))
     )
     by_word = by_text.groupBy("toxic", "word").agg(F.count(F.lit(1)).alias("n"), F.sum(1 - F.col("quoted")).alias("plain"))
     uses = lambda label, count: F.sum(F.when(F.col("toxic") == label, F.col(count)).otherwise(0))
     stems = (
-        by_word.select("toxic", "n", "plain", F.explode(F.transform(F.sequence(F.lit(MIN_STEM), F.length("word")), lambda k: F.substring("word", F.lit(1), k))).alias("stem"))
+        by_word.select("toxic", "n", "plain", F.explode(F.transform(F.sequence(least, F.length("word")), lambda k: F.substring("word", F.lit(1), k))).alias("stem"))
         .groupBy("stem").agg(uses(1, "n").alias("toxic"), uses(0, "n").alias("clean"), uses(1, "plain").alias("toxic_plain"), uses(0, "plain").alias("clean_plain"))
     )
     size = sample.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).first()
     toxic, clean = size["toxic"] or 0, size["all"] - (size["toxic"] or 0)
     typical = lambda a, b: (F.col(a) >= LEAST_TEXTS) & (F.col(a) / max(toxic, 1) >= 20 * (F.col(b) + 0.5) / max(clean, 1))
-    found = (
-        stems.where(typical("toxic", "clean") | typical("toxic_plain", "clean_plain"))
-        .orderBy(F.desc("toxic"), "stem").limit(20 * max_terms).collect()
-    )
+    found = stems.where(typical("toxic", "clean") | typical("toxic_plain", "clean_plain")).collect()  # of a bounded sample
     support = {r["stem"]: r["toxic"] for r in found}
-    chosen: list[str] = []
+    longer: dict[str, int] = defaultdict(int)
+    for stem, n in support.items():
+        longer[stem[:-1]] = max(n, longer[stem[:-1]])
+    chosen: set[str] = set()
     for stem in sorted(support, key=len):
-        longer = [s for s in support if len(s) == len(stem) + 1 and s.startswith(stem)]
-        if any(stem.startswith(c) for c in chosen) or any(support[s] >= 0.9 * support[stem] for s in longer):
-            continue  # covered by a shorter stem, or only the beginning of a longer one
-        chosen.append(stem)
-    return sorted(chosen, key=lambda s: (-support[s], s))[:max_terms]
+        # left out: covered by a shorter stem, or only the beginning of a longer one
+        if not any(stem[:k] in chosen for k in range(1, len(stem))) and longer[stem] < 0.9 * support[stem]:
+            chosen.add(stem)
+    return sorted(chosen, key=lambda s: (-support[s], s))
 
 
 def ordinary_words(automaton: Automaton, sample: DataFrame) -> frozenset[str]:
@@ -281,9 +310,8 @@ def ordinary_words(automaton: Automaton, sample: DataFrame) -> frozenset[str]:
             found = set()
             for text in filter(None, batch.column(0).to_pylist()):
                 starts, _, edits, _ = find_terms(automaton, np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"))
-                for start in starts[edits > 0].tolist():
-                    if not _quoted(text, start):
-                        found.add("".join(takewhile(str.isalnum, text[start : start + 2 * FUZZY_LENGTH])).lower())
+                near = starts[edits > 0].tolist()
+                found |= {_WHOLE_WORD.match(text, start)[0].lower() for start, said in zip(near, quoted(text, near), strict=True) if not said}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
 
     words = sample.where("toxic = 0").select("text").mapInArrow(misspelled, "word string").distinct()
