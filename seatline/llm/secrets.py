@@ -1,7 +1,8 @@
 """Secrets in documents, told apart by how widely the same value is copied.
 
-A value that turns up with many owners and in many of their repositories is a
-published example; one that stays with few owners looks live.
+A value that turns up with many owners is a published example, and so is one that a
+few owners have in very many repositories. One that stays with one owner looks live,
+however many repositories of theirs hold it.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from seatline.llm.common import staged
 
-#: From this many owners, and as many repositories, a value counts as a published example.
+#: From this many owners, or from this many repositories of at least two owners, a value counts as a published example.
 EXAMPLE_OWNERS = 5
+EXAMPLE_REPOSITORIES = 20
 MASK = "[secret]"
 
 BASE_KINDS = ["assign", "access", "hex"]
@@ -69,8 +71,8 @@ def secrets_in(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(item))
 
 
-def examples(found: DataFrame, least: int = EXAMPLE_OWNERS) -> DataFrame:
-    """Hashes of values that at least ``least`` owners have in at least ``least`` repositories.
+def examples(found: DataFrame, owners: int = EXAMPLE_OWNERS, repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
+    """Hashes of values that at least ``owners`` owners have, or at least two in ``repositories`` repositories together.
 
     ``found`` has owner, repository and found. Equal uses are counted once before
     anything is gathered by value, so a value copied everywhere stays small.
@@ -79,14 +81,14 @@ def examples(found: DataFrame, least: int = EXAMPLE_OWNERS) -> DataFrame:
     return (
         uses.groupBy("hash", "owner").agg(F.count("repository").alias("repositories"))
         .groupBy("hash").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
-        .where((F.col("owners") >= least) & (F.col("repositories") >= least)).select("hash")
+        .where((F.col("owners") >= owners) | (F.col("owners") >= 2) & (F.col("repositories") >= repositories)).select("hash")
     )
 
 
-def live_spans(found: DataFrame, least: int = EXAMPLE_OWNERS) -> DataFrame:
+def live_spans(found: DataFrame) -> DataFrame:
     """(rid, live): per row with secrets, the spans whose value is not a published example."""
     spans = found.select("rid", F.explode("found").alias("span"))
-    live = spans.join(examples(found, least), F.col("span.hash") == F.col("hash"), "left_anti")
+    live = spans.join(examples(found), F.col("span.hash") == F.col("hash"), "left_anti")
     return live.groupBy("rid").agg(F.array_sort(F.collect_list("span")).alias("live"))  # bounded by one text
 
 
