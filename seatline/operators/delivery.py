@@ -281,7 +281,8 @@ def audit_deliveries(plans: DataFrame, attempts: DataFrame) -> DataFrame:
     pairs of attempts are formed; the counts are range-partitioned running sums,
     so a notification with a great many attempts is still split across tasks.
     """
-    a = attempts.join(plans.select("notification_id", "channels"), "notification_id")
+    a = attempts.select("notification_id", "channel", "ts", "sent_at", "result", "retryable")
+    a = a.join(plans.select("notification_id", "channels"), "notification_id").checkpoint()  # read by three branches
     per_n = a.groupBy("notification_id").agg(
         F.first("channels").alias("channels"),
         (F.count_if(F.col("result") == "SUCCESS") > 1).alias("second_success"),

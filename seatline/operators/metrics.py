@@ -61,35 +61,23 @@ def latencies(notifications: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def _with_all(df: DataFrame) -> DataFrame:
-    return df.unionByName(df.withColumn("kind", F.lit("ALL")))
-
-
-def _report(enq: DataFrame, suc: DataFrame, kinds: DataFrame) -> DataFrame:
-    out = kinds.join(enq, "kind", "left").join(suc, "kind", "left")
-    return out.select(
-        "kind", "enqueue_p95_ms", "enqueue_p99_ms", "success_p95_ms", "success_p99_ms",
-        (F.col("enqueue_p95_ms") < ENQUEUE_TARGET_MS).alias("enqueue_target_met"),
-    )
+    """Every row twice: with its own kind and with ALL."""
+    return df.withColumn("kind", F.explode(F.array("kind", F.lit("ALL"))))
 
 
 def latency_report(notifications: DataFrame, attempts: DataFrame) -> DataFrame:
     """Exact p95 and p99 of enqueue and first-success latency per kind and for ALL,
     and whether enqueue p95 is below 200 ms. Percentiles are found by numbering the
     sorted values across partitions, never by gathering a kind's values in one task."""
-    lat = _with_all(latencies(notifications, attempts))
-    kinds = lat.select("kind").distinct()
-    # both latencies in one column keyed by (kind, metric): one numbering pass for all four percentiles
-    stacked = lat.select("kind", F.lit("enqueue").alias("metric"), F.col("enqueue_ms").alias("ms")).unionByName(
-        lat.select("kind", F.lit("success").alias("metric"), F.col("success_ms").alias("ms"))
-    )
-    pct = exact_percentiles(stacked, ["kind", "metric"], "ms", [0.95, 0.99])
-    enq = pct.filter(F.col("metric") == "enqueue").select(
-        "kind", F.col("p95").alias("enqueue_p95_ms"), F.col("p99").alias("enqueue_p99_ms")
-    )
-    suc = pct.filter(F.col("metric") == "success").select(
-        "kind", F.col("p95").alias("success_p95_ms"), F.col("p99").alias("success_p99_ms")
-    )
-    return _report(enq, suc, kinds)
+    metrics = ["enqueue", "success"]
+    # both latencies in one column: a single pass over the data counts the values of all four percentiles
+    values = [F.struct(F.lit(m).alias("metric"), F.col(f"{m}_ms").alias("ms")) for m in metrics]
+    values.append(F.struct(F.lit("none").alias("metric"), F.lit(0.0).alias("ms")))  # keeps kinds that have neither latency
+    stacked = _with_all(latencies(notifications, attempts)).select("kind", F.explode(F.array(*values)).alias("v")).select("kind", "v.*")
+    found = exact_percentiles(stacked, ["kind", "metric"], "ms", [0.95, 0.99])
+    value = lambda m, p: F.max(F.when(F.col("metric") == m, F.col(p))).alias(f"{m}_{p}_ms")
+    report = found.groupBy("kind").agg(*[value(m, p) for m in metrics for p in ("p95", "p99")])
+    return report.withColumn("enqueue_target_met", F.col("enqueue_p95_ms") < ENQUEUE_TARGET_MS)
 
 
 def approx_latency_report(notifications: DataFrame, attempts: DataFrame, accuracy: int = 10000) -> DataFrame:

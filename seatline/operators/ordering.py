@@ -148,7 +148,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float
     vals = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_x"))
     hist = vals.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_sum(hist, keys, ["_x"], F.col("_c"), "_before")
-    counts = hist.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    counts = ranked.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     renamed = [f"_key_{k}" for k in keys]
 
     def holds(rank: Column) -> Column:

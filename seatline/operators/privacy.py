@@ -24,15 +24,17 @@ def export_subject_data(
 ) -> DataFrame:
     """Every stored record of each requesting user, one row per request and record, as JSON.
 
-    The user's notifications and preferences join on user_id; delivery attempts
-    join through the user's notification ids. Exact repeats appear once.
+    Rows of other users are dropped before repeats are removed, so the work follows the
+    requests, not the tables. Delivery attempts join through the user's notification ids.
     """
     req = requests.select("request_id", "user_id")
-    n = notifications.distinct()
-    mine = req.join(n, "user_id")
-    n_rec = _records(mine, "notifications", n.columns)
-    p_rec = _records(req.join(preferences.distinct(), "user_id"), "preferences", preferences.columns)
-    ids = mine.select("request_id", "user_id", "notification_id").distinct()
-    a = attempts.distinct()
-    a_rec = _records(ids.join(a, "notification_id"), "delivery_attempts", a.columns)
-    return n_rec.unionByName(p_rec).unionByName(a_rec)
+    asked = req.select("user_id").distinct()
+    n = notifications.join(asked, "user_id", "left_semi").distinct().checkpoint()  # read by three branches
+    p = preferences.join(asked, "user_id", "left_semi").distinct()
+    owners = n.select("user_id", "notification_id").distinct()
+    a = attempts.join(owners, "notification_id", "left_semi").distinct()
+    return (
+        _records(req.join(n, "user_id"), "notifications", notifications.columns)
+        .unionByName(_records(req.join(p, "user_id"), "preferences", preferences.columns))
+        .unionByName(_records(a.join(owners, "notification_id").join(req, "user_id"), "delivery_attempts", attempts.columns))
+    )

@@ -185,6 +185,6 @@ def export_subject_data(spark: SparkSession, location: str) -> DataFrame:
     recs = privacy.export_subject_data(
         read_table(spark, location, "subject_requests"), _n(spark, location), _p(spark, location), _a(spark, location)
     )
-    recs.write.mode("errorifexists").partitionBy("request_id").json(out + "/exports")
+    recs.hint("rebalance", F.col("request_id")).write.mode("errorifexists").partitionBy("request_id").json(out + "/exports")
     written = spark.read.schema("user_id BIGINT, source STRING, record STRING, request_id BIGINT").json(out + "/exports")
     return written.select("request_id", "user_id", "source", "record")

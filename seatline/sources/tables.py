@@ -21,10 +21,6 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return reader.parquet(table_path(location, name))
 
 
-def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, location, n) for n in names]
-
-
 def write_table(df: DataFrame, location: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as table ``name`` below ``location`` and return its path.
 

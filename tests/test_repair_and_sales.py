@@ -167,3 +167,12 @@ def test_provider_load_of_attempts_without_duration(spark):
     attempts = spark.createDataFrame(rows, "provider string, sent_at timestamp, ts timestamp, result string")
     got = {(r.provider, r.load): (r.attempts, r.failures, r.p95_ms) for r in metrics.provider_limits(attempts).collect()}
     assert got == {("p", 1): (1, 0, 4000.0), ("p", 2): (3, 2, 1000.0), ("q", 1): (1, 0, 2000.0)}
+
+
+def test_latency_report_keeps_kinds_without_latencies(spark):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, "A", at, at + dt.timedelta(milliseconds=250)), (2, "B", at, None)]
+    sent = spark.createDataFrame(rows, "notification_id bigint, kind string, accepted_at timestamp, enqueued_at timestamp")
+    attempts = spark.createDataFrame([], "notification_id bigint, channel string, ts timestamp, result string")
+    got = {r.kind: tuple(r)[1:] for r in metrics.latency_report(sent, attempts).collect()}
+    assert got == {"A": (250.0, 250.0, None, None, False), "ALL": (250.0, 250.0, None, None, False), "B": (None,) * 5}
