@@ -1,7 +1,11 @@
-"""Personal-data retention and subject export."""
+"""Personal-data retention, subject export and pseudonyms."""
 
 from __future__ import annotations
 
+import hashlib
+import hmac
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +42,21 @@ def export_subject_data(
         .unionByName(_records(req.join(p, "user_id"), "preferences", preferences.columns))
         .unionByName(_records(a.join(owners, "notification_id").join(req, "user_id"), "delivery_attempts", attempts.columns))
     )
+
+
+def with_person(df: DataFrame, secret: str) -> DataFrame:
+    """``df`` with a column person in place of passenger_name and passenger_email.
+
+    The person is a keyed hash (HMAC-SHA256) of the email, without the white space around it
+    and with ASCII letters in lower case; null where nothing is left of it. The hash runs
+    in Python so that the secret never stands in a query plan, which Spark writes to its event log.
+    """
+    key = secret.encode()
+
+    @F.pandas_udf("string")
+    def person(emails: pd.Series) -> pd.Series:
+        plain = [e.encode().strip(b" \t\r\n").lower() if e is not None else b"" for e in emails]
+        return pd.Series([hmac.new(key, e, hashlib.sha256).hexdigest() if e else None for e in plain], dtype=object)
+
+    named = [person("passenger_email").alias("person") if c == "passenger_email" else F.col(c) for c in df.columns]
+    return df.select(named).drop("passenger_name")

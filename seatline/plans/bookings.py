@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatline.operators import bookings as ops
-from seatline.operators import metrics
+from seatline.operators import metrics, privacy
+from seatline.operators.ingest import decode_booking_posts
 from seatline.session import new_run_dir, use_utc
-from seatline.sources.tables import read_table
+from seatline.sources.tables import read_table, table_path, write_table
+
+SECRET_VARIABLE = "SEATLINE_PSEUDONYM_SECRET"
 
 
 def booking_view(spark: SparkSession, location: str) -> DataFrame:
@@ -63,3 +69,31 @@ def approx_heavy_flights(spark: SparkSession, location: str) -> DataFrame:
     """Flights drawing at least one percent of all create requests, with their approximate share."""
     use_utc(spark)
     return metrics.approx_heavy_flights(read_table(spark, location, "booking_commands"))
+
+
+def pseudonymize_bookings_to(spark: SparkSession, location: str, out: str, secret: str) -> DataFrame:
+    """Write the three booking tables to ``out`` with a pseudonym in place of name and email; return who booked what."""
+    tables = {
+        "bookings": (read_table(spark, location, "bookings"), "id", "seats"),
+        "booking_commands": (read_table(spark, location, "booking_commands").dropDuplicates(["seq"]), "seq", "seat_count"),
+        "booking_posts": (decode_booking_posts(read_table(spark, location, "booking_posts")).drop("body"), "request_id", "seat_count"),
+    }
+    rows = None
+    for name, (table, row_id, seats) in tables.items():
+        write_table(privacy.with_person(table, secret), out, name)
+        written = spark.read.parquet(table_path(out, name)).select(
+            F.lit(name).alias("source"), F.col(row_id).alias("row_id"), "person", "flight_id", F.col(seats).alias("seats")
+        )
+        rows = written if rows is None else rows.unionByName(written)
+    return rows
+
+
+def pseudonymize_bookings(spark: SparkSession, location: str) -> DataFrame:
+    """A copy of all booking data for analysts in which a pseudonym stands for each passenger.
+
+    The environment variable SEATLINE_PSEUDONYM_SECRET of the driver process keeps pseudonyms
+    equal across runs. Without it each run draws a secret and forgets it.
+    """
+    use_utc(spark)
+    secret = os.environ.get(SECRET_VARIABLE) or secrets.token_hex(32)
+    return pseudonymize_bookings_to(spark, location, new_run_dir(spark, "pseudonymize_bookings"), secret)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from seatline.operators import flights as ops
+from seatline.operators import journeys
 from seatline.session import new_run_dir, use_utc
 from seatline.sources.tables import read_table
 
@@ -42,6 +43,12 @@ def search_flights_batch(spark: SparkSession, location: str) -> DataFrame:
     return ops.search_flights_batch(read_table(spark, location, "searches"), read_table(spark, location, "flights"))
 
 
+def plan_journeys(spark: SparkSession, location: str) -> DataFrame:
+    """Answer every search with the journey that arrives first, direct or with connections."""
+    use_utc(spark)
+    return journeys.plan_journeys(read_table(spark, location, "searches"), read_table(spark, location, "flights"))
+
+
 def search_demand_by_route(spark: SparkSession, location: str) -> DataFrame:
     """Searches against offer per searched route and date."""
     use_utc(spark)

@@ -14,6 +14,7 @@ MODULES = [
     "seatline.plans.delivery",
     "seatline.plans.calls",
     "seatline.plans.inventory",
+    "seatline.plans.marketplace",
 ]
 
 
