@@ -3,14 +3,16 @@
 What a traveller reaches depends only on the flight taken first, so journeys are planned
 once per flight and destination, not per search. Round k finds the best journeys of at
 most k flights: each flight looks up the best journey, of the round before, that starts
-where it lands and late enough. Flights and lookups of an airport stand in one line by
-time, and a running maximum over it, split across tasks for busy airports, answers them
-all. The rounds end when one changes nothing. Searches are answered by the same lookup.
+where it lands and late enough. For each destination, flights and lookups of an airport
+stand in one line by time, and a running maximum over it answers them all: even the
+busiest airport is spread over as many tasks as there are destinations. The rounds end when one
+changes nothing. Searches are answered in the same way, but their lines, which may be
+long for a popular route, are themselves split across tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatline.operators.ordering import running_max
@@ -27,13 +29,14 @@ def _journey(arrives: Column, flights: Column, ids: Column) -> Column:
     return F.struct((-arrives).alias("early"), (-flights).alias("few"), ids.alias("ids"))
 
 
-def _look_up(journeys: DataFrame, asks: DataFrame, keys: list[str]) -> DataFrame:
-    """``asks`` (keys, at, ask) with the best of the ``journeys`` (keys, at, journey) that start at that time
-    or later; asks without one are left out."""
-    line = journeys.select(*keys, "at", "journey").unionByName(asks.select(*keys, "at", "ask"), allowMissingColumns=True)
-    latest_first = [F.col("at").desc(), F.col("ask").asc_nulls_first()]
-    best = running_max(line, keys, latest_first, F.col("journey"), "best")
-    return best.filter(F.col("ask").isNotNull() & F.col("best").isNotNull()).select(*keys, "ask", "best")
+def _latest_first() -> list[Column]:
+    return [F.col("at").desc(), F.col("ask").asc_nulls_first()]
+
+
+def _line(journeys: DataFrame, asks: DataFrame, keys: list[str]) -> DataFrame:
+    """``journeys`` (keys, at, journey) and ``asks`` (keys, at, ask) in one table; sorted by
+    ``_latest_first``, the journeys an ask may take come before it."""
+    return journeys.select(*keys, "at", "journey").unionByName(asks.select(*keys, "at", "ask"), allowMissingColumns=True)
 
 
 def journeys_by_first_flight(flights: DataFrame) -> DataFrame:
@@ -45,6 +48,7 @@ def journeys_by_first_flight(flights: DataFrame) -> DataFrame:
     direct = usable.select("origin", F.col("destination").alias("to"), "at", "day", _journey(F.col("arrives"), F.lit(1), F.array("id")).alias("journey"))
     lands = usable.select(F.col("destination").alias("origin"), (F.col("arrives") + CONNECTION_US).alias("at"),
                           F.struct("id", "origin", F.col("at").alias("departs"), "day").alias("ask"))
+    so_far = Window.partitionBy("origin", "to").orderBy(*_latest_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     best, before = direct, None
     while True:
         total = F.sum(F.col("journey.early").cast("decimal(38,0)"))
@@ -53,9 +57,10 @@ def journeys_by_first_flight(flights: DataFrame) -> DataFrame:
         if state == before:
             return best
         before = state
-        onward = best.select("origin", "to").distinct()
-        asks = lands.join(onward, "origin").filter("to != origin")
-        through = _look_up(best, asks, ["origin", "to"]).select(
+        reached = best.select("origin", "to").distinct()
+        asks = lands.join(reached, "origin").filter("to != origin")
+        onward = _line(best, asks, ["origin", "to"]).withColumn("best", F.max("journey").over(so_far))
+        through = onward.filter("ask IS NOT NULL AND best IS NOT NULL").select(
             F.col("ask.origin").alias("origin"), "to", F.col("ask.departs").alias("at"), F.col("ask.day").alias("day"),
             _journey(-F.col("best.early"), 1 - F.col("best.few"), F.concat(F.array("ask.id"), "best.ids")).alias("journey"),
         )
@@ -72,7 +77,9 @@ def plan_journeys(searches: DataFrame, flights: DataFrame) -> DataFrame:
     any_day = by_flight.withColumn("day", F.lit(None).cast("date"))
     asks = searches.select("origin", F.col("destination").alias("to"), F.col("date").alias("day"), (F.unix_micros("ts") + 1).alias("at"),
                            F.col("search_id").alias("ask"))
-    found = _look_up(by_flight.unionByName(any_day), asks, ["origin", "to", "day"]).select(F.col("ask").alias("search_id"), "best")
+    keys = ["origin", "to", "day"]
+    found = running_max(_line(by_flight.unionByName(any_day), asks, keys), keys, _latest_first(), F.col("journey"), "best")
+    found = found.filter(F.col("ask").isNotNull()).select(F.col("ask").alias("search_id"), "best")
     return searches.select("search_id").join(found, "search_id", "left").select(
         "search_id", F.timestamp_micros(-F.col("best.early")).cast("timestamp_ntz").alias("arrival_time"),
         (-F.col("best.few")).cast("int").alias("flights"), F.col("best.ids").alias("flight_ids"),
