@@ -467,6 +467,12 @@ def apply_cancels(
     return Outcome(result, new_flights, new_holds, new_bookings)
 
 
+def _only(table: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is in the one column of ``keys``."""
+    wanted = keys.toDF("_wanted")
+    return table.withColumn("_key", key).join(wanted, F.col("_key") == F.col("_wanted"), "left_semi").drop("_key")
+
+
 def apply_requests(
     requests: DataFrame,
     flights: DataFrame,
@@ -476,6 +482,7 @@ def apply_requests(
     persist,
     hold_snapshot: DataFrame | None = None,
     creates_only: bool = False,
+    changes_only: bool = False,
 ) -> Outcome:
     """Apply CREATE and CANCEL requests (seq, ts, op, booking_id, flight_id, passenger_name,
     passenger_email, seat_count) in seq order and derive the new tables.
@@ -484,7 +491,8 @@ def apply_requests(
     result feeds several tables, so it is written once. ``hold_snapshot``, when
     given, is the hold table to extend instead of ``holds`` (``holds`` then only
     answers whether a hold exists). ``creates_only`` says that no request is a
-    CANCEL, which lets a busy flight's requests spread over tasks.
+    CANCEL, which lets a busy flight's requests spread over tasks. With ``changes_only`` the
+    new tables hold only the rows that are new or may have changed.
     """
     classified = _classify_creates(requests, flights, rules)
     is_create = F.coalesce(F.col("op") == "CREATE", F.lit(False))
@@ -526,6 +534,15 @@ def apply_requests(
         "outcomes",
     )
 
+    base_holds = hold_snapshot if hold_snapshot is not None else holds
+    max_hold = base_holds.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    if changes_only:
+        flights = _only(flights, F.col("id"), folded.filter("delta != 0").select("flight"))
+        base_holds = _only(base_holds, decimal_text_key("booking_id"), result.filter(F.col("outcome") == rules.released).select("booking_id"))
+        if bookings is not None:
+            decided = result.filter((F.col("outcome") == "CONFIRMED") | ((F.col("op") == "CANCEL") & (F.col("outcome") != "BOOKING_NOT_FOUND")))
+            bookings = _only(bookings, F.col("id"), decided.select("booking_id"))
+
     # flights: opening seats plus the net change the fold recorded per flight
     new_flights = flights_after(flights, folded.select("flight", "delta"))
 
@@ -533,10 +550,8 @@ def apply_requests(
     releases = result.filter(F.col("outcome") == rules.released).groupBy("booking_id").agg(
         F.max("seq").alias("_last_release")
     )
-    base_holds = hold_snapshot if hold_snapshot is not None else holds
     old = _holds_after(base_holds, releases.select("booking_id"))
     grants = result.filter(F.col("outcome") == rules.granted)
-    max_hold = base_holds.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = ordered_position(grants.select("seq"), [], ["seq"], "_k").withColumn("hold_id", max_hold + F.col("_k"))
     new_holds = (
         grants.join(numbered, "seq")

@@ -108,9 +108,10 @@ def create_bookings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def replay_commands(spark: SparkSession, commands: DataFrame, flights: DataFrame, holds: DataFrame,
-                    bookings: DataFrame, out: str) -> DataFrame:
-    """Replay creates and cancels in seq order on one state and write the three new tables to ``out``."""
-    res = inv.apply_requests(commands, flights, holds, bookings, inv.BOOKING_API, persister(spark, out))
+                    bookings: DataFrame, out: str, changes_only: bool = False) -> DataFrame:
+    """Replay creates and cancels in seq order on one state and write the three new tables, or only their
+    changed rows, to ``out``."""
+    res = inv.apply_requests(commands, flights, holds, bookings, inv.BOOKING_API, persister(spark, out), changes_only=changes_only)
     _write_state(res, out)
     return res.requests
 
@@ -306,50 +307,68 @@ def _commands_by_day(spark: SparkSession, location: str, out: str) -> DataFrame:
     return spark.read.schema(schema).parquet(attempt)
 
 
+def _after_days(spark: SparkSession, table: DataFrame, name: str, attempts: list[str]) -> DataFrame:
+    """``table`` with the latest of the rows that the given days wrote for each id in place of its own."""
+    if not attempts:
+        return table
+    day = F.regexp_extract("_metadata.file_path", "/day=([0-9-]+)/", 1)
+    changes = spark.read.schema(table.schema).parquet(*[table_path(a, name) for a in attempts])
+    latest = changes.groupBy("id").agg(F.max_by(F.struct(*table.columns), day).alias("_row")).select("_row.*")
+    return table.join(latest.select("id"), "id", "left_anti").unionByName(latest)
+
+
 def replay_days(spark: SparkSession, location: str, out: str, stop_after: int | None = None) -> DataFrame:
     """Apply the command log one UTC day at a time below ``out``.
 
-    Day d starts from the tables written for the day before (the given tables for
-    the first day). A day is complete once its marker is written, after its
-    three tables and summary; a rerun over the same ``out`` reuses complete days
-    and resumes at the first incomplete one, writing that day to a fresh attempt
-    folder so a half-written attempt is never read. ``stop_after`` stops after
-    that many newly written days (to exercise resuming).
+    A day writes only the rows of the three tables that it changed or added. The next
+    day starts from the given tables with the latest row of every id. A day is complete once
+    its marker is written, after its rows and summary; a rerun over the same ``out``
+    reuses complete days and resumes at the first incomplete one, writing that day to a
+    fresh attempt folder so a half-written attempt is never read. After the last
+    day the three whole tables are written below ``out``/final. ``stop_after`` stops after that many newly
+    written days (to exercise resuming).
     """
     cmds = _commands_by_day(spark, location, out)
     days = sorted(r["day"] for r in cmds.select("day").distinct().collect())
-    flights, holds, bookings = _state(spark, location)
-    summaries = []
+    names = ["flights", "seat_reservations", "bookings"]
+    opening = dict(zip(names, _state(spark, location), strict=True))
+    attempts: list[str] = []
+
+    def state() -> list[DataFrame]:
+        return [_after_days(spark, opening[name], name, attempts) for name in names]
+
     written = 0
     for day in days:
         day_dir = f"{out}/day={day.isoformat()}"
         attempt = _finished(spark, day_dir)
-        if attempt is None:
-            if stop_after is not None and written >= stop_after:
-                break
-            attempt = f"{day_dir}/attempt-{uuid.uuid4().hex[:8]}"
-            req = replay_commands(spark, cmds.filter(F.col("day") == F.lit(day)).drop("day"),
-                                  flights, holds, bookings, attempt)
-            new_flights = spark.read.parquet(table_path(attempt, "flights"))
-            summary = req.agg(
-                F.count(F.lit(1)).alias("commands"),
-                F.count_if(F.col("outcome") == "CONFIRMED").alias("confirmed"),
-                F.count_if(F.col("outcome") == "CANCELLED").alias("cancelled"),
-            ).select(
-                F.lit(day).alias("day"), "commands", "confirmed", "cancelled",
-                new_flights.agg(F.sum("available_seats").cast("bigint")).scalar().alias("free_seats"),
-            )
-            write_table(summary, attempt, "summary")
-            _finish(spark, day_dir, attempt)
-            written += 1
-        flights = spark.read.parquet(table_path(attempt, "flights"))
-        holds = spark.read.parquet(table_path(attempt, "seat_reservations"))
-        bookings = spark.read.parquet(table_path(attempt, "bookings"))
-        summaries.append(spark.read.parquet(table_path(attempt, "summary")))
-    result = summaries[0]
-    for s in summaries[1:]:
-        result = result.unionByName(s)
-    return result
+        if attempt is not None:
+            attempts.append(attempt)
+            continue
+        if written == stop_after:
+            break
+        attempt = f"{day_dir}/attempt-{uuid.uuid4().hex[:8]}"
+        req = replay_commands(spark, cmds.filter(F.col("day") == F.lit(day)).drop("day"), *state(), attempt, changes_only=True)
+        attempts.append(attempt)
+        summary = req.agg(
+            F.count(F.lit(1)).alias("commands"),
+            F.count_if(F.col("outcome") == "CONFIRMED").alias("confirmed"),
+            F.count_if(F.col("outcome") == "CANCELLED").alias("cancelled"),
+        ).select(
+            F.lit(day).alias("day"), "commands", "confirmed", "cancelled",
+            state()[0].agg(F.sum("available_seats").cast("bigint")).scalar().alias("free_seats"),
+        )
+        write_table(summary, attempt, "summary")
+        _finish(spark, day_dir, attempt)
+        written += 1
+    if len(attempts) == len(days) and _finished(spark, f"{out}/final") is None:
+        final = f"{out}/final/attempt-{uuid.uuid4().hex[:8]}"
+        for name, table in zip(names, state(), strict=True):
+            write_table(table, final, name)
+        _finish(spark, f"{out}/final", final)
+    schema = "day DATE, commands BIGINT, confirmed BIGINT, cancelled BIGINT, free_seats BIGINT"
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[table_path(a, "summary") for a in attempts])
 
 
 def inputs_version(tables: list[DataFrame]) -> str:

@@ -145,6 +145,25 @@ def test_day_batches_equal_one_replay_and_resume(spark, sf001, tmp_path):
     assert again == days
 
 
+def test_days_write_changes_and_end_with_the_tables_of_one_replay(spark, sf001, tmp_path):
+    location, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for name in ["flights", "seat_reservations", "bookings", "booking_commands"]:
+        table = read_table(spark, sf001, name)
+        table = table.filter("ts < '2026-03-04'") if name == "booking_commands" else table
+        table.write.parquet(f"{location}/{name}.parquet")
+    assert jobs.replay_days(spark, location, out, stop_after=1).count() == 1
+    assert jobs.replay_days(spark, location, out).count() == 3
+    whole = str(tmp_path / "whole")
+    tables = [read_table(spark, location, name) for name in ["flights", "seat_reservations", "bookings"]]
+    jobs.replay_commands(spark, read_table(spark, location, "booking_commands").dropDuplicates(["seq"]), *tables, whole)
+    [final] = (tmp_path / "out" / "final").glob("attempt-*")
+    for name, before in zip(["flights", "seat_reservations", "bookings"], tables, strict=True):
+        got, want = (read_table(spark, str(folder), name) for folder in (final, whole))
+        assert got.count() == want.count() and not got.exceptAll(want).count()
+        for day in (tmp_path / "out").glob("day=*/attempt-*"):
+            assert read_table(spark, str(day), name).count() < before.count()
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_reconcile_after_replay_counts_both_snapshots(spark, request, which):
     """Before counts come from the opening tables, after counts from the tables the replay
