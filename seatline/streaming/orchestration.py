@@ -2,7 +2,8 @@
 
 Each notification has a state of its own, so the two streams may run at any pace
 against each other: results wait for their notification, and are then taken in the
-order of their table. Nothing depends on clocks or watermarks. A run ends with the
+order of their table. The states of many notifications are kept and updated together, as a call
+for each would cost far more than its work. Nothing depends on clocks or watermarks. A run ends with the
 input that is there; the next run over the same folder goes on from its checkpoint
 with whatever has arrived since, and never repeats a command.
 """
@@ -20,10 +21,10 @@ from pyspark.sql.streaming.state import GroupState
 from seatline.operators import delivery
 from seatline.session import new_run_dir, use_utc
 from seatline.sources.tables import read_table
-from seatline.streaming.core import POSITION, file_sink, read_stream, run_available
+from seatline.streaming.core import POSITION, file_sink, read_stream, run_available, state_group
 
 COMMANDS = "notification_id bigint, channel string, attempt_num int, asked_at timestamp"
-_ASKED = "notification_id bigint, channel string, attempt_num int, asked_us bigint"
+_ASKED = "notification string, channel string, attempt_num int, asked_us bigint"
 _RESULT = ["channel", "attempt_num", "result", "retryable", "at_us"]
 
 
@@ -44,10 +45,13 @@ class Delivery:
         self.failures: dict[str, int] = doc.get("failures", {})
         self.asked: list[list] = doc.get("asked", [])
 
-    def to_json(self) -> str:
+    def doc(self) -> dict:
         if self.over:
-            return json.dumps({"over": True})
-        return json.dumps({k: v for k, v in vars(self).items() if v and k != "max_attempts"})
+            return {"over": True}
+        return {k: v for k, v in vars(self).items() if v and k != "max_attempts"}
+
+    def to_json(self) -> str:
+        return json.dumps(self.doc())
 
     def accept(self, plan: list[str] | None, at: int) -> Iterator[tuple[str, int, int]]:
         """Take up the notification; a second copy changes nothing. Without a plan nothing is ever asked."""
@@ -93,18 +97,24 @@ class Delivery:
 
 def _step(max_attempts: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        one = Delivery(json.loads(state.get[0]) if state.exists else None, max_attempts)
+        docs = json.loads(state.get[0]) if state.exists else {}
+        touched: dict[str, Delivery] = {}
         events = pd.concat(list(batches)).sort_values(["is_result", "file", "row"])
-        asked: list[tuple[str, int, int]] = []
-        for is_result, plan, at, *result in events[["is_result", "channels", "at_us", *_RESULT[:4]]].itertuples(index=False, name=None):
+        asked: list[tuple[str, str, int, int]] = []
+        for name, is_result, plan, at, *result in events[["notification", "is_result", "channels", "at_us", *_RESULT[:4]]].itertuples(index=False, name=None):
+            one = touched.get(name)
+            if one is None:
+                one = touched[name] = Delivery(docs.get(name), max_attempts)
             if is_result:
                 channel, attempt, outcome, retryable = result
-                asked += one.hear(channel, int(attempt), outcome, bool(retryable), int(at))
+                new = one.hear(channel, int(attempt), outcome, bool(retryable), int(at))
             else:
-                asked += one.accept(None if plan is None else list(plan), int(at))
-        state.update((one.to_json(),))
+                new = one.accept(None if plan is None else list(plan), int(at))
+            asked += [(name, *command) for command in new]
+        docs.update((name, one.doc()) for name, one in touched.items())
+        state.update((json.dumps(docs),))
         if asked:
-            yield pd.DataFrame([(key[0], *a) for a in asked], columns=["notification_id", "channel", "attempt_num", "asked_us"])
+            yield pd.DataFrame(asked, columns=["notification", "channel", "attempt_num", "asked_us"])
 
     return step
 
@@ -127,9 +137,12 @@ def orchestrate_deliveries_to(
     )
     commands = (
         accepted.unionByName(heard, allowMissingColumns=True)
-        .groupBy("notification_id")
-        .applyInPandasWithState(_step(max_attempts), _ASKED, "doc string", "append", "NoTimeout")
-        .select("notification_id", "channel", "attempt_num", F.timestamp_micros("asked_us").alias("asked_at"))
+        .withColumn("notification", F.coalesce(F.col("notification_id").cast("string"), F.lit("")))
+        .drop("notification_id")
+        .withColumn("_group", state_group("notification"))
+        .groupBy("_group")
+        .applyInPandasWithState(_step(max_attempts), _ASKED, "docs string", "append", "NoTimeout")
+        .select(F.nullif("notification", F.lit("")).cast("bigint").alias("notification_id"), "channel", "attempt_num", F.timestamp_micros("asked_us").alias("asked_at"))
     )
     run_available(file_sink(commands, f"{base}/commands", f"{base}/checkpoint", ["channel"]))
     return spark.read.schema(COMMANDS).parquet(f"{base}/commands").select("notification_id", "channel", "attempt_num", "asked_at")
