@@ -2,12 +2,14 @@
 
 import datetime as dt
 import random
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from seatline.operators import delivery
 from seatline.schemas import TABLES
+from seatline.streaming.jobs import stream_delivery_state_to
 from seatline.streaming.orchestration import Delivery, orchestrate_deliveries, orchestrate_deliveries_to
 from tests.compare import duck
 
@@ -103,3 +105,20 @@ def test_failures_lead_from_retries_to_the_next_channel():
     assert list(one.hear("sms", 1, "FAIL", True, 8)) == []  # off the plan: email was asked for already
     assert list(one.hear("email", 1, "SUCCESS", True, 9)) == [] and one.to_json() == '{"over": true}'
     assert list(one.hear("email", 2, "FAIL", True, 10)) == []
+
+
+def _states(spark, run, tmp_path):
+    """How many states a stream keeps for 3000 notifications."""
+    notes = [{"notification_id": i, "correlation_id": str(i), "user_id": i, "kind": "SERVICE", "accepted_at": T0} for i in range(3000)]
+    for name, rows in (("notifications", notes), ("delivery_attempts", []), ("preferences", [])):
+        _write(spark, tmp_path / "in", name, 0, rows)
+    run(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    return spark.read.format("statestore").load(str(tmp_path / "out" / "checkpoint")).count()
+
+
+def test_commands_keep_the_states_of_many_notifications_together(spark, tmp_path):
+    assert 0 < _states(spark, orchestrate_deliveries_to, tmp_path) <= 1024
+
+
+def test_delivery_states_keep_many_notifications_together(spark, tmp_path):
+    assert 0 < _states(spark, partial(stream_delivery_state_to, close=False), tmp_path) <= 1024
