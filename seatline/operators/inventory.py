@@ -14,9 +14,9 @@ another flight), so flights linked through such bookings form a component
 (``min_label_components``); components are disjoint, so each is folded
 independently. Cancels alone need no fold (``apply_cancels``). Rows are hash-partitioned by component and sorted by
 (component, seq); ``mapInPandas`` walks each partition's Arrow batches in order
-and keeps only the state of the current component in memory; a booking's state
-is dropped after its last request, so memory follows the bookings still open,
-not every booking the component has seen.
+and keeps only the state of the current component in memory. A booking is
+remembered only once a request has changed it and until its last request, so memory
+follows the seats that were granted, not every booking that has asked.
 """
 
 from __future__ import annotations
@@ -255,7 +255,6 @@ def _fold_function(rules: Rules):
                     st = [active0[i], has0[i], h, hs[i]]
                     if h != NO_ID and h not in seats:
                         seats[h] = hopen[i]
-                    books[b] = st
                 if k == CANDIDATE:
                     f = fl[i]
                     free = seats.get(f, fopen[i])
@@ -274,6 +273,7 @@ def _fold_function(rules: Rules):
                         st[1] = True
                         st[2] = f
                         st[3] = need[i]
+                        books[b] = st
                         outcome[i] = granted
                         left[i] = free
                         flight[i] = f
@@ -284,6 +284,7 @@ def _fold_function(rules: Rules):
                         outcome[i] = "BOOKING_NOT_FOUND"
                     elif st[0]:
                         st[0] = False
+                        books[b] = st
                         outcome[i] = released
                         delta[i] = st[3]
                         if st[2] != NO_ID:
@@ -295,7 +296,7 @@ def _fold_function(rules: Rules):
                         outcome[i] = "NO_ACTIVE_RESERVATION"
                 if seq[i] == last[i]:
                     # the booking has no later request: its state is never read again
-                    del books[b]
+                    books.pop(b, None)
             yield pd.DataFrame(
                 {
                     "seq": seq,

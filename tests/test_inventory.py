@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 import random
+import tracemalloc
 
 import pandas as pd
 import pytest
@@ -257,3 +258,21 @@ def test_a_busy_flight_leaves_few_requests_to_fold(spark, tmp_path, rules):
     assert {r.seq: (r.outcome, r.seats_left) for r in got.requests.collect()} == want
     assert {r.id: r.available_seats for r in got.flights.collect()} == state.free
     assert spark.read.parquet(str(tmp_path / "requests_that_can_fit")).count() < 1200
+
+
+def test_bookings_that_got_nothing_are_not_remembered():
+    def batches(n=40, size=2000):
+        for i in range(n):  # sold out for all, and every booking asks again much later
+            ids = range(i * size, (i + 1) * size)
+            yield pd.DataFrame({"comp": 1, "seq": ids, "kind": inv.CANDIDATE, "b": ids, "f": 1, "need": 2, "zero": False, "fopen": 1, "active0": False,
+                                "has0": False, "hf": inv.NO_ID, "hs": 0, "hopen": 0, "last_seq": 10**9})
+
+    fold = inv._fold_function(inv.BOOKING_API)(batches())
+    tracemalloc.start()
+    next(fold)
+    before = tracemalloc.get_traced_memory()[0]
+    for out in fold:
+        assert (out["fold_outcome"] == "SOLD_OUT").all()
+        grown = tracemalloc.get_traced_memory()[0] - before
+    tracemalloc.stop()
+    assert grown < 4_000_000
