@@ -503,8 +503,7 @@ def apply_requests(
         return F.when(is_create, F.col(name)).otherwise(F.lit(None).cast(dtype)).alias(name)
 
     ev = classified.select(
-        "seq", "ts", "op", F.col("booking_id").alias("b"), "flight_id", "passenger_name", "passenger_email",
-        "seat_count", create_only("fid", "bigint"), create_only("fprice", "bigint"),
+        "seq", F.col("booking_id").alias("b"), create_only("fid", "bigint"), create_only("fprice", "bigint"),
         F.when(is_create, F.col("static")).when(is_cancel, F.lit(None).cast("string"))
         .otherwise(F.lit("UNKNOWN_OP")).alias("static"),
         F.when(is_create, F.col("kind")).when(is_cancel, F.lit(CANCEL)).otherwise(F.lit(STATIC)).alias("kind"),
@@ -513,7 +512,9 @@ def apply_requests(
     ev = persist(_with_snapshot(ev, _booking_snapshot(holds, bookings, flights)), "requests_classified")
 
     folded = persist(grant_creates(ev, rules, persist) if creates_only else fold_requests(ev, rules), "fold")
-    res = ev.join(folded, "seq", "left")
+    # names and addresses are the widest part of a request, so they join only its outcome
+    res = requests.select("seq", "ts", "op", "flight_id", "passenger_name", "passenger_email", "seat_count", F.col("booking_id").alias("b"))
+    res = res.join(ev.drop("b"), "seq", "left").join(folded, "seq", "left")
     outcome = F.coalesce(F.col("fold_outcome"), F.col("static"))
     if rules.reserve_call:
         first_grant = folded.filter(F.col("fold_outcome") == rules.granted).join(ev.select("seq", "b"), "seq")
@@ -581,16 +582,15 @@ def apply_requests(
 def _bookings_after(bookings: DataFrame, result: DataFrame) -> DataFrame:
     """Bookings after the requests: a confirmed create adds or replaces its row; a cancel that
     found the booking marks it CANCELLED (later than the last confirmed create)."""
-    confirmed = result.filter(F.col("outcome") == "CONFIRMED")
-    last_create = confirmed.groupBy("booking_id").agg(
+    confirmed = F.col("outcome") == "CONFIRMED"
+    cancelled = (F.col("op") == "CANCEL") & (F.col("outcome") != "BOOKING_NOT_FOUND")
+    changes = result.filter(confirmed | cancelled).groupBy("booking_id").agg(
         F.max_by(
             F.struct("seq", "ts", "flight_id", "passenger_name", "passenger_email", "seat_count", "total_price"),
-            F.col("seq"),
-        ).alias("c")
+            F.when(confirmed, F.col("seq")),
+        ).alias("c"),
+        F.max(F.when(cancelled, F.col("seq"))).alias("_cancel_seq"),
     )
-    found = result.filter(F.col("op") == "CANCEL").filter(F.col("outcome") != "BOOKING_NOT_FOUND")
-    last_cancel = found.groupBy("booking_id").agg(F.max("seq").alias("_cancel_seq"))
-    changes = last_create.join(last_cancel, "booking_id", "full_outer")
     b = bookings.join(changes, bookings["id"] == changes["booking_id"], "full_outer")
     created = F.col("c").isNotNull()
     cancelled_after = F.coalesce(
