@@ -25,7 +25,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatline.functions.columns import ascii_int, decimal_text_key, email_ok, same_id, text_len, utc_literal
@@ -82,14 +82,26 @@ def _flights_keyed(flights: DataFrame) -> DataFrame:
     )
 
 
-def _classify_creates(creates: DataFrame, flights: DataFrame, rules: Rules) -> DataFrame:
+def _classify_creates(requests: DataFrame, flights: DataFrame, rules: Rules) -> DataFrame:
     """Requests with the flight of each create and the outcome a create's own row decides,
     if any; only rows whose op is CREATE look up a flight, the other columns of other
-    rows are replaced by the caller."""
+    rows are replaced by the caller. Names and addresses are judged before the lookup and left behind."""
     flight_text = F.col("flight_id")
+    malformed = too_long = F.lit(False)
     if rules.reserve_call:
         flight_text = F.coalesce(flight_text, F.lit(""))
-    c = creates.withColumn("fk", F.when(F.col("op") == "CREATE", ascii_int(flight_text)))
+    else:
+        malformed = (
+            F.col("flight_id").isNull() | F.col("passenger_name").isNull() | F.col("passenger_email").isNull()
+            | F.col("seat_count").isNull() | ~F.coalesce(email_ok("passenger_email"), F.lit(False))
+        )
+        if "_malformed" in requests.columns:
+            malformed = malformed | F.col("_malformed")
+        too_long = (text_len("passenger_name") > 100) | (text_len("passenger_email") > 100)
+    c = requests.select(
+        "seq", "op", F.col("booking_id").alias("b"), "seat_count", F.when(F.col("op") == "CREATE", ascii_int(flight_text)).alias("fk"),
+        malformed.alias("malformed"), too_long.alias("too_long"),
+    )
     j = c.join(_flights_keyed(flights), F.col("fk") == F.col("fid"), "left")
     seats = F.col("seat_count")
     if rules.reserve_call:
@@ -98,20 +110,13 @@ def _classify_creates(creates: DataFrame, flights: DataFrame, rules: Rules) -> D
         need = F.when(seats.isNull(), F.lit(0)).when(seats < 0, F.lit(UNSIGNED_32) + seats).otherwise(seats)
         zero = seats.isNull() | (seats == 0)
     else:
-        malformed = (
-            F.col("flight_id").isNull() | F.col("passenger_name").isNull() | F.col("passenger_email").isNull()
-            | seats.isNull() | ~F.coalesce(email_ok("passenger_email"), F.lit(False))
-        )
-        if "_malformed" in creates.columns:
-            malformed = malformed | F.col("_malformed")
         total = F.try_multiply(F.col("fprice"), seats.cast("bigint"))
-        bad_row = (seats <= 0) | (text_len("passenger_name") > 100) | (text_len("passenger_email") > 100) | total.isNull()
         static = (
-            F.when(malformed, "MALFORMED")
+            F.when(F.col("malformed"), "MALFORMED")
             .when(F.col("fk").isNull(), "INVALID_FLIGHT_ID")
             .when(F.col("fid").isNull(), "FLIGHT_NOT_FOUND")
             .when(F.col("fstatus") != "SCHEDULED", "NOT_SCHEDULED")
-            .when(bad_row, "INVALID_ROW")
+            .when((seats <= 0) | F.col("too_long") | total.isNull(), "INVALID_ROW")
         )
         kind = (
             F.when(static.isNull(), F.lit(CANDIDATE))
@@ -170,44 +175,38 @@ def _with_snapshot(ev: DataFrame, snap: DataFrame) -> DataFrame:
     )
 
 
-def _components(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Component of every flight and booking id taking part in the fold.
+def _touched() -> Column:
+    """The flight whose free seats a request may change."""
+    return F.when(F.col("kind") == CANDIDATE, F.col("fid")).when(F.col("kind") == CANCEL, F.col("hf"))
+
 
-    Returns (flight -> comp) for linked flights only, and (b -> comp, last_seq)
-    for every booking id, where last_seq is the booking's last create or cancel;
-    unlinked flights are their own component. Booking ids without a
-    flight get a spread-out negative component of their own.
+def with_booking_marks(events: DataFrame) -> DataFrame:
+    """Requests with what the others of their booking id tell, so that later steps need not bring them together again.
+
+    ``repeated``: the booking has other requests. ``tied``: they touch several flights. ``last``: this is its
+    last create or cancel. ``home``, for a cancel: the lowest flight that its booking touches. ``first``: the
+    first create of the booking for these seats on this flight that could be granted by its own row.
     """
-    cand = events.filter(F.col("kind") == CANDIDATE).select("b", F.col("fid").alias("f"))
-    refund = events.filter((F.col("kind") == CANCEL) & F.col("hf").isNotNull()).select("b", F.col("hf").alias("f"))
-    fb = cand.unionByName(refund).distinct()
-    per_b = fb.groupBy("b").agg(F.min("f").alias("fmin"), F.max("f").alias("fmax"))
-    links = (
-        fb.join(per_b.filter(F.col("fmin") != F.col("fmax")), "b")
-        .filter(F.col("f") != F.col("fmin"))
-        .select(F.col("f").alias("src"), F.col("fmin").alias("dst"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    if links.isEmpty():
-        labels = links.select(F.col("src").alias("node"), F.col("dst").alias("label"))
-    else:
-        labels = min_label_components(links)
-    b_all = events.groupBy("b").agg(
-        F.max(F.when(F.col("kind").isin(CANDIDATE, CANCEL), F.col("seq"))).alias("last_seq")
-    )
-    b_comp = (
-        b_all.join(per_b, "b", "left")
-        .join(labels, F.col("fmin") == F.col("node"), "left")
-        .select(
-            "b",
-            F.coalesce(
-                F.col("label"), F.col("fmin"), F.lit(-1) - F.pmod(F.xxhash64("b"), F.lit(1 << 20))
-            ).alias("comp"),
-            "last_seq",
-        )
+    booking, same = Window.partitionBy("b"), Window.partitionBy("b", "fid", "need")
+    hopeful = (F.col("kind") == CANDIDATE) & ~F.col("active0") & (F.col("need") > 0) & (F.col("need") <= F.col("fopen"))
+    changing = F.when(F.col("kind").isin(CANDIDATE, CANCEL), F.col("seq"))
+    low, high = F.min(_touched()).over(booking), F.max(_touched()).over(booking)
+    return events.select(
+        "*",
+        (F.count(F.lit(1)).over(booking) > 1).alias("repeated"),
+        F.coalesce(low != high, F.lit(False)).alias("tied"),
+        F.coalesce(F.col("seq") == F.max(changing).over(booking), F.lit(False)).alias("last"),
+        F.when(F.col("kind") == CANCEL, low).alias("home"),
+        F.coalesce(hopeful & (F.col("seq") == F.min(F.when(hopeful, F.col("seq"))).over(same)), F.lit(False)).alias("first"),
     )
-    return labels, b_comp
+
+
+def _linked_flights(events: DataFrame) -> DataFrame | None:
+    """(node, label): the component of every flight that a booking ties to another, or None if there is none."""
+    tied = events.filter("tied").select("b", _touched().alias("src")).filter("src IS NOT NULL").distinct()
+    lowest = tied.groupBy("b").agg(F.min("src").alias("dst"))
+    links = tied.join(lowest, "b").filter("src != dst").select("src", "dst").distinct().checkpoint(eager=True)
+    return None if links.isEmpty() else min_label_components(links)
 
 
 def _fold_function(rules: Rules):
@@ -316,17 +315,19 @@ FOLD_SCHEMA = "seq bigint, fold_outcome string, seats_left bigint, flight bigint
 def fold_requests(events: DataFrame, rules: Rules, num_partitions: int | None = None) -> DataFrame:
     """Run the ordered fold over the requests that need it.
 
-    ``events`` has seq, kind, b, fid, need, zero, fopen and the booking snapshot
-    columns. Returns one row per folded request: its outcome (null for probes),
+    ``events`` has seq, kind, b, fid, need, zero, fopen, the booking snapshot
+    columns and those of ``with_booking_marks``. Returns one row per folded request: its outcome (null for probes),
     the free seats it leaves, and the seat change (negative taken, positive
-    returned) on ``flight``.
+    returned) on ``flight``. A flight that no booking ties to another is its own component, and a booking
+    without a flight gets a spread-out negative one.
     """
-    labels, b_comp = _components(events)
-    folded_in = events.filter(F.col("kind") != STATIC).join(b_comp, "b")
-    folded_in = folded_in.join(labels, F.col("fid") == F.col("node"), "left").select(
-        F.when(F.col("kind") == CANCEL, F.col("comp"))
-        .otherwise(F.coalesce(F.col("label"), F.col("fid")))
-        .alias("comp"),
+    labels = _linked_flights(events)
+    folded_in = events.filter((F.col("kind") != STATIC) & F.col("b").isNotNull())
+    folded_in = folded_in.withColumn("comp", F.when(F.col("kind") == CANCEL, F.col("home")).otherwise(F.col("fid")))
+    if labels is not None:
+        folded_in = folded_in.join(labels, F.col("comp") == F.col("node"), "left").withColumn("comp", F.coalesce("label", "comp"))
+    folded_in = folded_in.select(
+        F.coalesce("comp", F.lit(-1) - F.pmod(F.xxhash64("b"), F.lit(1 << 20))).alias("comp"),
         "seq",
         "kind",
         "b",
@@ -339,7 +340,7 @@ def fold_requests(events: DataFrame, rules: Rules, num_partitions: int | None =
         F.coalesce(F.col("hf"), F.lit(NO_ID)).alias("hf"),
         "hs",
         "hopen",
-        "last_seq",
+        F.when(F.col("last"), F.col("seq")).otherwise(F.lit(NO_ID)).alias("last_seq"),
     )
     n = num_partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = folded_in.repartition(n, "comp").sortWithinPartitions("comp", "seq")
@@ -347,7 +348,7 @@ def fold_requests(events: DataFrame, rules: Rules, num_partitions: int | None =
 
 
 def _requests_that_can_fit(events: DataFrame, persist) -> DataFrame:
-    """(seq, b) of the creates that may be granted, when no seat is ever returned.
+    """The creates that may be granted, when no seat is ever returned.
 
     Free seats only fall, so once a request for n seats is turned away on a flight,
     so are all later ones for n or more. A flight that opens with F free seats grants at
@@ -357,37 +358,49 @@ def _requests_that_can_fit(events: DataFrame, persist) -> DataFrame:
     flight thus depends on its seats, not on how many ask for them. A booking
     that asks on several flights may have been granted elsewhere and is not counted.
     """
-    hopeful = events.filter((F.col("kind") == CANDIDATE) & ~F.col("active0") & (F.col("need") > 0) & (F.col("need") <= F.col("fopen")))
-    firsts = persist(hopeful.groupBy("b", "fid", "need").agg(F.min("seq").alias("seq"), F.min("fopen").alias("fopen")), "first_requests")
-    elsewhere = firsts.groupBy("b").agg(F.min("fid").alias("_low"), F.max("fid").alias("_high")).filter("_low != _high")
-    counted = firsts.join(elsewhere, "b", "left_anti").select("fid", "need", "seq", "fopen")
-    numbered = ordered_position(counted, ["fid", "need"], ["seq"], "_n")
-    last = numbered.filter(F.col("_n") == 2 * F.col("fopen") + 1).select("fid", "need", F.col("seq").alias("_last"))
-    return persist(firsts.join(last, ["fid", "need"], "left").filter("_last IS NULL OR seq <= _last").select("seq", "b"), "requests_that_can_fit")
+    firsts, enough = events.filter("first"), 2 * F.col("fopen") + 1
+    counted = firsts.filter("NOT tied").select("fid", "need", "seq", "fopen")
+    busy = counted.groupBy("fid", "need").agg(F.count(F.lit(1)).alias("_asked"), F.min("fopen").alias("fopen")).filter(F.col("_asked") >= enough)
+    numbered = ordered_position(counted.join(busy.select("fid", "need"), ["fid", "need"], "left_semi"), ["fid", "need"], ["seq"], "_n")
+    last = numbered.filter(F.col("_n") == enough).select("fid", "need", F.col("seq").alias("_last"))
+    return persist(firsts.join(last, ["fid", "need"], "left").filter("_last IS NULL OR seq <= _last").drop("_last"), "requests_that_can_fit")
 
 
 def grant_creates(events: DataFrame, rules: Rules, persist) -> DataFrame:
-    """What ``fold_requests`` returns, for creates alone; ``persist`` as in ``apply_requests``.
+    """(seq, flight, delta) of the creates that get their seats, when no seat is ever returned; ``events`` as for
+    ``fold_requests``, ``persist`` as in ``apply_requests``.
 
     Only requests that can still fit go through the ordered fold, a number bounded by the
-    seats of each flight. All others follow from the grants: a running sum, split
-    across tasks for a busy flight, gives the free seats at each request.
+    seats of each flight.
+    """
+    folded = fold_requests(_requests_that_can_fit(events, persist), rules)
+    return persist(folded.filter(F.col("delta") < 0).select("seq", "flight", "delta"), "grants")
+
+
+def _granted_earlier(events: DataFrame, granted: DataFrame) -> DataFrame:
+    """(seq, earlier): the requests whose booking id an earlier one of the requests ``granted`` (seq) got seats for."""
+    repeated = events.filter("repeated").select("seq", "b")
+    first = repeated.join(granted.select("seq"), "seq").groupBy("b").agg(F.min("seq").alias("_granted"))
+    return repeated.join(first, "b").filter("_granted < seq").select("seq", F.lit(True).alias("earlier"))
+
+
+def _answered_creates(events: DataFrame, grants: DataFrame, rules: Rules) -> DataFrame:
+    """``events``, all creates, with the answers that follow from ``grants``: the columns of ``fold_requests`` and ``earlier``.
+
+    A running sum of the seats granted, split across tasks for a busy flight, gives the free seats at each request.
     """
-    hopeful = _requests_that_can_fit(events, persist)
-    folded = fold_requests(events.join(hopeful.select("seq"), "seq", "left_semi"), rules)
-    grants = persist(folded.filter(F.col("delta") < 0).select("seq", "delta"), "grants")
-    held = hopeful.join(grants, "seq").select("b", F.col("seq").alias("_granted"))
-    rows = events.filter(F.col("kind") != STATIC).select("seq", "b", "kind", "fid", "need", "zero", "active0", "fopen")
-    rows = rows.join(grants, "seq", "left").withColumn("delta", F.coalesce("delta", F.lit(0)))
-    rows = running_sum(rows, ["fid"], ["seq"], F.col("delta"), "_taken").join(held, "b", "left")
+    asked = events.filter(F.col("kind") != STATIC).select("fid", "seq", F.lit(0).cast("bigint").alias("delta"))
+    seats = asked.unionByName(grants.select(F.col("flight").alias("fid"), "seq", "delta"))
+    # a request comes before its own grant
+    taken = running_sum(seats, ["fid"], ["seq", F.col("delta").desc()], F.col("delta"), "_taken").filter("delta = 0").select("seq", "_taken")
+    rows = events.join(taken, "seq", "left").join(_granted_earlier(events, grants), "seq", "left")
     free, create = F.col("fopen") + F.col("_taken"), F.col("kind") == CANDIDATE
-    exists = F.col("active0") | F.coalesce(F.col("_granted") < F.col("seq"), F.lit(False))
+    exists = F.col("active0") | F.coalesce("earlier", F.lit(False))
     outcome = F.when(exists, "ALREADY_EXISTS").when(free < F.col("need"), "SOLD_OUT").when(F.col("zero"), "INVALID_ROW").otherwise(rules.granted)
+    rows = rows.withColumn("fold_outcome", F.when(create, outcome))
+    delta = F.when(F.col("fold_outcome") == rules.granted, -F.col("need")).otherwise(F.lit(0))
     unseen = create & exists & F.lit(rules.reserve_call)  # the call answers before it reads the flight
-    return rows.select(
-        "seq", F.when(create, outcome).alias("fold_outcome"), F.when(~unseen, free + F.col("delta")).alias("seats_left"),
-        F.when(F.col("delta") < 0, F.col("fid")).alias("flight"), F.col("delta").cast("bigint").alias("delta"),
-    )
+    return rows.withColumn("delta", delta).withColumn("seats_left", F.when(~unseen, free + F.col("delta")))
 
 
 def _ntz(c: Column) -> Column:
@@ -491,7 +504,7 @@ def apply_requests(
     ``persist(df, name)`` writes a DataFrame and returns it read back; the fold's
     result feeds several tables, so it is written once. ``hold_snapshot``, when
     given, is the hold table to extend instead of ``holds`` (``holds`` then only
-    answers whether a hold exists). ``creates_only`` says that no request is a
+    answers whether a hold exists). Requests that are equal in seq are copies and count once. ``creates_only`` says that no request is a
     CANCEL, which lets a busy flight's requests spread over tasks. With ``changes_only`` the
     new tables hold only the rows that are new or may have changed.
     """
@@ -503,24 +516,30 @@ def apply_requests(
         return F.when(is_create, F.col(name)).otherwise(F.lit(None).cast(dtype)).alias(name)
 
     ev = classified.select(
-        "seq", F.col("booking_id").alias("b"), create_only("fid", "bigint"), create_only("fprice", "bigint"),
+        "seq", "b", create_only("fid", "bigint"), create_only("fprice", "bigint"),
         F.when(is_create, F.col("static")).when(is_cancel, F.lit(None).cast("string"))
         .otherwise(F.lit("UNKNOWN_OP")).alias("static"),
         F.when(is_create, F.col("kind")).when(is_cancel, F.lit(CANCEL)).otherwise(F.lit(STATIC)).alias("kind"),
         create_only("need", "bigint"), create_only("zero", "boolean"), create_only("fopen", "bigint"),
     )
-    ev = persist(_with_snapshot(ev, _booking_snapshot(holds, bookings, flights)), "requests_classified")
+    # copies, the snapshot and the marks are all found by booking id, so the requests move once
+    ev = ev.repartition("b").dropDuplicates(["b", "seq"])
+    ev = persist(with_booking_marks(_with_snapshot(ev, _booking_snapshot(holds, bookings, flights))), "requests_classified")
 
-    folded = persist(grant_creates(ev, rules, persist) if creates_only else fold_requests(ev, rules), "fold")
+    if creates_only:
+        changes = grant_creates(ev, rules, persist)
+        answered = _answered_creates(ev, changes, rules)
+    else:
+        changes = persist(fold_requests(ev, rules), "fold")
+        answered = ev.join(changes, "seq", "left")
+        if rules.reserve_call:
+            answered = answered.join(_granted_earlier(ev, changes.filter(F.col("fold_outcome") == rules.granted)), "seq", "left")
     # names and addresses are the widest part of a request, so they join only its outcome
     res = requests.select("seq", "ts", "op", "flight_id", "passenger_name", "passenger_email", "seat_count", F.col("booking_id").alias("b"))
-    res = res.join(ev.drop("b"), "seq", "left").join(folded, "seq", "left")
+    res = res.dropDuplicates(["seq"]).join(answered.drop("b"), "seq", "left")
     outcome = F.coalesce(F.col("fold_outcome"), F.col("static"))
     if rules.reserve_call:
-        first_grant = folded.filter(F.col("fold_outcome") == rules.granted).join(ev.select("seq", "b"), "seq")
-        first_grant = first_grant.groupBy("b").agg(F.min("seq").alias("_first_grant"))
-        res = res.join(first_grant, "b", "left")
-        exists_before = F.col("active0") | F.coalesce(F.col("_first_grant") < F.col("seq"), F.lit(False))
+        exists_before = F.col("active0") | F.coalesce("earlier", F.lit(False))
         outcome = F.when(
             (F.col("kind") == STATIC) & (F.col("op") == "CREATE") & exists_before, "ALREADY_EXISTS"
         ).otherwise(outcome)
@@ -539,14 +558,14 @@ def apply_requests(
     base_holds = hold_snapshot if hold_snapshot is not None else holds
     max_hold = base_holds.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     if changes_only:
-        flights = _only(flights, F.col("id"), folded.filter("delta != 0").select("flight"))
+        flights = _only(flights, F.col("id"), changes.filter("delta != 0").select("flight"))
         base_holds = _only(base_holds, decimal_text_key("booking_id"), result.filter(F.col("outcome") == rules.released).select("booking_id"))
         if bookings is not None:
             decided = result.filter((F.col("outcome") == "CONFIRMED") | ((F.col("op") == "CANCEL") & (F.col("outcome") != "BOOKING_NOT_FOUND")))
             bookings = _only(bookings, F.col("id"), decided.select("booking_id"))
 
     # flights: opening seats plus the net change the fold recorded per flight
-    new_flights = flights_after(flights, folded.select("flight", "delta"))
+    new_flights = flights_after(flights, changes.select("flight", "delta"))
 
     # holds: every hold of a booking released by a cancel becomes RELEASED; granted creates add holds
     releases = result.filter(F.col("outcome") == rules.released).groupBy("booking_id").agg(

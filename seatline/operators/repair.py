@@ -64,8 +64,8 @@ def repair_store_drift(bookings: DataFrame, holds: DataFrame, flights: DataFrame
     bad = persist(bad.select("id", "booking_id", ascii_int("flight_id").alias("flight"), F.col("seat_count").cast("bigint").alias("delta")), "released_holds")
     freed = persist(inv.flights_after(flights, bad), "flights_after_release")
 
-    requests = persist(_requests(bookings, good, freed), "requests")
-    granted = inv.grant_creates(requests, inv.BOOKING_API, persist).filter(F.col("delta") < 0).select("seq", "flight", "delta")
+    requests = persist(inv.with_booking_marks(_requests(bookings, good, freed)), "requests")
+    granted = inv.grant_creates(requests, inv.BOOKING_API, persist)
     decided = persist(requests.join(granted, "seq", "left").select("b", "flight_id", "need", "flight", "delta"), "decisions")
     reserved, deleted = decided.filter("flight IS NOT NULL"), decided.filter("flight IS NULL")
 

@@ -41,11 +41,14 @@ def persister(spark: SparkSession, out: str):
     return persist
 
 
+def _command_log(spark: SparkSession, location: str, op: str | None = None) -> DataFrame:
+    """The commands as logged, with copies of redelivered ones."""
+    c = read_table(spark, location, "booking_commands").select(*COMMAND_COLUMNS)
+    return c if op is None else c.filter(F.col("op") == op)
+
+
 def _commands(spark: SparkSession, location: str, op: str | None = None) -> DataFrame:
-    c = read_table(spark, location, "booking_commands")
-    if op is not None:
-        c = c.filter(F.col("op") == op)
-    return c.dropDuplicates(["seq"]).select(*COMMAND_COLUMNS)
+    return _command_log(spark, location, op).dropDuplicates(["seq"])
 
 
 def _state(spark: SparkSession, location: str):
@@ -68,7 +71,7 @@ def reserve_seats(spark: SparkSession, location: str) -> DataFrame:
     use_utc(spark)
     out = new_run_dir(spark, "reserve_seats")
     flights, holds, _ = _state(spark, location)
-    res = inv.apply_requests(_commands(spark, location, "CREATE"), flights, holds, None, inv.RESERVATION_CALL,
+    res = inv.apply_requests(_command_log(spark, location, "CREATE"), flights, holds, None, inv.RESERVATION_CALL,
                              persister(spark, out), creates_only=True)
     _write_state(res, out)
     return res.requests.select("seq", "booking_id", "outcome", "seats_left")
@@ -101,7 +104,7 @@ def create_bookings(spark: SparkSession, location: str) -> DataFrame:
     use_utc(spark)
     out = new_run_dir(spark, "create_bookings")
     flights, holds, bookings = _state(spark, location)
-    res = inv.apply_requests(_commands(spark, location, "CREATE"), flights, holds, bookings, inv.BOOKING_API,
+    res = inv.apply_requests(_command_log(spark, location, "CREATE"), flights, holds, bookings, inv.BOOKING_API,
                              persister(spark, out), creates_only=True)
     _write_state(res, out)
     return res.requests.select("seq", "booking_id", "outcome", "total_price", "seats_left")
@@ -121,7 +124,7 @@ def replay_booking_commands(spark: SparkSession, location: str) -> DataFrame:
     use_utc(spark)
     out = new_run_dir(spark, "replay_booking_commands")
     flights, holds, bookings = _state(spark, location)
-    req = replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    req = replay_commands(spark, _command_log(spark, location), flights, holds, bookings, out)
     return req.select("seq", "op", "booking_id", "outcome", "total_price", "seats_left")
 
 
@@ -136,7 +139,7 @@ def replay_searches(spark: SparkSession, location: str) -> DataFrame:
     use_utc(spark)
     out = new_run_dir(spark, "replay_searches")
     flights, holds, bookings = _state(spark, location)
-    commands = replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    commands = replay_commands(spark, _command_log(spark, location), flights, holds, bookings, out)
     return seats_when_searched(read_table(spark, location, "searches"), flights, _seat_changes(spark, out, commands))
 
 
@@ -145,7 +148,7 @@ def flight_sales_report(spark: SparkSession, location: str) -> DataFrame:
     use_utc(spark)
     out = new_run_dir(spark, "flight_sales_report")
     flights, holds, bookings = _state(spark, location)
-    commands = replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    commands = replay_commands(spark, _command_log(spark, location), flights, holds, bookings, out)
     return sales.flight_sales_report(flights, read_table(spark, out, "bookings"), commands)
 
 
@@ -154,7 +157,7 @@ def booking_pace(spark: SparkSession, location: str) -> DataFrame:
     use_utc(spark)
     out = new_run_dir(spark, "booking_pace")
     flights, holds, bookings = _state(spark, location)
-    commands = replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    commands = replay_commands(spark, _command_log(spark, location), flights, holds, bookings, out)
     return sales.booking_pace(flights, _seat_changes(spark, out, commands), commands, persister(spark, out))
 
 
@@ -250,7 +253,7 @@ def reconcile_after_replay(spark: SparkSession, location: str) -> DataFrame:
     use_utc(spark)
     out = new_run_dir(spark, "reconcile_after_replay")
     flights, holds, bookings = _state(spark, location)
-    replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    replay_commands(spark, _command_log(spark, location), flights, holds, bookings, out)
     after_b = spark.read.parquet(table_path(out, "bookings"))
     after_h = spark.read.parquet(table_path(out, "seat_reservations"))
     before = inv.reconcile_bookings(bookings, holds).groupBy("status").agg(F.count(F.lit(1)).alias("before"))
@@ -272,7 +275,7 @@ def audit_inventory_after_replay(spark: SparkSession, location: str) -> DataFram
     use_utc(spark)
     out = new_run_dir(spark, "audit_inventory_after_replay")
     flights, holds, bookings = _state(spark, location)
-    replay_commands(spark, _commands(spark, location), flights, holds, bookings, out)
+    replay_commands(spark, _command_log(spark, location), flights, holds, bookings, out)
     after_f = spark.read.parquet(table_path(out, "flights"))
     after_h = spark.read.parquet(table_path(out, "seat_reservations"))
     report = inv.audit_inventory(after_f, after_h, opening=(flights, holds))
