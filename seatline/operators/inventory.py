@@ -201,12 +201,15 @@ def with_booking_marks(events: DataFrame) -> DataFrame:
     )
 
 
-def _linked_flights(events: DataFrame) -> DataFrame | None:
-    """(node, label): the component of every flight that a booking ties to another, or None if there is none."""
+def _linked_flights(events: DataFrame, persist) -> DataFrame | None:
+    """(node, label): the component of every flight that a booking ties to another, or None if there is none.
+
+    Written, so that Spark knows its size and need not shuffle the requests to join it when it is small.
+    """
     tied = events.filter("tied").select("b", _touched().alias("src")).filter("src IS NOT NULL").distinct()
     lowest = tied.groupBy("b").agg(F.min("src").alias("dst"))
     links = tied.join(lowest, "b").filter("src != dst").select("src", "dst").distinct().checkpoint(eager=True)
-    return None if links.isEmpty() else min_label_components(links)
+    return None if links.isEmpty() else persist(min_label_components(links), "linked_flights")
 
 
 def _fold_function(rules: Rules):
@@ -312,16 +315,16 @@ def _fold_function(rules: Rules):
 FOLD_SCHEMA = "seq bigint, fold_outcome string, seats_left bigint, flight bigint, delta bigint"
 
 
-def fold_requests(events: DataFrame, rules: Rules, num_partitions: int | None = None) -> DataFrame:
+def fold_requests(events: DataFrame, rules: Rules, persist, num_partitions: int | None = None) -> DataFrame:
     """Run the ordered fold over the requests that need it.
 
     ``events`` has seq, kind, b, fid, need, zero, fopen, the booking snapshot
     columns and those of ``with_booking_marks``. Returns one row per folded request: its outcome (null for probes),
     the free seats it leaves, and the seat change (negative taken, positive
     returned) on ``flight``. A flight that no booking ties to another is its own component, and a booking
-    without a flight gets a spread-out negative one.
+    without a flight gets a spread-out negative one. ``persist`` as in ``apply_requests``.
     """
-    labels = _linked_flights(events)
+    labels = _linked_flights(events, persist)
     folded_in = events.filter((F.col("kind") != STATIC) & F.col("b").isNotNull())
     folded_in = folded_in.withColumn("comp", F.when(F.col("kind") == CANCEL, F.col("home")).otherwise(F.col("fid")))
     if labels is not None:
@@ -362,7 +365,7 @@ def _requests_that_can_fit(events: DataFrame, persist) -> DataFrame:
     counted = firsts.filter("NOT tied").select("fid", "need", "seq", "fopen")
     busy = counted.groupBy("fid", "need").agg(F.count(F.lit(1)).alias("_asked"), F.min("fopen").alias("fopen")).filter(F.col("_asked") >= enough)
     numbered = ordered_position(counted.join(busy.select("fid", "need"), ["fid", "need"], "left_semi"), ["fid", "need"], ["seq"], "_n")
-    last = numbered.filter(F.col("_n") == enough).select("fid", "need", F.col("seq").alias("_last"))
+    last = persist(numbered.filter(F.col("_n") == enough).select("fid", "need", F.col("seq").alias("_last")), "last_requests_that_can_fit")
     return persist(firsts.join(last, ["fid", "need"], "left").filter("_last IS NULL OR seq <= _last").drop("_last"), "requests_that_can_fit")
 
 
@@ -373,7 +376,7 @@ def grant_creates(events: DataFrame, rules: Rules, persist) -> DataFrame:
     Only requests that can still fit go through the ordered fold, a number bounded by the
     seats of each flight.
     """
-    folded = fold_requests(_requests_that_can_fit(events, persist), rules)
+    folded = fold_requests(_requests_that_can_fit(events, persist), rules, persist)
     return persist(folded.filter(F.col("delta") < 0).select("seq", "flight", "delta"), "grants")
 
 
@@ -530,7 +533,7 @@ def apply_requests(
         changes = grant_creates(ev, rules, persist)
         answered = _answered_creates(ev, changes, rules)
     else:
-        changes = persist(fold_requests(ev, rules), "fold")
+        changes = persist(fold_requests(ev, rules, persist), "fold")
         answered = ev.join(changes, "seq", "left")
         if rules.reserve_call:
             answered = answered.join(_granted_earlier(ev, changes.filter(F.col("fold_outcome") == rules.granted)), "seq", "left")

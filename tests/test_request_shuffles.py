@@ -28,3 +28,6 @@ def test_copies_count_once_and_requests_move_once(spark, tmp_path, creates_only)
         (1, "CONFIRMED", 1), (2, "SOLD_OUT", 1), (3, "ALREADY_EXISTS", 3), (4, "CONFIRMED", 0), (5, "CONFIRMED", 0)]
     assert sorted((r.id, r.available_seats) for r in got.flights.collect()) == [(1, 0), (2, 0)]
     assert "hashpartitioning(b" in plans["requests_classified"] and "hashpartitioning(seq" not in plans["requests_classified"]
+    # booking 7 ties the flights; their small table has a known size, so the requests need no shuffle to join it
+    assert spark.read.parquet(str(tmp_path / "linked_flights")).count() == 2
+    assert "SortMergeJoin" not in plans["requests_that_can_fit" if creates_only else "fold"]
