@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatline.operators import inventory as inv
+from seatline.operators.ordering import ordered_position
 from tests.test_hand_worked import BOOKINGS, COMMANDS, FLIGHTS, HOLDS
 
 
@@ -31,3 +33,29 @@ def test_copies_count_once_and_requests_move_once(spark, tmp_path, creates_only)
     # booking 7 ties the flights; their small table has a known size, so the requests need no shuffle to join it
     assert spark.read.parquet(str(tmp_path / "linked_flights")).count() == 2
     assert "SortMergeJoin" not in plans["requests_that_can_fit" if creates_only else "fold"]
+
+
+def _made_up_log(spark):
+    """Bookings made up for the test: 1 and 2 are stored, the others are new."""
+    ts, day = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 9)
+    flights = [(i, f"F{i}", "A", "LED", "MSQ", day, day, day.date(), 9, 6, 10, "SCHEDULED", None, None) for i in (1, 2)]
+    bookings = [(i, "1", f"stored {i}", "made@up.example", 1, 10, "CONFIRMED", day, day) for i in (1, 2)]
+    holds = [(i, "1", str(i), 1, "ACTIVE", day, day) for i in (1, 2)]
+    asked = [("CANCEL", 1, None), ("CREATE", 1, "2"), ("CANCEL", 2, None), ("CREATE", 3, "1"), ("CANCEL", 3, None),
+             ("CREATE", 3, "2"), ("CREATE", 4, "1"), ("CANCEL", 4, None), ("CREATE", 5, "1")]
+    log = [(seq, ts, op, b, f, f and f"asked {seq}", f and "made@up.example", f and 1) for seq, (op, b, f) in enumerate(asked, 1)]
+    return [spark.createDataFrame(rows, s) for rows, s in ((log, COMMANDS), (flights, FLIGHTS), (holds, HOLDS), (bookings, BOOKINGS))]
+
+
+def test_a_short_log_starts_few_tasks(spark, tmp_path):
+    parts = {}
+
+    def persist(df, name):
+        parts[name] = df.rdd.getNumPartitions()
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    inv.apply_requests(*_made_up_log(spark), inv.BOOKING_API, persist)
+    assert parts["fold"] == 1
+    numbered = ordered_position(spark.range(40), [], [F.col("id").desc()], "n")
+    assert numbered.rdd.getNumPartitions() == 1 and {r.id + r.n for r in numbered.collect()} == {40}
