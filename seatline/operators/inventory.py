@@ -240,6 +240,7 @@ def _fold_function(rules: Rules):
             left = [None] * n
             flight = [None] * n
             delta = [0] * n
+            ends = [None] * n
             for i in range(n):
                 if comp[i] != current:
                     current = comp[i]
@@ -254,7 +255,7 @@ def _fold_function(rules: Rules):
                 st = books.get(b)
                 if st is None:
                     h = hf[i]
-                    st = [active0[i], has0[i], h, hs[i]]
+                    st = [active0[i], has0[i], h, hs[i], None]
                     if h != NO_ID and h not in seats:
                         seats[h] = hopen[i]
                 if k == CANDIDATE:
@@ -275,6 +276,8 @@ def _fold_function(rules: Rules):
                         st[1] = True
                         st[2] = f
                         st[3] = need[i]
+                        ends[i] = st[4]
+                        st[4] = seq[i]
                         books[b] = st
                         outcome[i] = granted
                         left[i] = free
@@ -286,6 +289,7 @@ def _fold_function(rules: Rules):
                         outcome[i] = "BOOKING_NOT_FOUND"
                     elif st[0]:
                         st[0] = False
+                        ends[i] = st[4]
                         books[b] = st
                         outcome[i] = released
                         delta[i] = st[3]
@@ -306,13 +310,14 @@ def _fold_function(rules: Rules):
                     "seats_left": pd.array(left, dtype="Int64"),
                     "flight": pd.array(flight, dtype="Int64"),
                     "delta": delta,
+                    "ends": pd.array(ends, dtype="Int64"),
                 }
             )
 
     return fold
 
 
-FOLD_SCHEMA = "seq bigint, fold_outcome string, seats_left bigint, flight bigint, delta bigint"
+FOLD_SCHEMA = "seq bigint, fold_outcome string, seats_left bigint, flight bigint, delta bigint, ends bigint"
 
 
 def fold_requests(events: DataFrame, rules: Rules, persist, num_partitions: int | None = None) -> DataFrame:
@@ -320,8 +325,9 @@ def fold_requests(events: DataFrame, rules: Rules, persist, num_partitions: int
 
     ``events`` has seq, kind, b, fid, need, zero, fopen, the booking snapshot
     columns and those of ``with_booking_marks``. Returns one row per folded request: its outcome (null for probes),
-    the free seats it leaves, and the seat change (negative taken, positive
-    returned) on ``flight``. A flight that no booking ties to another is its own component, and a booking
+    the free seats it leaves, the seat change (negative taken, positive
+    returned) on ``flight``, and in ``ends`` the seq of the booking's granted create whose hold it
+    releases or whose booking row it replaces. A flight that no booking ties to another is its own component, and a booking
     without a flight gets a spread-out negative one. ``persist`` as in ``apply_requests``.
     """
     labels = _linked_flights(events, persist)
@@ -537,9 +543,14 @@ def apply_requests(
         answered = ev.join(changes, "seq", "left")
         if rules.reserve_call:
             answered = answered.join(_granted_earlier(ev, changes.filter(F.col("fold_outcome") == rules.granted)), "seq", "left")
+    released, replaced = F.lit(False), F.lit(False)
+    if not creates_only:
+        ended = changes.filter("ends IS NOT NULL").groupBy(F.col("ends").alias("seq"))
+        answered = answered.join(ended.agg(F.bool_or(F.col("fold_outcome") == rules.granted).alias("_replaced")), "seq", "left")
+        released, replaced = F.col("_replaced").isNotNull(), F.coalesce("_replaced", F.lit(False))
     # names and addresses are the widest part of a request, so they join only its outcome
     res = requests.select("seq", "ts", "op", "flight_id", "passenger_name", "passenger_email", "seat_count", F.col("booking_id").alias("b"))
-    res = res.dropDuplicates(["seq"]).join(answered.drop("b"), "seq", "left")
+    res = res.repartition("seq").dropDuplicates(["seq"]).join(answered.drop("b"), "seq", "left")
     outcome = F.coalesce(F.col("fold_outcome"), F.col("static"))
     if rules.reserve_call:
         exists_before = F.col("active0") | F.coalesce("earlier", F.lit(False))
@@ -549,11 +560,14 @@ def apply_requests(
     res = res.withColumn("outcome", outcome)
     total = F.when(F.col("outcome") == "CONFIRMED", F.try_multiply(F.col("fprice"), F.col("seat_count").cast("bigint")))
     returned = F.when(F.col("outcome") == rules.released, F.col("delta")).otherwise(F.lit(0))
+    booked = (F.col("outcome") == rules.granted) & ~replaced
     result = persist(
         res.select(
-            "seq", "ts", "op", F.col("b").alias("booking_id"), "flight_id", "passenger_name", "passenger_email",
+            "seq", "ts", "op", F.col("b").alias("booking_id"), "flight_id",
+            *[F.when(booked, F.col(c)).alias(c) for c in ("passenger_name", "passenger_email")],
             "seat_count", "outcome", total.alias("total_price"), F.col("seats_left").cast("int").alias("seats_left"),
-            returned.cast("int").alias("seats_returned"),
+            returned.cast("int").alias("seats_returned"), F.coalesce("has0", F.lit(False)).alias("stored"),
+            released.alias("released_later"), replaced.alias("replaced_later"),
         ),
         "outcomes",
     )
@@ -571,26 +585,18 @@ def apply_requests(
     new_flights = flights_after(flights, changes.select("flight", "delta"))
 
     # holds: every hold of a booking released by a cancel becomes RELEASED; granted creates add holds
-    releases = result.filter(F.col("outcome") == rules.released).groupBy("booking_id").agg(
-        F.max("seq").alias("_last_release")
-    )
-    old = _holds_after(base_holds, releases.select("booking_id"))
-    grants = result.filter(F.col("outcome") == rules.granted)
-    numbered = ordered_position(grants.select("seq"), [], ["seq"], "_k").withColumn("hold_id", max_hold + F.col("_k"))
-    new_holds = (
-        grants.join(numbered, "seq")
-        .join(releases, "booking_id", "left")
-        .select(
-            F.col("hold_id").alias("id"),
-            F.col("flight_id"),
-            F.col("booking_id").cast("string").alias("booking_id"),
-            F.col("seat_count"),
-            F.when(F.coalesce(F.col("_last_release") > F.col("seq"), F.lit(False)), "RELEASED")
-            .otherwise("ACTIVE")
-            .alias("status"),
-            _ntz(F.col("ts")).alias("created_at"),
-            _ntz(F.col("ts") + F.expr(HOLD_LIFETIME)).alias("expires_at"),
-        )
+    old = base_holds
+    if not creates_only:
+        old = _holds_after(base_holds, result.filter(F.col("outcome") == rules.released).select("booking_id").distinct())
+    grants = result.filter(F.col("outcome") == rules.granted).select("seq", "ts", "booking_id", "flight_id", "seat_count", "released_later")
+    new_holds = ordered_position(grants, [], ["seq"], "_k").select(
+        (max_hold + F.col("_k")).alias("id"),
+        "flight_id",
+        F.col("booking_id").cast("string").alias("booking_id"),
+        "seat_count",
+        F.when(F.col("released_later"), "RELEASED").otherwise("ACTIVE").alias("status"),
+        _ntz(F.col("ts")).alias("created_at"),
+        _ntz(F.col("ts") + F.expr(HOLD_LIFETIME)).alias("expires_at"),
     )
     new_holds = new_holds.select(*[F.col(c).cast(base_holds.schema[c].dataType) for c in base_holds.columns])
     all_holds = old.unionByName(new_holds)
@@ -603,37 +609,30 @@ def apply_requests(
 
 def _bookings_after(bookings: DataFrame, result: DataFrame) -> DataFrame:
     """Bookings after the requests: a confirmed create adds or replaces its row; a cancel that
-    found the booking marks it CANCELLED (later than the last confirmed create)."""
+    found the booking marks it CANCELLED (later than the last confirmed create).
+
+    A booking's last confirmed create is its new row as it stands, so only requests for stored bookings are
+    brought together with the old rows.
+    """
     confirmed = F.col("outcome") == "CONFIRMED"
     cancelled = (F.col("op") == "CANCEL") & (F.col("outcome") != "BOOKING_NOT_FOUND")
-    changes = result.filter(confirmed | cancelled).groupBy("booking_id").agg(
-        F.max_by(
-            F.struct("seq", "ts", "flight_id", "passenger_name", "passenger_email", "seat_count", "total_price"),
-            F.when(confirmed, F.col("seq")),
-        ).alias("c"),
-        F.max(F.when(cancelled, F.col("seq"))).alias("_cancel_seq"),
-    )
-    b = bookings.join(changes, bookings["id"] == changes["booking_id"], "full_outer")
-    created = F.col("c").isNotNull()
-    cancelled_after = F.coalesce(
-        F.col("_cancel_seq") > F.coalesce(F.col("c.seq"), F.lit(NO_ID)), F.lit(False)
-    )
-    ts = _ntz(F.col("c.ts"))
+    ts = _ntz(F.col("ts"))
     cols = {
-        "id": F.coalesce(F.col("id"), F.col("booking_id")),
-        "flight_id": F.when(created, F.col("c.flight_id")).otherwise(F.col("flight_id")),
-        "passenger_name": F.when(created, F.col("c.passenger_name")).otherwise(F.col("passenger_name")),
-        "passenger_email": F.when(created, F.col("c.passenger_email")).otherwise(F.col("passenger_email")),
-        "seats": F.when(created, F.col("c.seat_count")).otherwise(F.col("seats")),
-        "total_price": F.when(created, F.col("c.total_price")).otherwise(F.col("total_price")),
-        "status": F.when(cancelled_after, "CANCELLED").when(created, "CONFIRMED").otherwise(F.col("status")),
-        "created_at": F.when(created, ts).otherwise(F.col("created_at")),
-        "updated_at": F.when(created, ts).otherwise(F.col("updated_at")),
+        "id": F.col("booking_id"),
+        "seats": F.col("seat_count"),
+        "status": F.when(F.col("released_later"), "CANCELLED").otherwise("CONFIRMED"),
+        "created_at": ts,
+        "updated_at": ts,
     }
-    out = b.filter(F.col("id").isNotNull() | created).select(
-        *[cols[c].cast(bookings.schema[c].dataType).alias(c) for c in bookings.columns]
+    created = result.filter(confirmed & ~F.col("replaced_later")).select(
+        *[cols.get(c, F.col(c)).cast(bookings.schema[c].dataType).alias(c) for c in bookings.columns]
+    )
+    decided = result.filter(F.col("stored") & (confirmed | cancelled)).groupBy(F.col("booking_id").alias("_bid")).agg(
+        F.bool_or(confirmed).alias("_created")
     )
-    return out
+    kept = bookings.filter("id IS NOT NULL").join(decided, F.col("id") == F.col("_bid"), "left").filter("_created IS NULL OR NOT _created")
+    status = F.when(F.col("_bid").isNotNull(), "CANCELLED").otherwise(F.col("status")).alias("status")
+    return kept.select(*[status if c == "status" else F.col(c) for c in bookings.columns]).unionByName(created)
 
 
 def expire_reservations(holds: DataFrame, bookings: DataFrame, flights: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:

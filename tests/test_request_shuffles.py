@@ -47,6 +47,23 @@ def _made_up_log(spark):
     return [spark.createDataFrame(rows, s) for rows, s in ((log, COMMANDS), (flights, FLIGHTS), (holds, HOLDS), (bookings, BOOKINGS))]
 
 
+def test_new_bookings_and_holds_follow_from_the_outcomes_alone(spark, tmp_path):
+    def persist(df, name):
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    got = inv.apply_requests(*_made_up_log(spark), inv.BOOKING_API, persist)
+    assert sorted((r.id, r.flight_id, r.passenger_name, r.status) for r in got.bookings.collect()) == [
+        (1, "2", "asked 2", "CONFIRMED"), (2, "1", "stored 2", "CANCELLED"), (3, "2", "asked 6", "CONFIRMED"),
+        (4, "1", "asked 7", "CANCELLED"), (5, "1", "asked 9", "CONFIRMED")]
+    assert sorted((r.id, r.booking_id, r.status) for r in got.holds.collect()) == [
+        (1, "1", "RELEASED"), (2, "2", "RELEASED"), (3, "1", "ACTIVE"), (4, "3", "RELEASED"), (5, "3", "ACTIVE"),
+        (6, "4", "RELEASED"), (7, "5", "ACTIVE")]
+    # the rows of new bookings, with names and addresses, are written where they are read
+    added = got.bookings._jdf.queryExecution().executedPlan().toString().split("\n   +- ")[-1]
+    assert "passenger_name" in added and "Exchange" not in added
+
+
 def test_a_short_log_starts_few_tasks(spark, tmp_path):
     parts = {}
 
