@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatline.operators import inventory as inv
 from seatline.operators.ordering import ordered_position
+from seatline.sources.tables import write_table
 from tests.test_hand_worked import BOOKINGS, COMMANDS, FLIGHTS, HOLDS
 
 
@@ -76,3 +77,8 @@ def test_a_short_log_starts_few_tasks(spark, tmp_path):
     assert parts["fold"] == 1
     numbered = ordered_position(spark.range(40), [], [F.col("id").desc()], "n")
     assert numbered.rdd.getNumPartitions() == 1 and {r.id + r.n for r in numbered.collect()} == {40}
+
+
+def test_tables_are_written_well_packed(spark, tmp_path):
+    write_table(spark.range(9), str(tmp_path), "t")
+    assert all(".zstd." in f.name for f in (tmp_path / "t.parquet").glob("part-*"))
