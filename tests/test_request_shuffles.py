@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seatline.operators import inventory as inv
 from seatline.operators.ordering import ordered_position
 from seatline.sources.tables import write_table
+from seatline.streaming.jobs import stream_booking_commands_to
 from tests.test_hand_worked import BOOKINGS, COMMANDS, FLIGHTS, HOLDS
 
 
@@ -82,3 +83,13 @@ def test_a_short_log_starts_few_tasks(spark, tmp_path):
 def test_tables_are_written_well_packed(spark, tmp_path):
     write_table(spark.range(9), str(tmp_path), "t")
     assert all(".zstd." in f.name for f in (tmp_path / "t.parquet").glob("part-*"))
+
+
+def test_a_stream_of_requests_is_not_copied_before_it_is_applied(spark, tmp_path):
+    location, base = str(tmp_path / "in"), tmp_path / "out"
+    log, *tables = _made_up_log(spark)
+    for name, table in zip(("booking_commands", "flights", "seat_reservations", "bookings"), (log.unionByName(log), *tables), strict=True):
+        table.write.parquet(f"{location}/{name}.parquet")
+    got = stream_booking_commands_to(spark, location, str(base))
+    assert sorted(r.seq for r in got.collect()) == list(range(1, 10))
+    assert list(base.glob("state/batch=0/attempt-*/outcomes.parquet")) and not list(base.glob("state/batch=0/attempt-*/waiting.parquet"))
